@@ -43,6 +43,7 @@ def asof_join(
     by=(),
     direction: str = _NEAREST,
     prefer=(),
+    prefer_forward=None,
     allow_exact_matches: bool = True,
     bucket_days: int = 30,
     suffixes: tuple[str, str] = ("_x", "_y"),
@@ -56,7 +57,8 @@ def asof_join(
     ``forward`` the earliest at or after it, ``nearest`` the closer of the two, the
     backward one at equal distance. ``allow_exact_matches=False`` makes both strict.
     ``prefer`` lists ``(column, "asc"|"desc")`` of the right table that rank right rows
-    sharing a time; the first row in that order wins. Output columns: the left columns,
+    sharing a time; the first row in that order wins (``prefer_forward``, when given,
+    ranks the forward candidates instead). Output columns: the left columns,
     then the right columns other than the keys; clashing names get ``suffixes``.
     A right row with a NULL time is ignored and a left row with a NULL time is unmatched.
     """
@@ -64,7 +66,9 @@ def asof_join(
         raise ValueError(f"direction must be backward, forward or nearest, not {direction!r}")
     keys = [by] if isinstance(by, str) else list(by)
     prefer = [(p, "asc") if isinstance(p, str) else tuple(p) for p in prefer]
-    for name, _ in prefer:
+    prefer_f = prefer if prefer_forward is None else [
+        (p, "asc") if isinstance(p, str) else tuple(p) for p in prefer_forward]
+    for name, _ in prefer + prefer_f:
         if name not in right.columns:
             raise KeyError(f"tie-break column {name!r} is not in the right table")
 
@@ -77,7 +81,8 @@ def asof_join(
     day = F.unix_date(F.col("__t").cast("date"))
     bucket = F.floor(day / F.lit(bucket_days)).cast("long")
     key_cols = [F.col(f"__k{i}") for i in range(len(keys))]
-    pref_cols = [f"__p{i}" for i in range(len(prefer))]
+    pref_names = list(dict.fromkeys(name for name, _ in prefer + prefer_f))
+    pref_col = {name: f"__p{i}" for i, name in enumerate(pref_names)}
 
     right_struct = F.struct(*[col(c).alias(c) for c in rcols])
     usable = col(right_time).isNotNull()
@@ -88,7 +93,7 @@ def asof_join(
         col(right_time).cast("timestamp_ntz").alias("__t"),
         F.lit(0).alias("__side"),
         right_struct.alias("__r"),
-        *[col(p).alias(pref_cols[i]) for i, (p, _) in enumerate(prefer)],
+        *[col(name).alias(pref_col[name]) for name in pref_names],
     )
     left_struct = F.struct(*[col(c).alias(c) for c in lcols])
     lft = left.select(
@@ -108,13 +113,16 @@ def asof_join(
     need_fwd = direction in (_FORWARD, _NEAREST)
     running = Window.unboundedPreceding, Window.currentRow
 
+    def ranking(time_dir: str):
+        return prefer if time_dir == "asc" else prefer_f
+
     def within(time_dir: str):
-        order = [_sort("__t", time_dir), side_order] + [_sort(pref_cols[i], _flip(d)) for i, (_, d) in enumerate(prefer)]
+        order = [_sort("__t", time_dir), side_order] + [_sort(pref_col[n], _flip(d)) for n, d in ranking(time_dir)]
         return Window.partitionBy(*part).orderBy(*order).rowsBetween(*running)
 
     def edge(time_dir: str):
         # The right row a bucket hands on: last in ``within`` order among its right rows.
-        order = [_sort("__t", _flip(time_dir))] + [_sort(pref_cols[i], d) for i, (_, d) in enumerate(prefer)]
+        order = [_sort("__t", _flip(time_dir))] + [_sort(pref_col[n], d) for n, d in ranking(time_dir)]
         return Window.partitionBy(*part, F.col("__side")).orderBy(*order)
 
     cols = []

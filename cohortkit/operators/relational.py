@@ -282,4 +282,4 @@ def merge(
 
 def semi_join(df: DataFrame, keys_df: DataFrame, on) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys_df``, each once however many matches."""
-    return df.join(keys_df, on=on, how="left_semi")
+    return df.join(keys_df, on=on, how="left_semi").select(*[col(c) for c in df.columns])
