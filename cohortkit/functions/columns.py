@@ -112,3 +112,14 @@ def first_chars(c: Column, n: int) -> Column:
 def last_chars_int(c: Column, n: int) -> Column:
     """The integer formed by the last ``n`` characters, NULL when it is not an integer."""
     return F.substring(c, -n, n).try_cast("int")
+
+
+def positional(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Rename every column to a positional name (``__c0``, ``__c1``, ...).
+
+    Spark resolves names case-insensitively, so indicator columns such as ``race_WHITE``
+    and ``race_white`` cannot both be referenced by name; their positional names can.
+    Returns the renamed frame and the map from original to positional names.
+    """
+    names = [f"__c{i}" for i in range(len(df.columns))]
+    return df.toDF(*names), dict(zip(df.columns, names))

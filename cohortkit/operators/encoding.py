@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.columns import NUMBER_PATTERN, col, is_missing, to_double
+from cohortkit.functions.columns import NUMBER_PATTERN, col, is_missing, positional, to_double
 
 NAN_CATEGORY = "nan"
 
@@ -138,33 +138,35 @@ class Scaler:
     moments: dict
 
     def transform(self, df: DataFrame) -> DataFrame:
+        renamed, names = positional(df)
         out = []
         for f in df.schema.fields:
-            c = col(f.name)
+            c = F.col(names[f.name])
             if f.name in self.moments:
                 mean, sd = self.moments[f.name]
-                x = F.when(~is_missing(df, f.name), c.cast("double"))
+                x = F.when(~is_missing(renamed, names[f.name]), c.cast("double"))
                 if mean is None:
                     z = F.lit(None).cast("double")
                 elif not sd:
                     z = F.when(x.isNotNull(), F.lit(0.0))
                 else:
                     z = (x - F.lit(mean)) / F.lit(sd)
-                out.append(z.alias(f.name))
+                out.append(z)
             else:
                 out.append(c)
-        return df.select(*out)
+        return renamed.select(*out).toDF(*df.columns)
 
 
 def fit_scaler(df: DataFrame, columns) -> Scaler:
     """Mean and population standard deviation of each column over its non-NULL, non-NaN
     values, all in one aggregate."""
     columns = list(columns)
+    renamed, names = positional(df)
     aggs = []
     for i, c in enumerate(columns):
-        x = F.when(~is_missing(df, c), col(c).cast("double"))
+        x = F.when(~is_missing(renamed, names[c]), F.col(names[c]).cast("double"))
         aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
+    row = renamed.agg(*aggs).first()
     return Scaler({c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(columns)})
 
 

@@ -102,15 +102,13 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
         _safe_div(F.sum("tp"), F.sum("support")).alias("acc"),
         F.sum("support").cast("long").alias("total"),
     )
+    def row(name: str, p: str, r: str, f: str):
+        return F.struct(F.lit(name).alias("row_label"), F.col(p).alias("precision"), F.col(r).alias("recall"),
+                        F.col(f).alias("f1"), F.col("total").alias("support"))
+
     tail = summary.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("accuracy").alias("row_label"), F.col("acc").alias("precision"),
-                         F.col("acc").alias("recall"), F.col("acc").alias("f1"), F.col("total").alias("support")),
-                F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("total")),
-                F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), F.col("total")),
-            )
-        ).alias("r")
+        F.explode(F.array(row("accuracy", "acc", "acc", "acc"), row("macro avg", "mp", "mr", "mf"),
+                          row("weighted avg", "wp", "wr", "wf"))).alias("r")
     ).select("r.*")
     return per.select("row_label", "precision", "recall", "f1", "support").unionByName(tail)
 

@@ -111,24 +111,24 @@ def omop_measurement(cohort: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("name"), col(name).cast("double").alias("value"))
         for name in MEASUREMENTS
     ])
-    long = cohort.select("subject_id", "hadm_id", "admittime", F.explode(items).alias("m")).filter(
-        F.col("m.value").isNotNull()
-    )
+    long = cohort.select("subject_id", "hadm_id", "admittime", F.explode(items).alias("m")).select(
+        "subject_id", "hadm_id", "admittime", F.col("m.name").alias("__name"), F.col("m.value").alias("__value")
+    ).filter(F.col("__value").isNotNull())
 
     def lookup(i: int, type_name: str):
         m = F.create_map(*[x for name, spec in MEASUREMENTS.items() for x in (F.lit(name), F.lit(spec[i]))])
-        return F.element_at(m, F.col("m.name")).cast(type_name)
+        return F.element_at(m, F.col("__name")).cast(type_name)
 
     concept = lookup(0, "bigint")
     return long.select(
-        surrogate_id("hadm_id", "m.name").alias("measurement_id"),
+        surrogate_id("hadm_id", "__name").alias("measurement_id"),
         col("subject_id").cast("bigint").alias("person_id"),
         concept.alias("measurement_concept_id"),
         col("admittime").cast("date").alias("measurement_date"),
         col("admittime").cast("timestamp_ntz").alias("measurement_datetime"),
         _lit_long(MEASUREMENT_TYPE_CONCEPT).alias("measurement_type_concept_id"),
         _lit_long(OPERATOR_EQUALS_CONCEPT).alias("operator_concept_id"),
-        F.col("m.value").alias("value_as_number"),
+        F.col("__value").alias("value_as_number"),
         _null("bigint").alias("value_as_concept_id"),
         lookup(2, "bigint").alias("unit_concept_id"),
         _null("double").alias("range_low"),
@@ -139,7 +139,7 @@ def omop_measurement(cohort: DataFrame) -> DataFrame:
         lookup(1, "string").alias("measurement_source_value"),
         _lit_long(0).alias("measurement_source_concept_id"),
         lookup(3, "string").alias("unit_source_value"),
-        F.col("m.value").cast("string").alias("value_source_value"),
+        F.col("__value").cast("string").alias("value_source_value"),
     )
 
 

@@ -37,6 +37,21 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(cohorts.cohort_feature_matrix(materialize(cohort_of(spark, data_dir), "cohort")), "features")
 
 
+def modelling_frame(df: DataFrame, keep) -> tuple[DataFrame, list[str], dict[str, str]]:
+    """Rename every column but ``keep`` to ``__f{i}``: indicator names may differ only in
+    case, which Spark's name resolution cannot tell apart. Returns the frame, the
+    positional feature names and the map from original to positional names."""
+    keep = list(keep)
+    mapping, names = {}, []
+    for c in df.columns:
+        if c in keep:
+            names.append(c)
+        else:
+            mapping[c] = f"__f{len(mapping)}"
+            names.append(mapping[c])
+    return df.toDF(*names), list(mapping.values()), mapping
+
+
 def _write_scores(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -92,21 +107,39 @@ def tuned_search(data: DataFrame, key: str, label: str, features, balance_seed:
     if scale:
         scaler = encoding.fit_scaler(train, features)
         train, test = scaler.transform(train), scaler.transform(test)
-    train = materialize(stratified_folds(train, [key], label), "folds")
-    return {**models.grid_search(train, test, features, label, "fold", search_grid()), "test": test,
-            "features": features}
+    sizes = [r[1] for r in train.groupBy(col(label)).count().collect()]
+    if len(sizes) < 2:
+        raise ValueError(f"the training rows hold {len(sizes)} class(es) of {label}; two are needed")
+    # Stratified folds need a member of every class in every fold.
+    n_folds = max(2, min(5, min(sizes)))
+    train = materialize(stratified_folds(train, [key], label, n_folds), "folds")
+    return {**models.grid_search(train, test, features, label, "fold", search_grid(), n_folds=n_folds),
+            "test": test, "features": features}
+
+
+def n_classes(df: DataFrame, label: str) -> int:
+    """Number of distinct non-NULL labels (a model needs two)."""
+    return df.filter(col(label).isNotNull()).select(label).distinct().count()
+
+
+GRID_RESULT = "best_C double, best_penalty string, best_cv_f1 double, test_f1_macro double"
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best logistic regression by 5-fold macro F1 on the balanced cohort feature
-    matrix, refitted and scored on a held-out 20%."""
-    fm = feature_matrix(spark, data_dir)
-    features = [c for c in fm.columns if c not in ("subject_id", "hadm_id", "label")]
+    matrix, refitted and scored on a held-out 20%. With a single class in the cohort
+    nothing can be fitted and the scores are NULL."""
+    fm, features, _ = modelling_frame(feature_matrix(spark, data_dir), ["subject_id", "hadm_id", "label"])
+    if n_classes(fm, "label") < 2:
+        return spark.createDataFrame([(None, None, None, None)], GRID_RESULT)
     res = tuned_search(fm, "hadm_id", "label", features, scale=False)
     best = res["best"]
     return spark.createDataFrame(
-        [(float(best["C"]), best["penalty"], float(res["best_cv_f1"]), float(res["test_f1_macro"]))],
-        "best_C double, best_penalty string, best_cv_f1 double, test_f1_macro double")
+        [(float(best["C"]), best["penalty"], float(res["best_cv_f1"]), float(res["test_f1_macro"]))], GRID_RESULT)
+
+
+REPORT_RESULT = ("row_label string, precision double, recall double, f1 double, support bigint, best_C double, "
+                 "best_penalty string, best_cv_f1 double, test_roc_auc double, roc_points bigint")
 
 
 def _report(res: dict, label: str) -> DataFrame:
@@ -129,9 +162,9 @@ def _report(res: dict, label: str) -> DataFrame:
 def _encode_study(table: DataFrame, key: str, label: str, categorical) -> tuple[DataFrame, list]:
     kept = rel.drop_missing(table)
     encoded = encoding.one_hot(kept, list(categorical))
-    numeric = [c for c in encoded.columns if c not in (key, label, "subject_id")]
-    encoded = encoded.select(*[col(c).cast("double").alias(c) if c in numeric else col(c) for c in encoded.columns])
-    return materialize(encoded, "study"), numeric
+    frame, features, _ = modelling_frame(encoded, [key, label, "subject_id"])
+    frame = frame.select(*[col(c).cast("double").alias(c) if c in features else col(c) for c in frame.columns])
+    return materialize(frame, "study"), features
 
 
 def tuned_mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +173,8 @@ def tuned_mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     table = cohorts.mortality_study_table(*_study_inputs(spark, data_dir))
     cats = ["gender", "admission_type", "admission_location", "insurance", "ethnicity", "marital_status"]
     data, feats = _encode_study(table, "hadm_id", "target", cats)
+    if n_classes(data, "target") < 2:
+        return spark.createDataFrame([], REPORT_RESULT)
     return _report(tuned_search(data, "hadm_id", "target", feats), "target")
 
 
@@ -147,6 +182,8 @@ def readmission_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid-searched logistic regression for 14-day readmission of first cohort stays."""
     table = cohorts.readmission_cohort(*_study_inputs(spark, data_dir))
     data, feats = _encode_study(table, "hadm_id", "target", [])
+    if n_classes(data, "target") < 2:
+        return spark.createDataFrame([], REPORT_RESULT)
     return _report(tuned_search(data, "hadm_id", "target", feats), "target")
 
 
@@ -158,9 +195,8 @@ def _study_inputs(spark: SparkSession, data_dir: str):
 def mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-hospital death on the heart-failure cohort: ROC AUC of a scaled logistic
     regression on a stratified 70/30 split, and F1 of class 1 on a balanced sample."""
-    fm = feature_matrix(spark, data_dir)
-    features = [c for c in fm.columns if c not in ("subject_id", "hadm_id", "label")]
-    numeric = [c for c in NUMERIC_MODEL_COLUMNS if c in features]
+    fm, features, mapping = modelling_frame(feature_matrix(spark, data_dir), ["subject_id", "hadm_id", "label"])
+    numeric = [mapping[c] for c in NUMERIC_MODEL_COLUMNS if c in mapping]
 
     def run(data: DataFrame):
         split = materialize(sampling.split_stratified(data, ["hadm_id"], "label", 0.7, seed=0), "split")
@@ -171,6 +207,11 @@ def mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         model, labels = models.fit_classifier(train, features, "label")
         return models.predict(model, test, features, "label", labels), train.count(), test.count()
 
+    if n_classes(fm, "label") < 2:
+        n = fm.count()
+        n_train = int(0.7 * n)
+        return spark.createDataFrame([(None, None, n_train, n - n_train)],
+                                     "roc_auc double, f1 double, n_train bigint, n_test bigint")
     scored, n_train, n_test = run(fm)
     auc = roc_auc(scored.withColumn("__p1", F.get(F.col("__proba"), 1)), "__label", "__p1", positive=1.0).first()[0]
     balanced = materialize(sampling.balance_classes(fm, ["hadm_id"], "label", seed=0), "balanced")

@@ -27,8 +27,9 @@ def one_hot_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     synth = t.synthetic_visits.select(F.lit("synthetic").alias("source"), col("synth_id").alias("row_id"),
                                       "admission_type")
     vocab = encoding.fit_vocabulary([real, synth], ["admission_type"])
-    return encoding.one_hot(real, ["admission_type"], vocab).unionByName(
-        encoding.one_hot(synth, ["admission_type"], vocab))
+    # Both sides have the same columns in the same order; a positional union avoids
+    # resolving indicator names that differ only in case.
+    return encoding.one_hot(real, ["admission_type"], vocab).union(encoding.one_hot(synth, ["admission_type"], vocab))
 
 
 def auto_encode(spark: SparkSession, data_dir: str) -> DataFrame:

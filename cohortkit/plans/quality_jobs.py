@@ -155,8 +155,11 @@ def nndr_table(real: DataFrame, synth: DataFrame, key: str, discrete, pcts, seed
         numbers = df.select(id_col, *[col(c).cast("double").alias(c) if c in numeric else col(c) for c in cols])
         return encoding.one_hot(numbers, discrete, vocab)
 
-    train_e, hold_e, synth_e = encode(train, key), encode(hold, key), encode(synth, "__sid")
-    features = [c for c in train_e.columns if c != key]
+    # Indicator names may differ only in case, so features go by position from here on.
+    width = len(encode(train, key).columns) - 1
+    features = [f"__f{i}" for i in range(width)]
+    train_e, hold_e = encode(train, key).toDF(key, *features), encode(hold, key).toDF(key, *features)
+    synth_e = encode(synth, "__sid").toDF("__sid", *features)
     scaler = encoding.fit_scaler(train_e, features)
     train_z, hold_z, synth_z = scaler.transform(train_e), scaler.transform(hold_e), scaler.transform(synth_e)
     refs = synth_z.select(*features)

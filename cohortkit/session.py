@@ -76,7 +76,9 @@ class Tables:
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and return the table read
     back, cutting the lineage for the steps that reuse it (and surviving executor loss,
-    unlike a cache)."""
+    unlike a cache or a local checkpoint)."""
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Stored under positional names: column names may differ only in case, which
+    # Parquet writers refuse; the original names are restored on read.
+    df.toDF(*[f"c{i}" for i in range(len(df.columns))]).write.parquet(path)
+    return df.sparkSession.read.parquet(path).toDF(*df.columns)
