@@ -29,7 +29,7 @@ def standardize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONVERTED_CODES_SQL = """
-WITH first_match AS (SELECT diagnosis_code, arg_min(icd10cm, line_no) AS conv FROM icd_crosswalk
+WITH first_match AS (SELECT diagnosis_code, arg_min_null(icd10cm, line_no) AS conv FROM icd_crosswalk
   WHERE diagnosis_code IS NOT NULL GROUP BY diagnosis_code)
 SELECT d.*, CASE WHEN d.icd_version = 9 THEN m.conv ELSE d.icd_code END AS root_icd10_convert,
   substr(CASE WHEN d.icd_version = 9 THEN m.conv ELSE d.icd_code END, 1, 3) AS root

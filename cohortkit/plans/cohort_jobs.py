@@ -30,7 +30,7 @@ def converted_code_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONVERTED_CODE_COHORT_SQL = """
-WITH first_match AS (SELECT diagnosis_code, arg_min(icd10cm, line_no) AS conv FROM icd_crosswalk
+WITH first_match AS (SELECT diagnosis_code, arg_min_null(icd10cm, line_no) AS conv FROM icd_crosswalk
   WHERE diagnosis_code IS NOT NULL GROUP BY diagnosis_code),
 conv AS (SELECT d.hadm_id, substr(CASE WHEN d.icd_version = 9 THEN m.conv ELSE d.icd_code END, 1, 3) AS root
   FROM diagnoses_icd d LEFT JOIN first_match m ON d.icd_version = 9 AND substr(d.icd_code, 1, 3) = m.diagnosis_code)
