@@ -135,20 +135,34 @@ def nndr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nndr_table(real: DataFrame, synth: DataFrame, key: str, discrete, pcts, seed: int = 0) -> DataFrame:
-    """NNDR percentiles: ``real`` is split 70/30 by seeded key hash, rows with a missing
-    numeric value are dropped, discrete columns are one-hot encoded over all three tables
-    and everything is z-scored with the training moments."""
-    cols = [c for c in real.columns if c != key]
-    numeric = [c for c in cols if c not in discrete]
-
-    def complete(df: DataFrame) -> DataFrame:
-        return df.filter(~reduce(lambda a, b: a | b, [is_missing(df, c) for c in numeric]))
-
-    real = complete(real)
-    synth = complete(synth.select("__sid", *cols))
+    """NNDR percentiles: rows with a missing numeric value are dropped and ``real`` is
+    split 70/30 by seeded key hash into training and holdout rows."""
+    numeric = [c for c in real.columns if c != key and c not in discrete]
+    real, synth = _complete(real, numeric), _complete(synth, numeric)
     split = materialize(sampling.split_random(real, [key], train_size=0.7, seed=seed), "nndr-split")
     train = split.filter(col("split") == "train").drop("split")
     hold = split.filter(col("split") == "test").drop("split")
+    return nndr_scores(train, hold, synth, key, discrete, pcts)
+
+
+def _complete(df: DataFrame, numeric) -> DataFrame:
+    if not numeric:
+        return df
+    return df.filter(~reduce(lambda a, b: a | b, [is_missing(df, c) for c in numeric]))
+
+
+def nndr_scores(train: DataFrame, hold: DataFrame, synth: DataFrame, key: str, discrete, pcts) -> DataFrame:
+    """Distance ratios of training and holdout rows to their two nearest synthetic rows.
+
+    Discrete columns are one-hot encoded with a vocabulary from all three tables, and
+    every resulting column is z-scored with the training means and population
+    deviations (0 for a constant column). Undefined 0/0 ratios are skipped. ``synth``
+    carries its id in ``__sid``. Returns rows 'NNDR train', 'NNDR holdout' and
+    'NNDR ratio' (train over holdout) with one column per percentile.
+    """
+    cols = [c for c in train.columns if c != key]
+    numeric = [c for c in cols if c not in discrete]
+    synth = synth.select("__sid", *cols)
     vocab = encoding.fit_vocabulary([train, hold, synth], discrete)
 
     def encode(df: DataFrame, id_col: str) -> DataFrame:
@@ -168,13 +182,16 @@ def nndr_table(real: DataFrame, synth: DataFrame, key: str, discrete, pcts, seed
         d = neighbours.knn_distances(q, refs, features, key)
         ratio = d.filter(F.col("d2") > 0).select((F.col("d1") / F.col("d2")).alias("r"))
         rows[name] = {r["percentile"]: r["value"] for r in metrics.exact_percentiles(ratio, "r", pcts).collect()}
-    ratio_row = {p: (rows["NNDR train"][float(p)] / rows["NNDR holdout"][float(p)]
-                     if rows["NNDR holdout"].get(float(p)) else None) for p in pcts}
+
+    def quotient(p):
+        a, b = rows["NNDR train"].get(float(p)), rows["NNDR holdout"].get(float(p))
+        return a / b if a is not None and b else None
+
     out = [("NNDR train", *[rows["NNDR train"].get(float(p)) for p in pcts]),
            ("NNDR holdout", *[rows["NNDR holdout"].get(float(p)) for p in pcts]),
-           ("NNDR ratio", *[ratio_row[p] for p in pcts])]
+           ("NNDR ratio", *[quotient(p) for p in pcts])]
     schema = "metric string, " + ", ".join(f"percentile_{p} double" for p in pcts)
-    return real.sparkSession.createDataFrame(out, schema)
+    return train.sparkSession.createDataFrame(out, schema)
 
 
 def synthetic_fidelity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
