@@ -135,24 +135,32 @@ def asof_join(
     w = u.select("*", *cols)
 
     lefts = w.filter(F.col("__side") == 1)
-    buckets = lefts.select(*key_cols, "__b").distinct().withColumn("__s", F.lit(0))
-
-    def carried(tag: str, bucket_dir: str) -> DataFrame:
-        edges = w.filter((F.col("__side") == 0) & (F.col(f"__e_{tag}") == 1)).select(
-            *key_cols, "__b", F.col("__r").alias("__c"), F.lit(1).alias("__s")
-        )
-        # The left bucket sorts before its own edge row, so only other buckets carry in.
-        spec = Window.partitionBy(*key_cols).orderBy(_sort("__b", bucket_dir), F.col("__s").asc()).rowsBetween(*running)
-        both = buckets.unionByName(edges, allowMissingColumns=True)
-        return both.select(*key_cols, "__b", "__s", F.last("__c", ignorenulls=True).over(spec).alias(f"__c_{tag}")) \
-            .filter(F.col("__s") == 0).drop("__s")
-
-    out = lefts
-    join_keys = [f"__k{i}" for i in range(len(keys))] + ["__b"]
+    # One summary row per (key, bucket): whether it holds left rows, and the right rows it
+    # hands on to later (backward) or earlier (forward) buckets. ``w`` is already
+    # partitioned by (key, bucket), so this aggregate adds no shuffle.
+    def edge_of(tag: str) -> Column:
+        flagged = F.when((F.col("__side") == 0) & (F.col(f"__e_{tag}") == 1), F.col("__r"))
+        return F.first(flagged, ignorenulls=True).alias(f"__edge_{tag}")
+
+    aggs = [F.max(F.col("__side")).alias("__has_left")]
+    if need_back:
+        aggs.append(edge_of("b"))
+    if need_fwd:
+        aggs.append(edge_of("f"))
+    summary = w.groupBy(*key_cols, "__b").agg(*aggs)
+    # The frame stops one row before the current bucket, so a bucket never carries its
+    # own edge; the summary has one row per bucket, not per measurement.
+    before = Window.unboundedPreceding, -1
+    carries = []
     if need_back:
-        out = out.join(carried("b", "asc"), on=join_keys, how="left")
+        spec = Window.partitionBy(*key_cols).orderBy(_sort("__b", "asc")).rowsBetween(*before)
+        carries.append(F.last("__edge_b", ignorenulls=True).over(spec).alias("__c_b"))
     if need_fwd:
-        out = out.join(carried("f", "desc"), on=join_keys, how="left")
+        spec = Window.partitionBy(*key_cols).orderBy(_sort("__b", "desc")).rowsBetween(*before)
+        carries.append(F.last("__edge_f", ignorenulls=True).over(spec).alias("__c_f"))
+    carry = summary.select(*key_cols, "__b", "__has_left", *carries).filter(F.col("__has_left") == 1)
+    join_keys = [f"__k{i}" for i in range(len(keys))] + ["__b"]
+    out = lefts.join(carry.drop("__has_left"), on=join_keys, how="left")
 
     no_time = F.col("__t").isNull()
     if need_back:
