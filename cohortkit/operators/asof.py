@@ -35,6 +35,20 @@ def _flip(direction: str) -> str:
     return "desc" if direction == "asc" else "asc"
 
 
+def _hot_key_widths(right: DataFrame, n_keys: int, bucket_days: int, rows_per_bucket: int) -> DataFrame | None:
+    """Bucket widths (days) for keys with more than ``rows_per_bucket`` right rows, or
+    None when there are none. The result has at most rows / rows_per_bucket entries."""
+    key_cols = [F.col(f"__k{i}") for i in range(n_keys)]
+    counts = right.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > rows_per_bucket)
+    hot = counts.collect()
+    if not hot:
+        return None
+    rows = [(*[r[f"__k{i}"] for i in range(n_keys)], max(1, int(bucket_days * rows_per_bucket // r["__n"])))
+            for r in hot]
+    schema = ", ".join(f"__k{i} {dict(right.dtypes)[f'__k{i}']}" for i in range(n_keys)) + ", __w int"
+    return right.sparkSession.createDataFrame(rows, schema)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,6 +61,7 @@ def asof_join(
     allow_exact_matches: bool = True,
     bucket_days: int = 30,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    rows_per_bucket: int | None = 1_000_000,
 ) -> DataFrame:
     """One output row per left row with the columns of its matching right row (NULL when
     there is none).
@@ -61,6 +76,12 @@ def asof_join(
     ranks the forward candidates instead). Output columns: the left columns,
     then the right columns other than the keys; clashing names get ``suffixes``.
     A right row with a NULL time is ignored and a left row with a NULL time is unmatched.
+
+    Time buckets are ``bucket_days`` wide. With ``rows_per_bucket``, keys holding more
+    right rows than that get buckets narrowed in proportion (down to one day), so a key
+    with a large share of all rows still spreads over many tasks; finding those keys is
+    one grouped count, and only the hot keys (at most rows / ``rows_per_bucket`` of them)
+    are broadcast.
     """
     if direction not in (_BACKWARD, _FORWARD, _NEAREST):
         raise ValueError(f"direction must be backward, forward or nearest, not {direction!r}")
@@ -79,7 +100,6 @@ def asof_join(
     rout = {c: c + suffixes[1] if c in clash else c for c in rcols}
 
     day = F.unix_date(F.col("__t").cast("date"))
-    bucket = F.floor(day / F.lit(bucket_days)).cast("long")
     key_cols = [F.col(f"__k{i}") for i in range(len(keys))]
     pref_names = list(dict.fromkeys(name for name, _ in prefer + prefer_f))
     pref_col = {name: f"__p{i}" for i, name in enumerate(pref_names)}
@@ -103,7 +123,15 @@ def asof_join(
         left_struct.alias("__l"),
     )
     # Union by name: left rows carry no right struct and right rows no left struct.
-    u = lft.unionByName(r, allowMissingColumns=True).withColumn("__b", bucket)
+    u = lft.unionByName(r, allowMissingColumns=True)
+    widths = _hot_key_widths(r, len(keys), bucket_days, rows_per_bucket) if keys and rows_per_bucket else None
+    if widths is not None:
+        join_on = [f"__k{i}" for i in range(len(keys))]
+        u = u.join(F.broadcast(widths), on=join_on, how="left")
+        width = F.coalesce(F.col("__w"), F.lit(bucket_days))
+        u = u.withColumn("__b", F.floor(day / width).cast("long")).drop("__w")
+    else:
+        u = u.withColumn("__b", F.floor(day / F.lit(bucket_days)).cast("long"))
 
     part = [*key_cols, F.col("__b")]
     # Among equal times the right rows sort before the left row when exact matches are

@@ -230,3 +230,13 @@ def test_nndr_fixture(spark):
     assert got["NNDR train"] == pytest.approx(0.388889, abs=1e-6)
     assert got["NNDR holdout"] == pytest.approx(0.625, abs=1e-6)
     assert got["NNDR ratio"] == pytest.approx(0.622222, abs=1e-6)
+
+
+def test_asof_hot_key_gets_narrow_buckets(spark):
+    # Key 1 is hot: it holds more right rows than one bucket may, so its buckets narrow.
+    left = spark.createDataFrame([(1, ts(d, 12)) for d in range(0, 60, 7)] + [(2, ts(30))], "k long, t timestamp_ntz")
+    right = spark.createDataFrame([(1, ts(d), d) for d in range(0, 60, 2)] + [(2, ts(1), 99)], "k long, rt timestamp_ntz, v int")
+    plain = asof_join(left, right, "t", "rt", by=["k"], direction="backward", rows_per_bucket=None)
+    split = asof_join(left, right, "t", "rt", by=["k"], direction="backward", rows_per_bucket=5)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+    assert {r["t"].day: r["v"] for r in split.filter("k = 1").collect()}[ts(56, 12).day] == 56
