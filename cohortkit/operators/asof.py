@@ -35,18 +35,16 @@ def _flip(direction: str) -> str:
     return "desc" if direction == "asc" else "asc"
 
 
-def _hot_key_widths(right: DataFrame, n_keys: int, bucket_days: int, rows_per_bucket: int) -> DataFrame | None:
-    """Bucket widths (days) for keys with more than ``rows_per_bucket`` right rows, or
-    None when there are none. The result has at most rows / rows_per_bucket entries."""
+def _hot_key_widths(right: DataFrame, n_keys: int, bucket_days: int, rows_per_bucket: int) -> DataFrame:
+    """Bucket widths (days) for keys with more than ``rows_per_bucket`` right rows.
+
+    Computed inside the same plan (no separate job). At most rows / ``rows_per_bucket``
+    keys can qualify, which bounds the broadcast table whatever the data size.
+    """
     key_cols = [F.col(f"__k{i}") for i in range(n_keys)]
     counts = right.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > rows_per_bucket)
-    hot = counts.collect()
-    if not hot:
-        return None
-    rows = [(*[r[f"__k{i}"] for i in range(n_keys)], max(1, int(bucket_days * rows_per_bucket // r["__n"])))
-            for r in hot]
-    schema = ", ".join(f"__k{i} {dict(right.dtypes)[f'__k{i}']}" for i in range(n_keys)) + ", __w int"
-    return right.sparkSession.createDataFrame(rows, schema)
+    width = F.greatest(F.lit(1), F.floor(F.lit(bucket_days * rows_per_bucket) / F.col("__n"))).cast("int")
+    return counts.select(*key_cols, width.alias("__w"))
 
 
 def asof_join(
@@ -61,7 +59,7 @@ def asof_join(
     allow_exact_matches: bool = True,
     bucket_days: int = 30,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    rows_per_bucket: int | None = 1_000_000,
+    rows_per_bucket: int | None = 4_000_000,
 ) -> DataFrame:
     """One output row per left row with the columns of its matching right row (NULL when
     there is none).
@@ -80,8 +78,8 @@ def asof_join(
     Time buckets are ``bucket_days`` wide. With ``rows_per_bucket``, keys holding more
     right rows than that get buckets narrowed in proportion (down to one day), so a key
     with a large share of all rows still spreads over many tasks; finding those keys is
-    one grouped count, and only the hot keys (at most rows / ``rows_per_bucket`` of them)
-    are broadcast.
+    one grouped count in the same plan, and only the hot keys (at most
+    rows / ``rows_per_bucket`` of them) are broadcast.
     """
     if direction not in (_BACKWARD, _FORWARD, _NEAREST):
         raise ValueError(f"direction must be backward, forward or nearest, not {direction!r}")
@@ -124,8 +122,8 @@ def asof_join(
     )
     # Union by name: left rows carry no right struct and right rows no left struct.
     u = lft.unionByName(r, allowMissingColumns=True)
-    widths = _hot_key_widths(r, len(keys), bucket_days, rows_per_bucket) if keys and rows_per_bucket else None
-    if widths is not None:
+    if keys and rows_per_bucket:
+        widths = _hot_key_widths(r, len(keys), bucket_days, rows_per_bucket)
         join_on = [f"__k{i}" for i in range(len(keys))]
         u = u.join(F.broadcast(widths), on=join_on, how="left")
         width = F.coalesce(F.col("__w"), F.lit(bucket_days))
