@@ -23,6 +23,48 @@ def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TRIM = "E' \\t\\n\\r'"
+
+
+def _nearest_sql(prefix: str) -> str:
+    return f"""SELECT v.hadm_id, m.chartdate, m.result_value FROM v LEFT JOIN LATERAL (
+  SELECT * FROM omr o WHERE o.subject_id = v.subject_id AND starts_with(o.result_name, '{prefix}')
+  ORDER BY abs(epoch_us(CAST(o.chartdate AS TIMESTAMP) - v.admittime)), o.chartdate, o.seq_num DESC,
+    o.result_name DESC LIMIT 1) m ON v.admittime IS NOT NULL"""
+
+
+def _number_sql(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({expr}, {_TRIM}), '{_NUMBER}') THEN CAST(trim({expr}, {_TRIM}) AS DOUBLE) END"
+
+
+HEART_FAILURE_COHORT_SQL = f"""
+WITH codes AS (SELECT DISTINCT code FROM (
+    SELECT substr(icd9cm, 1, 3) AS code FROM icd_crosswalk WHERE starts_with(substr(icd10cm, 1, 3), 'I50')
+    UNION ALL SELECT substr(icd10cm, 1, 3) FROM icd_crosswalk WHERE starts_with(substr(icd10cm, 1, 3), 'I50'))
+  WHERE code IS NOT NULL),
+stays AS (SELECT DISTINCT subject_id, hadm_id FROM diagnoses_icd WHERE substr(icd_code, 1, 3) IN (SELECT code FROM codes)
+  AND subject_id IS NOT NULL AND hadm_id IS NOT NULL),
+v AS (SELECT s.subject_id, s.hadm_id, p.gender, p.anchor_age AS age, p.anchor_year, p.anchor_year_group, p.dod,
+    p.anchor_year - p.anchor_age AS yob,
+    p.anchor_year + 2019 - TRY_CAST(right(p.anchor_year_group, 4) AS INTEGER) AS min_valid_year,
+    a.admittime, a.dischtime, a.deathtime, a.admission_type, a.admission_location, a.discharge_location, a.insurance,
+    a.language, a.marital_status, a.race, a.hospital_expire_flag, a.dischtime - a.admittime AS los,
+    epoch_us(a.dischtime - a.admittime) / 3600e6 AS los_hours
+  FROM stays s JOIN patients p ON s.subject_id = p.subject_id AND p.anchor_age >= 18
+  LEFT JOIN admissions a ON a.subject_id = s.subject_id AND a.hadm_id = s.hadm_id),
+bmi AS ({_nearest_sql('BMI')}),
+bp AS ({_nearest_sql('Blood Pressure')})
+SELECT v.*, nd.n AS n_diagnoses, bmi.chartdate AS chartdate_x, {_number_sql('bmi.result_value')} AS bmi,
+  bp.chartdate AS chartdate_y, {_number_sql("split_part(bp.result_value, '/', 1)")} AS bp_systolic,
+  {_number_sql("split_part(bp.result_value, '/', 2)")} AS bp_diastolic, nm.n AS n_medications
+FROM v JOIN bmi ON v.hadm_id = bmi.hadm_id JOIN bp ON v.hadm_id = bp.hadm_id
+LEFT JOIN (SELECT hadm_id, count(seq_num) AS n FROM diagnoses_icd GROUP BY hadm_id) nd ON v.hadm_id = nd.hadm_id
+LEFT JOIN (SELECT hadm_id, count(*) AS n FROM prescriptions WHERE hadm_id IS NOT NULL GROUP BY hadm_id) nm
+  ON v.hadm_id = nm.hadm_id
+"""
+
+
 def converted_code_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surviving admissions of stays whose converted ICD-10 root contains I50."""
     t = Tables(spark, data_dir)

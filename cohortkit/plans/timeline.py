@@ -113,6 +113,28 @@ def closest_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("hadm_id", "bmi", "bp_systolic", "bp_diastolic")
 
 
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TRIM = "E' \\t\\n\\r'"
+
+CLOSEST_VITALS_SQL = f"""
+WITH bmi AS (SELECT a.hadm_id, m.result_value FROM admissions a LEFT JOIN LATERAL (
+  SELECT * FROM omr o WHERE o.subject_id = a.subject_id AND o.result_name = 'BMI (kg/m2)'
+  ORDER BY abs(epoch_us(CAST(o.chartdate AS TIMESTAMP) - a.admittime)), o.chartdate, o.seq_num DESC LIMIT 1) m
+  ON a.admittime IS NOT NULL),
+bp AS (SELECT a.hadm_id, trim(split_part(m.result_value, '/', 1), {_TRIM}) AS s,
+  trim(split_part(m.result_value, '/', 2), {_TRIM}) AS d FROM admissions a LEFT JOIN LATERAL (
+  SELECT * FROM omr o WHERE o.subject_id = a.subject_id AND o.result_name = 'Blood Pressure'
+  ORDER BY abs(epoch_us(CAST(o.chartdate AS TIMESTAMP) - a.admittime)), o.chartdate, o.seq_num DESC LIMIT 1) m
+  ON a.admittime IS NOT NULL)
+SELECT a.hadm_id,
+  CASE WHEN regexp_full_match(trim(bmi.result_value, {_TRIM}), '{_NUMBER}')
+       THEN CAST(trim(bmi.result_value, {_TRIM}) AS DOUBLE) END AS bmi,
+  CASE WHEN regexp_full_match(bp.s, '[+-]?[0-9]+') THEN TRY_CAST(bp.s AS INTEGER) END AS bp_systolic,
+  CASE WHEN regexp_full_match(bp.d, '[+-]?[0-9]+') THEN TRY_CAST(bp.d AS INTEGER) END AS bp_diastolic
+FROM admissions a JOIN bmi ON a.hadm_id = bmi.hadm_id JOIN bp ON a.hadm_id = bp.hadm_id
+"""
+
+
 def followup_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay flagged when the patient is admitted again within 14 days of discharge."""
     adm = Tables(spark, data_dir).admissions.select("subject_id", "hadm_id", "admittime", "dischtime")

@@ -46,6 +46,8 @@ CASES = [
     (cohort_jobs.converted_code_cohort, cohort_jobs.CONVERTED_CODE_COHORT_SQL),
     (cohort_jobs.disease_cohort_sizes, cohort_jobs.DISEASE_COHORT_SIZES_SQL),
     (streams.cohort_stays_stream, steps.HEART_FAILURE_STAYS_SQL),
+    (timeline.closest_measurement, timeline.CLOSEST_VITALS_SQL),
+    (cohort_jobs.build_cohort, cohort_jobs.HEART_FAILURE_COHORT_SQL),
 ]
 
 
