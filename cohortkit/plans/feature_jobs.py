@@ -45,6 +45,18 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.standardize(sv, ["bmi", "los_hours"])
 
 
+ZSCORES_SQL = """
+WITH m AS (SELECT avg(bmi) FILTER (WHERE NOT isnan(bmi)) AS mb, stddev_pop(bmi) FILTER (WHERE NOT isnan(bmi)) AS sb,
+  avg(los_hours) FILTER (WHERE NOT isnan(los_hours)) AS ml,
+  stddev_pop(los_hours) FILTER (WHERE NOT isnan(los_hours)) AS sl FROM synthetic_visits)
+SELECT synth_id,
+  CASE WHEN bmi IS NULL OR isnan(bmi) THEN NULL WHEN sb = 0 THEN 0.0 ELSE (bmi - mb) / sb END AS bmi,
+  CASE WHEN los_hours IS NULL OR isnan(los_hours) THEN NULL WHEN sl = 0 THEN 0.0 ELSE (los_hours - ml) / sl END
+    AS los_hours
+FROM synthetic_visits, m
+"""
+
+
 def standardize_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic hours of stay scaled by the mean and deviation of the real stays."""
     t = Tables(spark, data_dir)
@@ -53,6 +65,15 @@ def standardize_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler.transform(t.synthetic_visits.select("synth_id", "los_hours"))
 
 
+REAL_SCALED_SYNTHETIC_HOURS_SQL = """
+WITH h AS (SELECT epoch_us(dischtime - admittime) / 3600e6 AS x FROM admissions
+  WHERE admittime IS NOT NULL AND dischtime IS NOT NULL),
+m AS (SELECT avg(x) AS mu, stddev_pop(x) AS sd FROM h)
+SELECT synth_id, CASE WHEN los_hours IS NULL OR isnan(los_hours) THEN NULL WHEN sd = 0 THEN 0.0
+  ELSE (los_hours - mu) / sd END AS los_hours FROM synthetic_visits, m
+"""
+
+
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 70/30 train/test split of synthetic visits."""
     sv = Tables(spark, data_dir).synthetic_visits.select("synth_id")

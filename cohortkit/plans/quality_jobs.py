@@ -64,18 +64,52 @@ def spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(value,)], "spearman double")
 
 
+AGE_HOURS_SPEARMAN_SQL = """
+WITH r AS (SELECT rank() OVER (ORDER BY age) + (count(*) OVER (PARTITION BY age) - 1) / 2.0 AS ra,
+  rank() OVER (ORDER BY los_hours) + (count(*) OVER (PARTITION BY los_hours) - 1) / 2.0 AS rb,
+  age, los_hours FROM synthetic_visits)
+SELECT CASE WHEN count(*) FILTER (WHERE age IS NULL OR los_hours IS NULL OR isnan(los_hours)) > 0 THEN NULL
+  WHEN stddev_pop(ra) = 0 OR stddev_pop(rb) = 0 THEN NULL
+  ELSE covar_pop(ra, rb) / (stddev_pop(ra) * stddev_pop(rb)) END AS spearman FROM r
+"""
+
+
 def cramers_v(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cramér's V of admission type and insurance of synthetic visits."""
     value = association.cramers_v(Tables(spark, data_dir).synthetic_visits, "admission_type", "insurance")
     return spark.createDataFrame([(value,)], "cramers_v double")
 
 
+TYPE_INSURANCE_CRAMERS_V_SQL = """
+WITH o AS (SELECT admission_type AS a, insurance AS b, count(*) AS n FROM synthetic_visits GROUP BY ALL),
+ra AS (SELECT a, sum(n) AS r FROM o GROUP BY a), cb AS (SELECT b, sum(n) AS c FROM o GROUP BY b),
+t AS (SELECT sum(n) AS total FROM o),
+cells AS (SELECT ra.a, cb.b, ra.r, cb.c, coalesce(o.n, 0) AS n FROM ra CROSS JOIN cb
+  LEFT JOIN o ON o.a IS NOT DISTINCT FROM ra.a AND o.b IS NOT DISTINCT FROM cb.b),
+chi AS (SELECT sum(power(n - r * c / t.total, 2) / (r * c / t.total)) AS chi2, any_value(t.total) AS total
+  FROM cells, t)
+SELECT CASE WHEN least((SELECT count(*) FROM ra), (SELECT count(*) FROM cb)) - 1 = 0 THEN NULL
+  ELSE sqrt(chi2 / total / (least((SELECT count(*) FROM ra), (SELECT count(*) FROM cb)) - 1)) END AS cramers_v FROM chi
+"""
+
+
 def correlation_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the variance of hours of stay explained by the admission type."""
     value = association.correlation_ratio(Tables(spark, data_dir).synthetic_visits, "admission_type", "los_hours")
     return spark.createDataFrame([(value,)], "correlation_ratio double")
 
 
+TYPE_HOURS_ETA_SQL = """
+WITH g AS (SELECT admission_type, count(*) AS n, avg(los_hours) AS m FROM synthetic_visits GROUP BY admission_type),
+o AS (SELECT avg(los_hours) AS mu FROM synthetic_visits),
+bad AS (SELECT count(*) AS k FROM synthetic_visits WHERE los_hours IS NULL OR isnan(los_hours)),
+num AS (SELECT sum(n * power(m - mu, 2)) AS between_ss FROM g, o),
+den AS (SELECT sum(power(los_hours - mu, 2)) AS total_ss FROM synthetic_visits, o)
+SELECT CASE WHEN (SELECT k FROM bad) > 0 THEN NULL WHEN total_ss = 0 THEN 0.0 ELSE between_ss / total_ss END
+  AS correlation_ratio FROM num, den
+"""
+
+
 def mixed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Association matrix over all synthetic visit columns but the id."""
     sv = Tables(spark, data_dir).synthetic_visits.drop("synth_id")

@@ -250,6 +250,12 @@ def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("hadm_id", "los", "los_hours", (col("los_hours") + 0.5).cast("long").alias("los_hours_rounded"))
 
 
+STAY_LENGTH_SQL = """
+SELECT hadm_id, dischtime - admittime AS los, epoch_us(dischtime - admittime) / 3600e6 AS los_hours,
+  CAST(trunc(epoch_us(dischtime - admittime) / 3600e6 + 0.5) AS BIGINT) AS los_hours_rounded FROM admissions
+"""
+
+
 def derive_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year of birth, earliest valid year and age of every patient."""
     p = cohort_ops.derive_demographics(Tables(spark, data_dir).patients)
@@ -317,6 +323,17 @@ def union_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.union_labelled({"real": real, "synthetic": t.synthetic_visits})
 
 
+REAL_AND_SYNTHETIC_SQL = """
+SELECT 'real' AS source, hadm_id, admission_type, insurance, race, marital_status, hospital_expire_flag,
+  NULL::BIGINT AS synth_id, NULL::INTEGER AS age, NULL::VARCHAR AS gender, NULL::VARCHAR AS admission_location,
+  NULL::DOUBLE AS bmi, NULL::DOUBLE AS bp_systolic, NULL::DOUBLE AS bp_diastolic, NULL::BIGINT AS n_diagnoses,
+  NULL::BIGINT AS n_medications, NULL::DOUBLE AS los_hours FROM admissions
+UNION ALL
+SELECT 'synthetic', NULL, admission_type, insurance, race, marital_status, hospital_expire_flag, synth_id, age, gender,
+  admission_location, bmi, bp_systolic, bp_diastolic, n_diagnoses, n_medications, los_hours FROM synthetic_visits
+"""
+
+
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement row with an id hashed from its natural key."""
     omr = Tables(spark, data_dir).omr

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cohortkit.plans import codesets, cohort_jobs, quality_jobs, steps, timeline
+from cohortkit.plans import codesets, cohort_jobs, feature_jobs, quality_jobs, steps, timeline
 from cohortkit.streaming import jobs as streams
 from helpers import assert_same
 
@@ -48,6 +48,13 @@ CASES = [
     (streams.cohort_stays_stream, steps.HEART_FAILURE_STAYS_SQL),
     (timeline.closest_measurement, timeline.CLOSEST_VITALS_SQL),
     (cohort_jobs.build_cohort, cohort_jobs.HEART_FAILURE_COHORT_SQL),
+    (steps.length_of_stay, steps.STAY_LENGTH_SQL),
+    (steps.union_labelled, steps.REAL_AND_SYNTHETIC_SQL),
+    (feature_jobs.standardize, feature_jobs.ZSCORES_SQL),
+    (feature_jobs.standardize_fit_apply, feature_jobs.REAL_SCALED_SYNTHETIC_HOURS_SQL),
+    (quality_jobs.spearman, quality_jobs.AGE_HOURS_SPEARMAN_SQL),
+    (quality_jobs.cramers_v, quality_jobs.TYPE_INSURANCE_CRAMERS_V_SQL),
+    (quality_jobs.correlation_ratio, quality_jobs.TYPE_HOURS_ETA_SQL),
 ]
 
 
