@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.operators import omop
-from cohortkit.plans.cohort_jobs import cohort_of
+from cohortkit.operators import codes, omop
+from cohortkit.plans.cohort_jobs import HEART_FAILURE_COHORT_SQL, cohort_of
 from cohortkit.session import materialize, work_path
 from cohortkit.sources.files import export_tables
 
@@ -40,3 +40,48 @@ def omop_export(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = materialize(_cohort(spark, data_dir), "cohort")
     out = export_tables(spark, omop.omop_tables(cohort), work_path(spark, "omop"))
     return out.select("table_name", "row_count", "written")
+
+
+def _case(column: str, mapping: dict) -> str:
+    arms = " ".join(f"WHEN {column} = '{k}' THEN {v}" for k, v in mapping.items())
+    return f"CAST(CASE {arms} ELSE 0 END AS BIGINT)"
+
+
+OMOP_VISIT_SQL = f"""
+WITH cohort AS ({HEART_FAILURE_COHORT_SQL})
+SELECT hadm_id AS visit_occurrence_id, subject_id AS person_id,
+  {_case('admission_type', codes.VISIT_CONCEPTS)} AS visit_concept_id,
+  CAST(admittime AS DATE) AS visit_start_date, admittime AS visit_start_datetime,
+  CAST(dischtime AS DATE) AS visit_end_date, dischtime AS visit_end_datetime,
+  CAST({omop.VISIT_TYPE_CONCEPT} AS BIGINT) AS visit_type_concept_id, NULL::BIGINT AS provider_id,
+  NULL::BIGINT AS care_site_id, CAST(hadm_id AS VARCHAR) AS visit_source_value, 0::BIGINT AS visit_source_concept_id,
+  {_case('admission_location', codes.ADMITTED_FROM_CONCEPTS)} AS admitted_from_concept_id,
+  admission_location AS admitted_from_source_value,
+  {_case('discharge_location', codes.DISCHARGED_TO_CONCEPTS)} AS discharged_to_concept_id,
+  discharge_location AS discharged_to_source_value
+FROM cohort
+"""
+
+OMOP_DEATH_SQL = f"""
+WITH cohort AS ({HEART_FAILURE_COHORT_SQL})
+SELECT subject_id AS person_id, min(dod) AS death_date, CAST(min(dod) AS TIMESTAMP) AS death_datetime,
+  CAST({omop.DEATH_TYPE_CONCEPT} AS BIGINT) AS death_type_concept_id, NULL::BIGINT AS cause_concept_id,
+  NULL::VARCHAR AS cause_source_value, NULL::BIGINT AS cause_source_concept_id
+FROM cohort WHERE hospital_expire_flag = 1 AND dod IS NOT NULL GROUP BY subject_id
+"""
+
+OMOP_PERSON_SQL = f"""
+WITH cohort AS ({HEART_FAILURE_COHORT_SQL}),
+firsts AS (SELECT * FROM cohort QUALIFY row_number() OVER (PARTITION BY subject_id
+  ORDER BY admittime IS NULL, admittime, hadm_id) = 1)
+SELECT subject_id AS person_id, {_case('gender', codes.GENDER_CONCEPTS)} AS gender_concept_id,
+  CAST(anchor_year - age AS INTEGER) AS year_of_birth, NULL::INTEGER AS month_of_birth, NULL::INTEGER AS day_of_birth,
+  make_timestamp(anchor_year - age, 1, 1, 0, 0, 0) AS birth_datetime,
+  {_case('race', codes.RACE_CONCEPTS)} AS race_concept_id,
+  {_case('race', codes.ETHNICITY_CONCEPTS)} AS ethnicity_concept_id,
+  NULL::BIGINT AS location_id, NULL::BIGINT AS provider_id, NULL::BIGINT AS care_site_id,
+  CAST(subject_id AS VARCHAR) AS person_source_value, gender AS gender_source_value,
+  0::BIGINT AS gender_source_concept_id, race AS race_source_value, 0::BIGINT AS race_source_concept_id,
+  race AS ethnicity_source_value, 0::BIGINT AS ethnicity_source_concept_id
+FROM firsts
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cohortkit.plans import codesets, cohort_jobs, feature_jobs, quality_jobs, steps, timeline
+from cohortkit.plans import codesets, cohort_jobs, feature_jobs, omop_jobs, quality_jobs, steps, timeline
 from cohortkit.streaming import jobs as streams
 from helpers import assert_same
 
@@ -49,6 +49,9 @@ CASES = [
     (timeline.closest_measurement, timeline.CLOSEST_VITALS_SQL),
     (cohort_jobs.build_cohort, cohort_jobs.HEART_FAILURE_COHORT_SQL),
     (steps.length_of_stay, steps.STAY_LENGTH_SQL),
+    (omop_jobs.omop_visit, omop_jobs.OMOP_VISIT_SQL),
+    (omop_jobs.omop_death, omop_jobs.OMOP_DEATH_SQL),
+    (omop_jobs.omop_person, omop_jobs.OMOP_PERSON_SQL),
     (steps.union_labelled, steps.REAL_AND_SYNTHETIC_SQL),
     (feature_jobs.standardize, feature_jobs.ZSCORES_SQL),
     (feature_jobs.standardize_fit_apply, feature_jobs.REAL_SCALED_SYNTHETIC_HOURS_SQL),
