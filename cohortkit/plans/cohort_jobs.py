@@ -83,6 +83,82 @@ FROM admissions a WHERE a.hospital_expire_flag = 0
 """
 
 
+def _converted_sql(filter_deaths: bool) -> str:
+    deaths = "a.hospital_expire_flag = 0 AND" if filter_deaths else ""
+    return f"""
+WITH first_match AS (SELECT diagnosis_code, arg_min_null(icd10cm, line_no) AS conv FROM icd_crosswalk
+  WHERE diagnosis_code IS NOT NULL GROUP BY diagnosis_code),
+conv AS (SELECT d.hadm_id, substr(CASE WHEN d.icd_version = 9 THEN m.conv ELSE d.icd_code END, 1, 3) AS root
+  FROM diagnoses_icd d LEFT JOIN first_match m ON d.icd_version = 9 AND substr(d.icd_code, 1, 3) = m.diagnosis_code)
+SELECT a.*, a.dischtime - a.admittime AS los,
+  CAST(trunc(epoch_us(a.dischtime - a.admittime) / 3600e6 + 0.5) AS BIGINT) AS los_hours
+FROM admissions a WHERE {deaths}
+  a.hadm_id IN (SELECT hadm_id FROM conv WHERE root IS NOT NULL AND contains(root, 'I50'))
+"""
+
+
+def _patient_info_sql(filter_deaths: bool) -> str:
+    return f"""
+SELECT c.subject_id, c.hadm_id, c.admittime, c.dischtime, c.los, c.los_hours, c.admission_type, c.admission_location,
+  c.discharge_location, c.insurance, c.race AS ethnicity, c.marital_status, c.hospital_expire_flag, p.anchor_year,
+  p.anchor_age, p.anchor_year - p.anchor_age AS yob,
+  p.anchor_year + 2019 - TRY_CAST(right(p.anchor_year_group, 4) AS INTEGER) AS min_valid_year, p.dod, p.gender,
+  p.anchor_age AS age
+FROM ({_converted_sql(filter_deaths)}) c JOIN patients p ON c.subject_id = p.subject_id
+WHERE p.anchor_age >= 18 AND p.anchor_year + 2019 - TRY_CAST(right(p.anchor_year_group, 4) AS INTEGER) IS NOT NULL
+"""
+
+
+PATIENT_INFO_SQL = _patient_info_sql(True)
+
+
+def _study_features_sql(stays: str) -> str:
+    """Diagnosis count, exact-name closest vitals and medication count of ``stays``."""
+    def nearest(name: str) -> str:
+        return f"""SELECT s.hadm_id, m.result_value FROM stays s LEFT JOIN LATERAL (
+  SELECT * FROM omr o WHERE o.subject_id = s.subject_id AND o.result_name = '{name}'
+  ORDER BY abs(epoch_us(CAST(o.chartdate AS TIMESTAMP) - s.admittime)), o.chartdate, o.seq_num DESC LIMIT 1) m
+  ON s.admittime IS NOT NULL"""
+
+    def integer(expr: str) -> str:
+        part = f"trim({expr}, {_TRIM})"
+        return f"CASE WHEN regexp_full_match({part}, '[+-]?[0-9]+') THEN TRY_CAST({part} AS INTEGER) END"
+
+    return f"""
+WITH stays AS ({stays}),
+bmi AS ({nearest('BMI (kg/m2)')}), bp AS ({nearest('Blood Pressure')}),
+nd AS (SELECT hadm_id, count(seq_num) AS n FROM diagnoses_icd GROUP BY hadm_id),
+nm AS (SELECT hadm_id, count(*) AS n FROM prescriptions WHERE hadm_id IS NOT NULL GROUP BY hadm_id)
+SELECT s.*, nd.n AS comorbs, {_number_sql('bmi.result_value')} AS bmi,
+  {integer("split_part(bp.result_value, '/', 1)")} AS bp_systolic,
+  {integer("split_part(bp.result_value, '/', 2)")} AS bp_diastolic, coalesce(nm.n, 0) AS presc_meds
+FROM stays s JOIN bmi ON s.hadm_id = bmi.hadm_id JOIN bp ON s.hadm_id = bp.hadm_id
+LEFT JOIN nd ON s.hadm_id = nd.hadm_id LEFT JOIN nm ON s.hadm_id = nm.hadm_id
+"""
+
+
+MORTALITY_STUDY_SQL = f"""
+SELECT subject_id, hadm_id, age, gender, admission_type, admission_location, insurance, ethnicity, marital_status,
+  los_hours, comorbs, bmi, bp_systolic, bp_diastolic, presc_meds,
+  CASE WHEN dod IS NULL OR hospital_expire_flag = 0 THEN 0 WHEN hospital_expire_flag = 1 THEN 1 END AS target
+FROM ({_study_features_sql(_patient_info_sql(False))})
+WHERE bmi IS NOT NULL AND bp_systolic IS NOT NULL AND bp_diastolic IS NOT NULL
+"""
+
+READMISSION_COHORT_SQL = f"""
+WITH info AS ({_patient_info_sql(True)}),
+o AS (SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY admittime, hadm_id) AS rn,
+  count(*) OVER (PARTITION BY subject_id) AS n FROM info),
+f AS (SELECT subject_id, dischtime AS fd FROM o WHERE rn = 1),
+c AS (SELECT f.subject_id, coalesce(bool_or(o.admittime > f.fd AND o.admittime <= f.fd + INTERVAL 14 DAY), false)
+  AS is_case FROM f JOIN o ON f.subject_id = o.subject_id GROUP BY f.subject_id),
+firsts AS (SELECT o.*, CASE WHEN o.n > 1 AND c.is_case THEN 1 ELSE 0 END AS target FROM o
+  JOIN c ON o.subject_id = c.subject_id WHERE o.rn = 1)
+SELECT subject_id, hadm_id, target, age, los_hours, comorbs, bmi, bp_systolic, bp_diastolic, presc_meds
+FROM ({_study_features_sql('SELECT * FROM firsts')})
+"""
+
+
 def attach_patient_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The converted-code cohort with patient demographics, adults with a known band."""
     t = Tables(spark, data_dir)
