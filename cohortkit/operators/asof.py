@@ -148,8 +148,11 @@ def asof_join(
 
     def edge(time_dir: str):
         # The right row a bucket hands on: last in ``within`` order among its right rows.
-        order = [_sort("__t", _flip(time_dir))] + [_sort(pref_col[n], d) for n, d in ranking(time_dir)]
-        return Window.partitionBy(*part, F.col("__side")).orderBy(*order)
+        # Right rows sort first, so row 1 is that row whenever the bucket has one; keeping
+        # the (key, bucket) partitioning lets the summary aggregate reuse this shuffle.
+        order = [F.col("__side").asc(), _sort("__t", _flip(time_dir))] + [
+            _sort(pref_col[n], d) for n, d in ranking(time_dir)]
+        return Window.partitionBy(*part).orderBy(*order)
 
     cols = []
     if need_back:
@@ -168,7 +171,9 @@ def asof_join(
         flagged = F.when((F.col("__side") == 0) & (F.col(f"__e_{tag}") == 1), F.col("__r"))
         return F.first(flagged, ignorenulls=True).alias(f"__edge_{tag}")
 
-    aggs = [F.max(F.col("__side")).alias("__has_left")]
+    # Reading the left row (not just the side flag) keeps this branch's columns equal to
+    # the left rows' branch, so both read one shared shuffle of the union.
+    aggs = [F.max(F.col("__l").isNotNull().cast("int")).alias("__has_left")]
     if need_back:
         aggs.append(edge_of("b"))
     if need_fwd:
@@ -186,7 +191,13 @@ def asof_join(
         carries.append(F.last("__edge_f", ignorenulls=True).over(spec).alias("__c_f"))
     carry = summary.select(*key_cols, "__b", "__has_left", *carries).filter(F.col("__has_left") == 1)
     join_keys = [f"__k{i}" for i in range(len(keys))] + ["__b"]
-    out = lefts.join(carry.drop("__has_left"), on=join_keys, how="left")
+    # NULL-safe keys: nothing NULL can carry a match (NULL keys have no right rows and a
+    # NULL time is unmatched below), and no NOT NULL filter is inferred into the summary
+    # branch, which keeps it identical to the left rows' branch up to the shared shuffle.
+    carried = [c for c in ("__c_b", "__c_f") if c in carry.columns]
+    carry = carry.select(*[F.col(k).alias(f"__c{k}") for k in join_keys], *carried)
+    cond = [F.col(k).eqNullSafe(F.col(f"__c{k}")) for k in join_keys]
+    out = lefts.join(carry, on=cond, how="left")
 
     no_time = F.col("__t").isNull()
     if need_back:

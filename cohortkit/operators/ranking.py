@@ -27,7 +27,7 @@ def seeded_hash(seed: int, key_cols) -> Column:
 
 
 def _bits_for(n: int, rows_per_bucket: int) -> int:
-    return max(0, min(24, math.ceil(math.log2(max(1.0, n / rows_per_bucket)))))
+    return max(0, min(20, math.ceil(math.log2(max(1.0, n / rows_per_bucket)))))
 
 
 def hash_rank(
