@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortkit.operators.asof import asof_join
+from cohortkit.operators.codes import expand_code_set
 from cohortkit.plans import cohorts
 from cohortkit.session import Tables, materialize, work_path
 
@@ -202,3 +207,54 @@ stays AS (SELECT DISTINCT s.icd_code, d.subject_id, d.hadm_id FROM diagnoses_icd
 SELECT icd_code, count(*) AS n_stays, count(DISTINCT subject_id) AS n_patients FROM stays
 WHERE subject_id IN (SELECT subject_id FROM patients WHERE anchor_age >= 18) GROUP BY icd_code
 """
+
+
+READMISSION_GAPS = (7, 14, 30)
+DISEASE_CODES = ("I50", "I25", "N18", "J44")
+
+
+def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each disease's stays followed by another admission of the same patient
+    within 7, 14 and 30 days of discharge, to compare gaps before choosing one.
+
+    Each admission's next admission (strictly after its discharge) is found once by a
+    forward as-of join over all admissions; disease stays come from the crosswalk-expanded
+    code sets of all codes in one pass, as in ``disease_cohort_sizes``.
+    """
+    t = Tables(spark, data_dir)
+    adm = t.admissions.select("subject_id", "hadm_id", "admittime", "dischtime")
+    nxt = asof_join(adm, adm.select("subject_id", F.col("admittime").alias("__next")), "dischtime", "__next",
+                    by=["subject_id"], direction="forward", allow_exact_matches=False)
+    days = (F.timestamp_diff("MICROSECOND", F.col("dischtime"), F.col("__next")) / 86_400e6).alias("days")
+    gaps = nxt.select("hadm_id", days)
+    sets = [expand_code_set(t.icd_crosswalk, c).select(F.lit(c).alias("__disease"), F.col("code").alias("__code"))
+            for c in DISEASE_CODES]
+    code_map = F.broadcast(reduce(lambda a, b: a.unionByName(b), sets).distinct())
+    stays = t.diagnoses_icd.join(code_map, F.substring("icd_code", 1, 3) == F.col("__code"), "inner").select(
+        F.col("__disease").alias("icd_code"), "hadm_id").filter(F.col("hadm_id").isNotNull()).distinct()
+    stays = stays.join(gaps, "hadm_id", "inner")
+    per_gap = F.explode(F.array(*[F.lit(g) for g in READMISSION_GAPS])).alias("gap_days")
+    flagged = stays.select("icd_code", per_gap, "days")
+    out = flagged.groupBy("icd_code", "gap_days").agg(
+        F.count(F.lit(1)).alias("n_stays"),
+        F.count_if(F.col("days") <= F.col("gap_days")).alias("n_readmitted"),
+    )
+    return out.withColumn("rate", F.col("n_readmitted") / F.col("n_stays"))
+
+
+READMISSION_RATES_SQL = """
+WITH codes(icd_code) AS (VALUES ('I50'), ('I25'), ('N18'), ('J44')),
+sets AS (SELECT DISTINCT c.icd_code, x.code FROM codes c JOIN (
+    SELECT substr(icd9cm, 1, 3) AS code, substr(icd10cm, 1, 3) AS root10 FROM icd_crosswalk
+    UNION ALL SELECT substr(icd10cm, 1, 3), substr(icd10cm, 1, 3) FROM icd_crosswalk) x
+  ON starts_with(x.root10, c.icd_code) WHERE x.code IS NOT NULL),
+stays AS (SELECT DISTINCT s.icd_code, d.hadm_id FROM diagnoses_icd d JOIN sets s ON substr(d.icd_code, 1, 3) = s.code
+  WHERE d.hadm_id IS NOT NULL),
+nxt AS (SELECT a.hadm_id, (SELECT min(b.admittime) FROM admissions b WHERE b.subject_id = a.subject_id
+  AND b.admittime > a.dischtime) AS next_admit, a.dischtime FROM admissions a),
+g(gap_days) AS (VALUES (7), (14), (30))
+SELECT s.icd_code, g.gap_days, count(*) AS n_stays,
+  count(*) FILTER (WHERE epoch_us(n.next_admit - n.dischtime) / 86400e6 <= g.gap_days) AS n_readmitted,
+  count(*) FILTER (WHERE epoch_us(n.next_admit - n.dischtime) / 86400e6 <= g.gap_days) / count(*) AS rate
+FROM stays s JOIN nxt n ON s.hadm_id = n.hadm_id CROSS JOIN g GROUP BY s.icd_code, g.gap_days
+"""
