@@ -130,11 +130,23 @@ def knn_distances_approx(
 
     q = queries.select(col(id_col).cast("long").alias("__qid"), _features(queries, features).alias("__f"),
                        block_of(col(axis_col)).alias("__qb"))
+    # Query rows may crowd into one block (many equal values). Such a block is split into
+    # parts of at most ``rows_per_block`` queries, and only its neighbouring reference rows
+    # are copied to each part; the per-block counts are bounded by the number of blocks.
+    parts = {r["__qb"]: math.ceil(r["count"] / rows_per_block) for r in q.groupBy("__qb").count().collect()}
+    crowded = {b: n for b, n in parts.items() if n > 1}
+    if crowded:
+        n_parts = F.create_map(*[x for b, n in crowded.items() for x in (F.lit(b), F.lit(n))])
+        width = F.coalesce(F.try_element_at(n_parts, F.col("__qb")), F.lit(1))
+    else:
+        width = F.lit(1)
+    q = q.withColumn("__qp", F.pmod(F.xxhash64("__qid"), width.cast("long")))
     r = references.select(_features(references, features).alias("__f"), block_of(col(axis_col)).alias("__home"))
     r = r.withColumn("__qb", F.explode(F.sequence(F.col("__home") - reach, F.col("__home") + reach))).drop("__home")
+    r = r.withColumn("__qp", F.explode(F.sequence(F.lit(0).cast("long"), width.cast("long") - 1)))
 
     def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return _top2(left, right, dims)
 
-    cands = q.groupBy("__qb").cogroup(r.groupBy("__qb")).applyInPandas(per_block, _CANDIDATES)
+    cands = q.groupBy("__qb", "__qp").cogroup(r.groupBy("__qb", "__qp")).applyInPandas(per_block, _CANDIDATES)
     return cands.select(F.col("__qid").alias(id_col), finite(F.col("__d1")).alias("d1"), finite(F.col("__d2")).alias("d2"))

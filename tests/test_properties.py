@@ -171,3 +171,17 @@ def test_surrogate_ids_depend_only_on_the_key(spark, sf_small):
     assert per_key.filter("n > 1").count() == 0
     assert ids.select("row_id").distinct().count() == ids.select(*key).distinct().count()
     assert ids.filter("row_id < 0").count() == 0
+
+
+def test_knn_approx_splits_crowded_query_blocks(spark):
+    # Made-up rows: most queries share one value, so they crowd into one block.
+    rng = np.random.default_rng(4)
+    q = pd.DataFrame({"id": range(1000), "a": np.where(np.arange(1000) < 800, 0.5, rng.normal(size=1000)),
+                      "b": rng.normal(size=1000) * 0.01})
+    r = pd.DataFrame({"a": rng.normal(size=600), "b": rng.normal(size=600) * 0.01})
+    qs, rs = spark.createDataFrame(q), spark.createDataFrame(r)
+    approx = {x["id"]: (x["d1"], x["d2"]) for x in neighbours.knn_distances_approx(qs, rs, ["a", "b"], "id", 100).collect()}
+    exact = {x["id"]: (x["d1"], x["d2"]) for x in neighbours.knn_distances(qs, rs, ["a", "b"], "id").collect()}
+    assert approx.keys() == exact.keys()
+    assert all(approx[k][0] >= exact[k][0] - 1e-12 and approx[k][0] <= approx[k][1] for k in exact)
+    assert sum(abs(approx[k][0] - exact[k][0]) <= 1e-12 for k in exact) >= 0.9 * len(exact)
