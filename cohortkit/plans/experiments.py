@@ -62,6 +62,8 @@ def experiment_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression for in-hospital death on the cohort feature matrix: held-out
     ROC AUC after a stratified 70/30 split, written as a one-cell table."""
     fm = feature_matrix(spark, data_dir)
+    if not modelable(fm, "label"):
+        return _write_scores(spark.createDataFrame([(None,)], "ROCAUC double"), "score")
     split = materialize(sampling.split_stratified(fm, ["hadm_id"], "label", 0.7, seed=0), "split")
     train = split.filter(col("split") == "train").drop("split", "subject_id", "hadm_id")
     test = split.filter(col("split") == "test").drop("split", "subject_id", "hadm_id")
@@ -109,7 +111,7 @@ def tuned_search(data: DataFrame, key: str, label: str, features, balance_seed:
         train, test = scaler.transform(train), scaler.transform(test)
     sizes = [r[1] for r in train.groupBy(col(label)).count().collect()]
     if len(sizes) < 2:
-        raise ValueError(f"the training rows hold {len(sizes)} class(es) of {label}; two are needed")
+        return None
     # Stratified folds need a member of every class in every fold.
     n_folds = max(2, min(5, min(sizes)))
     train = materialize(stratified_folds(train, [key], label, n_folds), "folds")
@@ -117,9 +119,11 @@ def tuned_search(data: DataFrame, key: str, label: str, features, balance_seed:
             "test": test, "features": features}
 
 
-def n_classes(df: DataFrame, label: str) -> int:
-    """Number of distinct non-NULL labels (a model needs two)."""
-    return df.filter(col(label).isNotNull()).select(label).distinct().count()
+def modelable(df: DataFrame, label: str) -> bool:
+    """At least two label classes, each with at least two rows: the least a stratified
+    split and a fit need. Otherwise experiments report NULL scores instead of failing."""
+    sizes = [r[1] for r in df.filter(col(label).isNotNull()).groupBy(col(label)).count().collect()]
+    return len(sizes) >= 2 and min(sizes) >= 2
 
 
 GRID_RESULT = "best_C double, best_penalty string, best_cv_f1 double, test_f1_macro double"
@@ -130,9 +134,11 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, refitted and scored on a held-out 20%. With a single class in the cohort
     nothing can be fitted and the scores are NULL."""
     fm, features, _ = modelling_frame(feature_matrix(spark, data_dir), ["subject_id", "hadm_id", "label"])
-    if n_classes(fm, "label") < 2:
+    if not modelable(fm, "label"):
         return spark.createDataFrame([(None, None, None, None)], GRID_RESULT)
     res = tuned_search(fm, "hadm_id", "label", features, scale=False)
+    if res is None:
+        return spark.createDataFrame([(None, None, None, None)], GRID_RESULT)
     best = res["best"]
     return spark.createDataFrame(
         [(float(best["C"]), best["penalty"], float(res["best_cv_f1"]), float(res["test_f1_macro"]))], GRID_RESULT)
@@ -142,9 +148,11 @@ REPORT_RESULT = ("row_label string, precision double, recall double, f1 double,
                  "best_penalty string, best_cv_f1 double, test_roc_auc double, roc_points bigint")
 
 
-def _report(res: dict, label: str) -> DataFrame:
+def _report(spark: SparkSession, res: dict | None, label: str) -> DataFrame:
     """Classification report of the winner on the test rows, with the search result and
-    the ROC AUC of its probabilities on every row."""
+    the ROC AUC of its probabilities on every row (no rows when nothing could be fitted)."""
+    if res is None:
+        return spark.createDataFrame([], REPORT_RESULT)
     model, test, feats, labels = res["model"], res["test"], res["features"], res["labels"]
     scored = models.predict(model, test, feats, label, labels).withColumn("__p1", F.get(F.col("__proba"), 1))
     report = classification_report(scored.withColumn("__y", F.col("__label").cast("int")).withColumn(
@@ -173,18 +181,18 @@ def tuned_mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     table = cohorts.mortality_study_table(*_study_inputs(spark, data_dir))
     cats = ["gender", "admission_type", "admission_location", "insurance", "ethnicity", "marital_status"]
     data, feats = _encode_study(table, "hadm_id", "target", cats)
-    if n_classes(data, "target") < 2:
+    if not modelable(data, "target"):
         return spark.createDataFrame([], REPORT_RESULT)
-    return _report(tuned_search(data, "hadm_id", "target", feats), "target")
+    return _report(spark, tuned_search(data, "hadm_id", "target", feats), "target")
 
 
 def readmission_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid-searched logistic regression for 14-day readmission of first cohort stays."""
     table = cohorts.readmission_cohort(*_study_inputs(spark, data_dir))
     data, feats = _encode_study(table, "hadm_id", "target", [])
-    if n_classes(data, "target") < 2:
+    if not modelable(data, "target"):
         return spark.createDataFrame([], REPORT_RESULT)
-    return _report(tuned_search(data, "hadm_id", "target", feats), "target")
+    return _report(spark, tuned_search(data, "hadm_id", "target", feats), "target")
 
 
 def _study_inputs(spark: SparkSession, data_dir: str):
@@ -207,7 +215,7 @@ def mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         model, labels = models.fit_classifier(train, features, "label")
         return models.predict(model, test, features, "label", labels), train.count(), test.count()
 
-    if n_classes(fm, "label") < 2:
+    if not modelable(fm, "label"):
         n = fm.count()
         n_train = int(0.7 * n)
         return spark.createDataFrame([(None, None, n_train, n - n_train)],
@@ -215,11 +223,13 @@ def mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, n_train, n_test = run(fm)
     auc = roc_auc(scored.withColumn("__p1", F.get(F.col("__proba"), 1)), "__label", "__p1", positive=1.0).first()[0]
     balanced = materialize(sampling.balance_classes(fm, ["hadm_id"], "label", seed=0), "balanced")
-    scored_b, _, _ = run(balanced)
-    counts = models.confusion(scored_b, "__label", "__prediction")
-    tp, fp, fn = counts.get((1.0, 1.0), 0), counts.get((0.0, 1.0), 0), counts.get((1.0, 0.0), 0)
-    f1 = 2 * tp / (2 * tp + fp + fn) if tp else 0.0
-    return spark.createDataFrame([(auc, float(f1), n_train, n_test)],
+    f1 = None
+    if modelable(balanced, "label"):
+        scored_b, _, _ = run(balanced)
+        counts = models.confusion(scored_b, "__label", "__prediction")
+        tp, fp, fn = counts.get((1.0, 1.0), 0), counts.get((0.0, 1.0), 0), counts.get((1.0, 0.0), 0)
+        f1 = 2 * tp / (2 * tp + fp + fn) if tp else 0.0
+    return spark.createDataFrame([(auc, None if f1 is None else float(f1), n_train, n_test)],
                                  "roc_auc double, f1 double, n_train bigint, n_test bigint")
 
 
@@ -294,6 +304,8 @@ def run_step_chain(spark: SparkSession, data_dir: str, run_dir: str) -> DataFram
         return encoding.standardize(m, feats)
 
     m = chain.step("matrix", encode)
+    if not modelable(m, "hospital_expire_flag"):
+        return chain.step("score", lambda: spark.createDataFrame([(None,)], "ROCAUC double"))
     split = chain.step("split", lambda: sampling.split_stratified(m, ["hadm_id"], "hospital_expire_flag", 0.7, 0))
     train = split.filter(col("split") == "train").drop("split", "hadm_id")
     test = split.filter(col("split") == "test").drop("split", "hadm_id")
