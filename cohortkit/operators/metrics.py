@@ -136,27 +136,25 @@ def exact_percentiles(df: DataFrame, value_col: str, percentiles, spark: SparkSe
     counts = df.filter(v.isNotNull() & ~F.isnan(v)).groupBy(v.alias("value")).agg(
         F.count(F.lit(1)).cast("double").alias("cnt")
     )
-    ranges = running_totals(counts, "value", ["cnt"]).select(
-        "value", (F.col("cum_cnt") - F.col("cnt")).alias("lo"), F.col("cum_cnt").alias("hi")
-    )
-    n = int(counts.agg(F.sum("cnt")).first()[0] or 0)
+    cums, totals = running_totals(counts, "value", ["cnt"], with_totals=True)
+    ranges = cums.select("value", (F.col("cum_cnt") - F.col("cnt")).alias("lo"), F.col("cum_cnt").alias("hi"))
+    n = int(totals[0])
+    schema = "percentile double, value double"
+    if n == 0:
+        return spark.createDataFrame([(float(p), None) for p in percentiles], schema)
+    # Each percentile needs the values at ranks floor(h) and floor(h) + 1 (0-based).
     rows = []
     for p in percentiles:
-        h = (n - 1) * float(p) / 100.0 if n else 0.0
+        h = (n - 1) * float(p) / 100.0
         lo = int(h // 1)
-        rows.append((float(p), h, lo, min(lo + 1, max(n - 1, 0))))
-    targets = spark.createDataFrame(rows, "percentile double, h double, r0 bigint, r1 bigint")
-    if n == 0:
-        return targets.select("percentile", F.lit(None).cast("double").alias("value"))
-
-    def at(rank: str, name: str) -> DataFrame:
-        hit = ranges.join(F.broadcast(targets), (F.col(rank) >= F.col("lo")) & (F.col(rank) < F.col("hi")), "inner")
-        return hit.select("percentile", F.col("h"), F.col(rank).alias(f"{name}_rank"), F.col("value").alias(name))
-
-    a, b = at("r0", "v0"), at("r1", "v1").drop("h")
-    joined = a.join(b, "percentile")
-    frac = F.col("h") - F.col("v0_rank")
-    return joined.select("percentile", (F.col("v0") + frac * (F.col("v1") - F.col("v0"))).alias("value"))
+        rows += [(float(p), h - lo, 0, lo), (float(p), h - lo, 1, min(lo + 1, n - 1))]
+    targets = spark.createDataFrame(rows, "percentile double, frac double, which int, r bigint")
+    hits = ranges.join(F.broadcast(targets), (F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi")), "inner")
+    pairs = hits.groupBy("percentile", "frac").agg(
+        F.max(F.when(F.col("which") == 0, F.col("value"))).alias("v0"),
+        F.max(F.when(F.col("which") == 1, F.col("value"))).alias("v1"),
+    )
+    return pairs.select("percentile", (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias("value"))
 
 
 def approx_percentiles(df: DataFrame, value_col: str, percentiles, accuracy: int = 10_000) -> DataFrame:

@@ -68,13 +68,16 @@ def hash_rank(
     return joined.withColumn("__rank", F.col("__off") + F.row_number().over(w)).drop("__h", "__bk", "__grp", "__off")
 
 
-def running_totals(df: DataFrame, order_col: str, value_cols, rows_per_bucket: int = 2_000_000) -> DataFrame:
+def running_totals(df: DataFrame, order_col: str, value_cols, rows_per_bucket: int = 2_000_000,
+                   with_totals: bool = False):
     """Add ``cum_{v}``: the sum of ``v`` over all rows with ``order_col`` at or below the
     current row's (inclusive, ascending). ``order_col`` must be unique and non-NULL, as it
     is after grouping by it.
 
     Buckets come from approximate quantiles of ``order_col`` (exact ranks are not needed,
-    only ordered cut points); offsets per bucket are a broadcast table.
+    only ordered cut points); offsets per bucket are a broadcast table. With
+    ``with_totals`` the grand totals of ``value_cols``, known from the per-bucket sums,
+    are returned as well: ``(frame, totals)``.
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -100,4 +103,5 @@ def running_totals(df: DataFrame, order_col: str, value_cols, rows_per_bucket: i
     joined = x.join(F.broadcast(off), "__bk", "inner")
     w = Window.partitionBy("__bk").orderBy("__o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cums = [(F.col(f"__off{i}") + F.sum(col(v)).over(w)).alias(f"cum_{v}") for i, v in enumerate(value_cols)]
-    return joined.select(*[col(c) for c in df.columns], *cums)
+    out = joined.select(*[col(c) for c in df.columns], *cums)
+    return (out, acc) if with_totals else out
