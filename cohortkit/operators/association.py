@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import FRACTIONAL_TYPES, col, nan_to_null
-from cohortkit.operators.ranking import running_totals
+from cohortkit.operators.ranking import grouped_average_ranks
+from cohortkit.session import materialize
 
 
 def _numeric(df: DataFrame, name: str) -> Column:
@@ -27,15 +28,6 @@ def _category(name: str) -> Column:
     return col(name).cast("string")
 
 
-def average_ranks(df: DataFrame, name: str, out: str) -> DataFrame:
-    """Attach the ascending rank of ``name`` with ties sharing their mean rank."""
-    counts = df.groupBy(_numeric(df, name).alias("__v")).agg(F.count(F.lit(1)).cast("double").alias("__n"))
-    ranks = running_totals(counts, "__v", ["__n"]).select(
-        "__v", (F.col("cum___n") - (F.col("__n") - 1) / 2).alias(out)
-    )
-    return df.join(ranks, _numeric(df, name) == F.col("__v"), "left").drop("__v")
-
-
 def _pearson(a: Column, b: Column) -> list[Column]:
     return [F.covar_pop(a, b), F.stddev_pop(a), F.stddev_pop(b)]
 
@@ -56,8 +48,15 @@ def spearman_matrix(df: DataFrame, columns) -> dict[tuple[str, str], float | Non
     usable = [c for i, c in enumerate(columns) if checks[f"n{i}"] == 0]
     ranked = df.select(*[_numeric(df, c).alias(f"__x{i}") for i, c in enumerate(columns)])
     names = {c: f"__x{i}" for i, c in enumerate(columns)}
-    for c in usable:
-        ranked = average_ranks(ranked, names[c], f"__r_{names[c]}")
+    if usable:
+        # Ranks of all usable columns in one pass over an unpivoted copy, written once
+        # and joined back to the rows per column on the value.
+        long = ranked.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("g"), F.col(names[c]).alias("v")) for i, c in enumerate(usable)])).alias("p"))
+        ranks = materialize(grouped_average_ranks(long.select("p.g", "p.v"), "g", "v"), "ranks")
+        for i, c in enumerate(usable):
+            table = ranks.filter(F.col("g") == i).select(F.col("v").alias("__rv"), F.col("rank").alias(f"__r_{names[c]}"))
+            ranked = ranked.join(table, F.col(names[c]) == F.col("__rv"), "left").drop("__rv")
     pairs = [(a, b) for a, b in combinations_with_replacement(usable, 2)]
     result: dict[tuple[str, str], float | None] = {(a, b): None for a in columns for b in columns}
     if pairs:

@@ -105,3 +105,39 @@ def running_totals(df: DataFrame, order_col: str, value_cols, rows_per_bucket: i
     cums = [(F.col(f"__off{i}") + F.sum(col(v)).over(w)).alias(f"cum_{v}") for i, v in enumerate(value_cols)]
     out = joined.select(*[col(c) for c in df.columns], *cums)
     return (out, acc) if with_totals else out
+
+
+def grouped_average_ranks(long: DataFrame, group_col: str, value_col: str, rows_per_bucket: int = 2_000_000) -> DataFrame:
+    """``(group, value, rank)`` for every distinct non-NULL value of every group: the
+    ascending rank of the value among the group's rows, tied rows sharing their mean rank.
+
+    All groups are ranked in one pass: distinct values are counted per group, cut into
+    ordered buckets at approximate quantiles computed per group, and running counts run
+    inside (group, bucket) partitions on top of broadcast per-bucket offsets. Only cut
+    points and bucket sums, bounded by groups x buckets, reach the driver.
+    """
+    g, v = col(group_col), col(value_col)
+    counts = long.filter(v.isNotNull()).groupBy(g.alias("__g"), v.cast("double").alias("__v")).agg(
+        F.count(F.lit(1)).cast("double").alias("__n"))
+    sizes = {r["__g"]: r["count"] for r in counts.groupBy("__g").count().collect()}
+    k = max(1, min(4096, math.ceil(max(sizes.values(), default=0) / rows_per_bucket)))
+    if k > 1:
+        probs = F.array(*[F.lit(i / k) for i in range(1, k)])
+        cut_rows = counts.groupBy("__g").agg(F.percentile_approx("__v", probs, 4 * k).alias("c")).collect()
+        cuts = F.create_map(*[x for r in cut_rows for x in (F.lit(r["__g"]), F.array(*[F.lit(float(c)) for c in
+                                                                                       sorted(set(r["c"]))]))])
+        bucket = F.size(F.filter(F.element_at(cuts, F.col("__g")), lambda c: c <= F.col("__v"))).cast("long")
+    else:
+        bucket = F.lit(0).cast("long")
+    keyed = counts.withColumn("__bk", bucket)
+    sums = keyed.groupBy("__g", "__bk").agg(F.sum("__n").alias("__s")).collect()
+    offsets, running = [], {}
+    for r in sorted(sums, key=lambda r: (str(r["__g"]), r["__bk"])):
+        offsets.append((r["__g"], r["__bk"], running.get(r["__g"], 0.0)))
+        running[r["__g"]] = running.get(r["__g"], 0.0) + float(r["__s"])
+    gtype = dict(keyed.dtypes)["__g"]
+    off = long.sparkSession.createDataFrame(offsets, f"__g {gtype}, __bk bigint, __off double")
+    w = Window.partitionBy("__g", "__bk").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = keyed.join(F.broadcast(off), ["__g", "__bk"], "inner")
+    rank = F.col("__off") + F.sum("__n").over(w) - (F.col("__n") - 1) / 2
+    return ranked.select(F.col("__g").alias(group_col), F.col("__v").alias(value_col), rank.alias("rank"))

@@ -185,3 +185,18 @@ def test_knn_approx_splits_crowded_query_blocks(spark):
     assert approx.keys() == exact.keys()
     assert all(approx[k][0] >= exact[k][0] - 1e-12 and approx[k][0] <= approx[k][1] for k in exact)
     assert sum(abs(approx[k][0] - exact[k][0]) <= 1e-12 for k in exact) >= 0.9 * len(exact)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 7])
+def test_grouped_average_ranks_match_pandas(spark, rows_per_bucket):
+    from cohortkit.operators.ranking import grouped_average_ranks
+
+    rng = np.random.default_rng(9)
+    pdf = pd.DataFrame({"g": rng.integers(0, 3, size=300), "v": rng.integers(0, 40, size=300).astype(float)})
+    got = grouped_average_ranks(spark.createDataFrame(pdf), "g", "v", rows_per_bucket=rows_per_bucket).toPandas()
+    pdf["rank"] = pdf.groupby("g")["v"].rank(method="average")
+    expect = pdf.drop_duplicates(["g", "v"]).set_index(["g", "v"])["rank"]
+    got = got.set_index(["g", "v"])["rank"]
+    assert len(got) == len(expect)
+    for key, value in expect.items():
+        assert got[key] == pytest.approx(value)
