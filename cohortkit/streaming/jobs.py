@@ -64,13 +64,22 @@ def committed_batches(spark: SparkSession, out_dir: str) -> list[str]:
     return [f for f in found if f]
 
 
-def medication_counts_stream(spark: SparkSession, prescriptions: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+def _trigger(writer, processing_time: str | None):
+    """Process what is available and stop, or keep running every ``processing_time``."""
+    return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+
+
+def medication_counts_stream(spark: SparkSession, prescriptions: DataFrame, out_dir: str, checkpoint: str,
+                             processing_time: str | None = None) -> DataFrame:
     """Per-stay prescription counts kept up to date as rows arrive.
 
     Each micro-batch is reduced to partial counts per stay (no state kept across
     batches) and written to a folder named after its batch id; a batch that is
     replayed after a failure finds its folder complete and is skipped. The current
     counts are the sum of all partial counts. Late rows simply count in their batch.
+    With ``processing_time`` (e.g. ``"1 minute"``) the query keeps running and the
+    current counts can be read at any time with ``current_medication_counts``; otherwise
+    it processes what has arrived and stops.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -80,8 +89,10 @@ def medication_counts_stream(spark: SparkSession, prescriptions: DataFrame, out_
         partial = batch.filter(col("hadm_id").isNotNull()).groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n"))
         partial.write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
 
-    query = (prescriptions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = _trigger(prescriptions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint),
+                     processing_time).start()
+    if processing_time:
+        return current_medication_counts(spark, out_dir)
     _run(query)
     return current_medication_counts(spark, out_dir)
 

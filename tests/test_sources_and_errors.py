@@ -103,3 +103,11 @@ def test_cohort_stream_keeps_its_state_across_restarts(spark, sf_small, tmp_path
     expect = find_unique_ids(Tables(spark, sf_small).diagnoses_icd, ["I50", "428"], "icd_code",
                              ["subject_id", "hadm_id"], 3)
     assert got.count() == expect.count() == got.distinct().count()
+
+
+def test_command_line_lists_every_job():
+    from cohortkit.__main__ import jobs
+
+    names = jobs()
+    for expected in ["build_cohort", "asof_nearest", "omop_export", "medication_count_stream", "readmission_rates"]:
+        assert expected in names
