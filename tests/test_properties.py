@@ -200,3 +200,21 @@ def test_grouped_average_ranks_match_pandas(spark, rows_per_bucket):
     assert len(got) == len(expect)
     for key, value in expect.items():
         assert got[key] == pytest.approx(value)
+
+
+def test_ingest_clinical_tables_null_cells(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    got = {r["table_name"]: r["null_cells"] for r in file_jobs.ingest_clinical_tables(spark, data_dir).collect()}
+    tokens = "('', '#N/A', '#N/A N/A', '#NA', '-NaN', '-nan', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+    for name in got:
+        types = duck(data_dir, f"DESCRIBE SELECT * FROM {name}")
+        terms = []
+        for c, t in zip(types["column_name"], types["column_type"]):
+            if t == "VARCHAR":
+                terms.append(f"count(*) FILTER (WHERE {c} IS NULL OR {c} IN {tokens})")
+            elif t in ("DOUBLE", "FLOAT"):
+                terms.append(f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))")
+            else:
+                terms.append(f"count(*) FILTER (WHERE {c} IS NULL)")
+        expect = int(duck(data_dir, f"SELECT {' + '.join(terms)} AS n FROM {name}")["n"][0])
+        assert got[name] == expect, name
