@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from cohortkit.functions.columns import (
     is_missing,
     lenient_number,
 )
+from cohortkit.session import materialize
 
 
 def select_features(df: DataFrame, columns, ignore_missing: bool = False) -> DataFrame:
@@ -200,11 +201,13 @@ def contingency_table(df: DataFrame, a: str, b: str, count_col: str = "n") -> Da
 
 
 def class_counts(df: DataFrame, label: str) -> DataFrame:
-    """Rows per non-NULL label and the number of distinct labels on every row."""
+    """Rows per non-NULL label and the number of distinct labels on every row. The label
+    count is read from the (small) grouped result, so no step gathers rows in one task."""
     counts = df.filter(col(label).isNotNull()).groupBy(col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    return counts.withColumn("n_labels", F.count(F.lit(1)).over(Window.partitionBy()))
+    counts = materialize(counts, "class-counts")
+    return counts.withColumn("n_labels", F.lit(counts.count()).cast("bigint"))
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
