@@ -113,7 +113,7 @@ def pressure_part(index: int, as_integer: bool = False):
 
 
 def closest_vitals(stays: DataFrame, omr: DataFrame, exact: bool, dates: bool = False,
-                   integer_pressure: bool = False, bucket_days: int = 30) -> DataFrame:
+                   integer_pressure: bool = False, bucket_days: int = 30, time_col: str = "admittime") -> DataFrame:
     """Attach the BMI and blood pressure nearest to admission.
 
     ``exact`` matches the names 'BMI (kg/m2)' and 'Blood Pressure' exactly, preferring the
@@ -128,15 +128,30 @@ def closest_vitals(stays: DataFrame, omr: DataFrame, exact: bool, dates: bool =
     else:
         bmi_rows, bp_rows = name.startswith("BMI"), name.startswith("Blood Pressure")
         prefer = (("seq_num", "desc"), ("result_name", "desc"))
-    with_bmi = nearest_measurement(
-        stays, omr, bmi_rows, {"bmi": lenient_number(col("result_value"))},
-        date_col="chartdate_x" if dates else None, prefer=prefer, bucket_days=bucket_days,
+    # Both lookups run on the distinct (patient, stay, time) triples only, independently of
+    # each other, and are joined back once: the wide stay rows are not carried through the
+    # time-bucket shuffles, and the second lookup does not recompute the first.
+    keys = ["subject_id", "hadm_id", time_col]
+    triples = stays.select(*keys).distinct()
+    bmi = nearest_measurement(
+        triples, omr, bmi_rows, {"bmi": lenient_number(col("result_value"))},
+        date_col="chartdate_x" if dates else None, prefer=prefer, bucket_days=bucket_days, time_col=time_col,
     )
-    return nearest_measurement(
-        with_bmi, omr, bp_rows,
+    bp = nearest_measurement(
+        triples, omr, bp_rows,
         {"bp_systolic": pressure_part(0, integer_pressure), "bp_diastolic": pressure_part(1, integer_pressure)},
-        date_col="chartdate_y" if dates else None, prefer=prefer, bucket_days=bucket_days,
+        date_col="chartdate_y" if dates else None, prefer=prefer, bucket_days=bucket_days, time_col=time_col,
     )
+    vitals = _join_on(bmi, bp, keys, "inner")
+    return _join_on(stays, vitals, keys, "left")
+
+
+def _join_on(left: DataFrame, right: DataFrame, keys, how: str) -> DataFrame:
+    """Join on NULL-safe equality of ``keys``, keeping the left key columns."""
+    renamed = right.select(*[col(c).alias(f"__j_{c}") if c in keys else col(c) for c in right.columns])
+    cond = [col(k).eqNullSafe(F.col(f"__j_{k}")) for k in keys]
+    joined = left.join(renamed, cond, how)
+    return joined.select(*[col(c) for c in left.columns], *[col(c) for c in right.columns if c not in keys])
 
 
 def mortality_label(df: DataFrame, flag_col: str = "hospital_expire_flag", dod_col: str = "dod") -> DataFrame:
