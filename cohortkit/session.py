@@ -66,11 +66,15 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        # One lazy reader per table: files are listed and footers read once per job.
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.data_dir, name)
+        return self._frames[name]
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
