@@ -218,3 +218,16 @@ def test_ingest_clinical_tables_null_cells(spark, data_root):
                 terms.append(f"count(*) FILTER (WHERE {c} IS NULL)")
         expect = int(duck(data_dir, f"SELECT {' + '.join(terms)} AS n FROM {name}")["n"][0])
         assert got[name] == expect, name
+
+
+def test_fidelity_gap_compares_the_two_matrices(spark, sf_small):
+    gap = {(r["column_a"], r["column_b"]): r for r in quality_jobs.synthetic_fidelity_gap(spark, sf_small).collect()}
+    synth = {(r["column_a"], r["column_b"]): r["value"] for r in quality_jobs.mixed_correlation(spark, sf_small).collect()}
+    assert gap.keys() == synth.keys()
+    for key, r in gap.items():
+        s = synth[key]
+        assert (r["synthetic_value"] is None and s is None) or r["synthetic_value"] == pytest.approx(s)
+        if r["real_value"] is None or r["synthetic_value"] is None:
+            assert r["abs_diff"] is None
+        else:
+            assert r["abs_diff"] == pytest.approx(abs(r["real_value"] - r["synthetic_value"]))
