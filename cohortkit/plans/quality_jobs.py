@@ -211,11 +211,17 @@ def nndr_scores(train: DataFrame, hold: DataFrame, synth: DataFrame, key: str, d
     scaler = encoding.fit_scaler(train_e, features)
     train_z, hold_z, synth_z = scaler.transform(train_e), scaler.transform(hold_e), scaler.transform(synth_e)
     refs = synth_z.select(*features)
+    # Training and holdout rows (disjoint keys) go through one neighbour search; the ratio
+    # of each row is then tagged with its side again.
+    queries = train_z.unionByName(hold_z)
+    sides = train_z.select(key, F.lit("NNDR train").alias("__side")).unionByName(
+        hold_z.select(key, F.lit("NNDR holdout").alias("__side")))
+    d = materialize(neighbours.knn_distances(queries, refs, features, key).join(sides, key, "inner"), "nndr")
+    ratios = d.filter(F.col("d2") > 0).select("__side", (F.col("d1") / F.col("d2")).alias("r"))
     rows = {}
-    for name, q in (("NNDR train", train_z), ("NNDR holdout", hold_z)):
-        d = neighbours.knn_distances(q, refs, features, key)
-        ratio = d.filter(F.col("d2") > 0).select((F.col("d1") / F.col("d2")).alias("r"))
-        rows[name] = {r["percentile"]: r["value"] for r in metrics.exact_percentiles(ratio, "r", pcts).collect()}
+    for name in ("NNDR train", "NNDR holdout"):
+        side = ratios.filter(F.col("__side") == name)
+        rows[name] = {r["percentile"]: r["value"] for r in metrics.exact_percentiles(side, "r", pcts).collect()}
 
     def quotient(p):
         a, b = rows["NNDR train"].get(float(p)), rows["NNDR holdout"].get(float(p))
