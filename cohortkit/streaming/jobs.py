@@ -113,27 +113,41 @@ def medication_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                     f"{root}/checkpoint")
 
 
+def append_vitals(spark: SparkSession, omr: DataFrame, table: str, checkpoint: str,
+                  processing_time: str | None = None) -> DataFrame:
+    """Append numeric vitals parsed from a stream of measurement rows to a Parquet table
+    through the exactly-once file sink; returns the table (once caught up, unless
+    ``processing_time`` keeps the query running)."""
+    query = _trigger(parse_vitals(omr).writeStream.format("parquet").option("path", table)
+                     .option("checkpointLocation", checkpoint).outputMode("append"), processing_time).start()
+    if not processing_time:
+        _run(query)
+    return spark.read.parquet(table)
+
+
 def vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric vitals parsed from measurement rows as they arrive, appended to a
-    Parquet table by the exactly-once file sink."""
+    """Numeric vitals parsed from measurement rows as they arrive."""
     root = work_path(spark, "vitals")
-    parsed = parse_vitals(_stream(spark, data_dir, "omr"))
-    query = (parsed.writeStream.format("parquet").option("path", f"{root}/table")
-             .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    _run(query)
-    return spark.read.parquet(f"{root}/table")
+    return append_vitals(spark, _stream(spark, data_dir, "omr"), f"{root}/table", f"{root}/checkpoint")
+
+
+def append_cohort_stays(spark: SparkSession, diagnoses: DataFrame, table: str, checkpoint: str,
+                        codes=("I50", "428"), processing_time: str | None = None) -> DataFrame:
+    """Append each stay once, the first time a diagnosis row whose first 3 characters are
+    in ``codes`` arrives; the set of stays already emitted lives in the query's
+    checkpointed state, so a restart neither repeats nor loses stays."""
+    hits = diagnoses.filter(first_chars(col("icd_code"), 3).isin(list(codes))).filter(
+        col("subject_id").isNotNull() & col("hadm_id").isNotNull()).select("subject_id", "hadm_id")
+    query = _trigger(hits.dropDuplicates(["subject_id", "hadm_id"]).writeStream.format("parquet")
+                     .option("path", table).option("checkpointLocation", checkpoint).outputMode("append"),
+                     processing_time).start()
+    if not processing_time:
+        _run(query)
+    return spark.read.parquet(table)
 
 
 def cohort_stays_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heart-failure stays appended once each as diagnosis rows arrive; the set of stays
-    already emitted lives in the query's checkpointed state."""
+    """Heart-failure stays, each emitted once, maintained from a stream of diagnoses."""
     root = work_path(spark, "cohort-stays")
-    diag = _stream(spark, data_dir, "diagnoses_icd")
-    hits = diag.filter(first_chars(col("icd_code"), 3).isin("I50", "428")).filter(
-        col("subject_id").isNotNull() & col("hadm_id").isNotNull()).select("subject_id", "hadm_id")
-    query = (hits.dropDuplicates(["subject_id", "hadm_id"]).writeStream.format("parquet")
-             .option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
-    _run(query)
-    return spark.read.parquet(f"{root}/table")
+    return append_cohort_stays(spark, _stream(spark, data_dir, "diagnoses_icd"), f"{root}/table",
+                               f"{root}/checkpoint")

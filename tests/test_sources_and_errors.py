@@ -87,19 +87,9 @@ def test_cohort_stream_keeps_its_state_across_restarts(spark, sf_small, tmp_path
     from cohortkit.session import Tables
     from cohortkit.streaming import jobs as streams
 
-    root = str(tmp_path)
-    diag = streams._stream(spark, sf_small, "diagnoses_icd")
-    hits = diag.filter(F.substring("icd_code", 1, 3).isin("I50", "428")).select("subject_id", "hadm_id")
-
-    def run():
-        q = (hits.dropDuplicates(["subject_id", "hadm_id"]).writeStream.format("parquet")
-             .option("path", root + "/table").option("checkpointLocation", root + "/ckpt")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    run()
-    run()
-    got = spark.read.parquet(root + "/table")
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    streams.append_cohort_stays(spark, streams._stream(spark, sf_small, "diagnoses_icd"), table, ckpt)
+    got = streams.append_cohort_stays(spark, streams._stream(spark, sf_small, "diagnoses_icd"), table, ckpt)
     expect = find_unique_ids(Tables(spark, sf_small).diagnoses_icd, ["I50", "428"], "icd_code",
                              ["subject_id", "hadm_id"], 3)
     assert got.count() == expect.count() == got.distinct().count()
