@@ -1,7 +1,6 @@
 """Small hand-made inputs with known answers, including awkward rows."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F

@@ -4,7 +4,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.operators import relational
 from cohortkit.sources import files
