@@ -113,17 +113,6 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
     return per.select("row_label", "precision", "recall", "f1", "support").unionByName(tail)
 
 
-def f1_score(df: DataFrame, label: str, prediction: str, positive="1") -> float:
-    """F1 of the positive class (0 when undefined), as a Python float."""
-    rows = classification_report(df, label, prediction).filter(F.col("row_label") == str(positive)).collect()
-    return float(rows[0]["f1"]) if rows else 0.0
-
-
-def macro_f1(df: DataFrame, label: str, prediction: str) -> float:
-    rows = classification_report(df, label, prediction).filter(F.col("row_label") == "macro avg").collect()
-    return float(rows[0]["f1"]) if rows else 0.0
-
-
 def exact_percentiles(df: DataFrame, value_col: str, percentiles, spark: SparkSession | None = None) -> DataFrame:
     """Linearly interpolated percentiles (0-100 scale) of the non-NULL values.
 

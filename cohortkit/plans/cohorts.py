@@ -177,9 +177,3 @@ def disease_cohort_sizes(
     return hits.groupBy("icd_code").agg(
         F.count(F.lit(1)).alias("n_stays"), F.count_distinct("subject_id").alias("n_patients")
     )
-
-
-def real_like_synthetic(cohort: DataFrame, synthetic_columns) -> DataFrame:
-    """Project cohort stays onto the columns of the synthetic visits (ids excluded)."""
-    return cohort.select(*[col(c) for c in synthetic_columns])
-
