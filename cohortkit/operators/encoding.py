@@ -36,14 +36,19 @@ def fit_vocabulary(tables, columns, max_categories: int = 100_000) -> dict[str,
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    distinct = union.distinct()
-    sizes = distinct.groupBy("i").count().collect()
-    too_big = [columns[r["i"]] for r in sizes if r["count"] > max_categories]
-    if too_big:
-        raise ValueError(f"more than {max_categories} categories in {too_big}")
+    # One distributed distinct; at most one row more than the allowed total reaches the
+    # driver, which is enough to tell that the cap is exceeded.
+    cap = max_categories * len(columns) + 1
+    found = union.distinct().limit(cap).collect()
+    per_column: dict[int, int] = {}
+    for r in found:
+        per_column[r["i"]] = per_column.get(r["i"], 0) + 1
+    too_big = [columns[i] for i, n in per_column.items() if n > max_categories + 1]
+    if too_big or len(found) == cap:
+        raise ValueError(f"more than {max_categories} categories in {too_big or columns}")
     vocab: dict[str, list] = {c: [] for c in columns}
     has_null = {c: False for c in columns}
-    for r in distinct.collect():
+    for r in found:
         name = columns[r["i"]]
         if r["v"] is None:
             has_null[name] = True

@@ -239,3 +239,10 @@ def test_asof_hot_key_gets_narrow_buckets(spark):
     split = asof_join(left, right, "t", "rt", by=["k"], direction="backward", rows_per_bucket=5)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
     assert {r["t"].day: r["v"] for r in split.filter("k = 1").collect()}[ts(56, 12).day] == 56
+
+
+def test_vocabulary_cap_is_enforced(spark):
+    df = spark.range(50).select(F.col("id").cast("string").alias("c"))
+    with pytest.raises(ValueError):
+        encoding.fit_vocabulary(df, ["c"], max_categories=10)
+    assert len(encoding.fit_vocabulary(df, ["c"], max_categories=50)["c"]) == 50
