@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.asof import asof_join
 from cohortkit.operators.codes import expand_code_set
+from cohortkit.operators.cohort import closest_vitals
 from cohortkit.plans import cohorts
 from cohortkit.session import Tables, materialize, work_path
 
@@ -33,7 +34,7 @@ _TRIM = "E' \\t\\n\\r'"
 
 
 def _nearest_sql(prefix: str) -> str:
-    return f"""SELECT v.hadm_id, m.chartdate, m.result_value FROM v LEFT JOIN LATERAL (
+    return f"""SELECT v.*, m.chartdate, m.result_value FROM v LEFT JOIN LATERAL (
   SELECT * FROM omr o WHERE o.subject_id = v.subject_id AND starts_with(o.result_name, '{prefix}')
   ORDER BY abs(epoch_us(CAST(o.chartdate AS TIMESTAMP) - v.admittime)), o.chartdate, o.seq_num DESC,
     o.result_name DESC LIMIT 1) m ON v.admittime IS NOT NULL"""
@@ -258,3 +259,61 @@ SELECT s.icd_code, g.gap_days, count(*) AS n_stays,
   count(*) FILTER (WHERE epoch_us(n.next_admit - n.dischtime) / 86400e6 <= g.gap_days) / count(*) AS rate
 FROM stays s JOIN nxt n ON s.hadm_id = n.hadm_id CROSS JOIN g GROUP BY s.icd_code, g.gap_days
 """
+
+
+def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays left after each cohort step, per disease code: carrying the code
+    (crosswalk-expanded roots), adult patient, admission found, and nearest BMI and
+    blood pressure both present. Explains where a cohort's size comes from.
+
+    All codes share one pass over the diagnoses and one nearest-vitals lookup on the
+    distinct stays of all codes.
+    """
+    t = Tables(spark, data_dir)
+    sets = [expand_code_set(t.icd_crosswalk, c).select(F.lit(c).alias("__disease"), F.col("code").alias("__code"))
+            for c in DISEASE_CODES]
+    code_map = F.broadcast(reduce(lambda a, b: a.unionByName(b), sets).distinct())
+    stays = t.diagnoses_icd.join(code_map, F.substring("icd_code", 1, 3) == F.col("__code"), "inner").select(
+        F.col("__disease").alias("icd_code"), "subject_id", "hadm_id")
+    stays = stays.filter(F.col("subject_id").isNotNull() & F.col("hadm_id").isNotNull()).distinct()
+    adults = t.patients.filter(F.col("anchor_age") >= 18).select("subject_id", F.lit(True).alias("__adult"))
+    stays = stays.join(adults, "subject_id", "left")
+    stays = stays.join(t.admissions.select("subject_id", "hadm_id", "admittime"), ["subject_id", "hadm_id"], "left")
+    vitals = closest_vitals(stays.select("subject_id", "hadm_id", "admittime").distinct(), t.omr, exact=False)
+    stays = stays.join(vitals.select("subject_id", "hadm_id", "bmi", "bp_systolic", "bp_diastolic"),
+                       ["subject_id", "hadm_id"], "left")
+    adult = F.coalesce(F.col("__adult"), F.lit(False))
+    admitted = adult & F.col("admittime").isNotNull()
+    complete = admitted & F.col("bmi").isNotNull() & F.col("bp_systolic").isNotNull() & F.col("bp_diastolic").isNotNull()
+    return stays.groupBy("icd_code").agg(
+        F.count(F.lit(1)).alias("n_code_stays"),
+        F.count_if(adult).alias("n_adult_stays"),
+        F.count_if(admitted).alias("n_admitted_stays"),
+        F.count_if(complete).alias("n_complete_vitals_stays"),
+    )
+
+
+COHORT_ATTRITION_SQL = f"""
+WITH codes(icd_code) AS (VALUES ('I50'), ('I25'), ('N18'), ('J44')),
+sets AS (SELECT DISTINCT c.icd_code, x.code FROM codes c JOIN (
+    SELECT substr(icd9cm, 1, 3) AS code, substr(icd10cm, 1, 3) AS root10 FROM icd_crosswalk
+    UNION ALL SELECT substr(icd10cm, 1, 3), substr(icd10cm, 1, 3) FROM icd_crosswalk) x
+  ON starts_with(x.root10, c.icd_code) WHERE x.code IS NOT NULL),
+s AS (SELECT DISTINCT s.icd_code, d.subject_id, d.hadm_id FROM diagnoses_icd d JOIN sets s
+  ON substr(d.icd_code, 1, 3) = s.code WHERE d.subject_id IS NOT NULL AND d.hadm_id IS NOT NULL),
+v AS (SELECT s.*, p.subject_id IS NOT NULL AS adult, a.admittime FROM s
+  LEFT JOIN (SELECT subject_id FROM patients WHERE anchor_age >= 18) p ON s.subject_id = p.subject_id
+  LEFT JOIN admissions a ON a.subject_id = s.subject_id AND a.hadm_id = s.hadm_id),
+bmi AS ({_nearest_sql('BMI')}),
+bp AS ({_nearest_sql('Blood Pressure')}),
+w AS (SELECT v.icd_code, v.adult, v.admittime, {_number_sql('bmi.result_value')} AS bmi,
+  {_number_sql("split_part(bp.result_value, '/', 1)")} AS sys,
+  {_number_sql("split_part(bp.result_value, '/', 2)")} AS dia
+  FROM v JOIN bmi ON v.hadm_id = bmi.hadm_id AND v.icd_code = bmi.icd_code
+  JOIN bp ON v.hadm_id = bp.hadm_id AND v.icd_code = bp.icd_code)
+SELECT icd_code, count(*) AS n_code_stays, count(*) FILTER (WHERE adult) AS n_adult_stays,
+  count(*) FILTER (WHERE adult AND admittime IS NOT NULL) AS n_admitted_stays,
+  count(*) FILTER (WHERE adult AND admittime IS NOT NULL AND bmi IS NOT NULL AND sys IS NOT NULL
+    AND dia IS NOT NULL) AS n_complete_vitals_stays
+FROM w GROUP BY icd_code
+"""

@@ -50,6 +50,7 @@ CASES = [
     (cohort_jobs.build_cohort, cohort_jobs.HEART_FAILURE_COHORT_SQL),
     (steps.length_of_stay, steps.STAY_LENGTH_SQL),
     (cohort_jobs.readmission_rates, cohort_jobs.READMISSION_RATES_SQL),
+    (cohort_jobs.cohort_attrition, cohort_jobs.COHORT_ATTRITION_SQL),
     (cohort_jobs.attach_patient_info, cohort_jobs.PATIENT_INFO_SQL),
     (cohort_jobs.mortality_study_table, cohort_jobs.MORTALITY_STUDY_SQL),
     (cohort_jobs.readmission_cohort, cohort_jobs.READMISSION_COHORT_SQL),
