@@ -1,0 +1,2 @@
+"""Cohort building, feature engineering, evaluation and OMOP mapping of longitudinal
+hospital records on Spark DataFrames."""

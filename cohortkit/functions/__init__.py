@@ -1,0 +1 @@
+"""Scalar column expressions built from Spark's own functions."""

@@ -1,0 +1 @@
+"""Named jobs ``(spark, data_dir) -> DataFrame`` composing the operators."""

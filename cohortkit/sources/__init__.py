@@ -1,0 +1 @@
+"""Readers, writers and declared schemas of the clinical tables."""
