@@ -1,4 +1,5 @@
-"""Small hand-made inputs with known answers, including awkward rows."""
+"""Small hand-made inputs with known answers, including awkward rows. Every row here
+is made up for the tests (codes, dates and measurements included)."""
 
 import datetime as dt
 
