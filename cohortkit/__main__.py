@@ -19,11 +19,12 @@ from cohortkit.plans import (
     quality_jobs,
     steps,
     timeline,
+    trend_jobs,
 )
 from cohortkit.streaming import jobs as streams
 
 MODULES = (steps, timeline, codesets, cohort_jobs, feature_jobs, quality_jobs, omop_jobs, file_jobs, experiments,
-           streams)
+           trend_jobs, streams)
 
 
 def jobs() -> dict:
@@ -33,7 +34,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and rest_defaulted:
                 found[name] = fn
     return found
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cohortkit.plans import codesets, cohort_jobs, feature_jobs, omop_jobs, quality_jobs, steps, timeline
+from cohortkit.plans import codesets, cohort_jobs, feature_jobs, omop_jobs, quality_jobs, steps, timeline, trend_jobs
 from cohortkit.streaming import jobs as streams
 from helpers import assert_same
 
@@ -51,6 +51,7 @@ CASES = [
     (steps.length_of_stay, steps.STAY_LENGTH_SQL),
     (cohort_jobs.readmission_rates, cohort_jobs.READMISSION_RATES_SQL),
     (cohort_jobs.cohort_attrition, cohort_jobs.COHORT_ATTRITION_SQL),
+    (trend_jobs.vitals_trend, trend_jobs.VITALS_TREND_SQL),
     (cohort_jobs.attach_patient_info, cohort_jobs.PATIENT_INFO_SQL),
     (cohort_jobs.mortality_study_table, cohort_jobs.MORTALITY_STUDY_SQL),
     (cohort_jobs.readmission_cohort, cohort_jobs.READMISSION_COHORT_SQL),
