@@ -78,7 +78,9 @@ def knn_distances(
     Returns (``id_col``, d1, d2); d2 is NULL when there is a single reference row."""
     features = list(features)
     dims = len(features)
-    n_q, n_r = queries.count(), references.count()
+    sizes = {r["s"]: r["count"] for r in queries.select(F.lit(0).alias("s")).unionByName(
+        references.select(F.lit(1).alias("s"))).groupBy("s").count().collect()}
+    n_q, n_r = sizes.get(0, 0), sizes.get(1, 0)
     bq, br = _blocks(n_q, rows_per_block), _blocks(n_r, rows_per_block)
     q = queries.select(col(id_col).cast("long").alias("__qid"), _features(queries, features).alias("__f")) \
         .withColumn("__qb", F.pmod(F.xxhash64("__qid"), F.lit(bq)))
@@ -91,6 +93,10 @@ def knn_distances(
         return _top2(left, right, dims)
 
     cands = q.groupBy("__qb", "__rb").cogroup(r.groupBy("__qb", "__rb")).applyInPandas(per_block, _CANDIDATES)
+    if br == 1:
+        # A single reference block already gives each query row its final two distances.
+        return cands.select(F.col("__qid").alias(id_col), finite(F.col("__d1")).alias("d1"),
+                            finite(F.col("__d2")).alias("d2"))
     merged = cands.groupBy("__qid").agg(F.array_sort(F.flatten(F.collect_list(F.array("__d1", "__d2")))).alias("__ds"))
     d1, d2 = F.get(F.col("__ds"), 0), F.get(F.col("__ds"), 1)
     return merged.select(F.col("__qid").alias(id_col), finite(d1).alias("d1"), finite(d2).alias("d2"))
