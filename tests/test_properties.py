@@ -231,3 +231,27 @@ def test_fidelity_gap_compares_the_two_matrices(spark, sf_small):
             assert r["abs_diff"] is None
         else:
             assert r["abs_diff"] == pytest.approx(abs(r["real_value"] - r["synthetic_value"]))
+
+
+@pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
+def test_asof_result_does_not_depend_on_bucket_width(spark, direction):
+    from cohortkit.operators.asof import asof_join
+
+    # Made-up rows: a few keys, times spread over years, ties on days and a NULL time.
+    rng = np.random.default_rng(11)
+    base = pd.Timestamp("2150-01-01")
+    left = pd.DataFrame({"k": rng.integers(0, 4, 120), "t": [base + pd.Timedelta(hours=int(h)) for h in
+                                                               rng.integers(0, 24 * 900, 120)]})
+    right = pd.DataFrame({"k": rng.integers(0, 4, 300), "rt": [base + pd.Timedelta(days=int(d)) for d in
+                                                                rng.integers(-100, 1000, 300)],
+                          "seq": rng.integers(0, 3, 300), "v": range(300)})
+    ls = spark.createDataFrame(left).selectExpr("k", "cast(t as timestamp_ntz) t")
+    ls = ls.unionByName(spark.createDataFrame([(1, None)], "k long, t timestamp_ntz"))
+    rs = spark.createDataFrame(right).selectExpr("k", "cast(rt as timestamp_ntz) rt", "seq", "v")
+    results = []
+    for width, per_bucket in [(1, None), (30, None), (3650, None), (30, 5)]:
+        out = asof_join(ls, rs, "t", "rt", by=["k"], direction=direction, prefer=[("seq", "desc"), ("v", "desc")],
+                        bucket_days=width, rows_per_bucket=per_bucket)
+        results.append(sorted((tuple(r) for r in out.select("k", "t", "v").collect()), key=str))
+    assert all(r == results[0] for r in results[1:])
+    assert len(results[0]) == 121
