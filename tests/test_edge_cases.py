@@ -247,3 +247,13 @@ def test_vocabulary_cap_is_enforced(spark):
     with pytest.raises(ValueError):
         encoding.fit_vocabulary(df, ["c"], max_categories=10)
     assert len(encoding.fit_vocabulary(df, ["c"], max_categories=50)["c"]) == 50
+
+
+def test_stratified_split_and_balance_ignore_partitioning(spark):
+    df = spark.range(500).select(F.col("id").alias("key"), (F.col("id") % 7 == 0).cast("int").alias("y"))
+    a = sampling.split_stratified(df, ["key"], "y", 0.7, seed=5).collect()
+    b = sampling.split_stratified(df.repartition(11), ["key"], "y", 0.7, seed=5).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    c = sampling.balance_classes(df, ["key"], "y", seed=1).collect()
+    d = sampling.balance_classes(df.repartition(3, "y"), ["key"], "y", seed=1).collect()
+    assert sorted(map(tuple, c)) == sorted(map(tuple, d))
