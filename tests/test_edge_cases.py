@@ -257,3 +257,28 @@ def test_stratified_split_and_balance_ignore_partitioning(spark):
     c = sampling.balance_classes(df, ["key"], "y", seed=1).collect()
     d = sampling.balance_classes(df.repartition(3, "y"), ["key"], "y", seed=1).collect()
     assert sorted(map(tuple, c)) == sorted(map(tuple, d))
+
+
+def test_hash_rank_with_many_buckets_is_a_permutation(spark):
+    from cohortkit.operators.ranking import hash_rank
+
+    df = spark.range(500).select(F.col("id").alias("key"), (F.col("id") % 3).alias("g"))
+    one = hash_rank(df, ["key"], seed=2, by="g", rows_per_bucket=1_000_000).collect()
+    many = hash_rank(df, ["key"], seed=2, by="g", rows_per_bucket=10).collect()
+    for rows in (one, many):
+        for g in range(3):
+            ranks = sorted(r["__rank"] for r in rows if r["g"] == g)
+            assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_running_totals_with_many_buckets(spark):
+    from cohortkit.operators.ranking import running_totals
+
+    df = spark.range(200).select((F.col("id") * 1.5).alias("v"), (F.col("id") % 5).cast("double").alias("w"))
+    out, totals = running_totals(df, "v", ["w"], rows_per_bucket=7, with_totals=True)
+    got = sorted((r["v"], r["cum_w"]) for r in out.collect())
+    expect, acc = [], 0.0
+    for i in range(200):
+        acc += i % 5
+        expect.append((i * 1.5, acc))
+    assert got == expect and totals[0] == acc
