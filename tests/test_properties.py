@@ -255,3 +255,14 @@ def test_asof_result_does_not_depend_on_bucket_width(spark, direction):
         results.append(sorted((tuple(r) for r in out.select("k", "t", "v").collect()), key=str))
     assert all(r == results[0] for r in results[1:])
     assert len(results[0]) == 121
+
+
+def test_step_chain_resumes_from_written_steps(spark, sf_small, tmp_path):
+    from cohortkit.plans.experiments import run_step_chain
+
+    run_dir = str(tmp_path / "steps")
+    first = run_step_chain(spark, sf_small, run_dir).collect()
+    attempts = sorted(str(p) for p in (tmp_path / "steps").glob("*/attempt-*"))
+    again = run_step_chain(spark, sf_small, run_dir).collect()
+    assert sorted(str(p) for p in (tmp_path / "steps").glob("*/attempt-*")) == attempts
+    assert first == again and len(first) == 1
