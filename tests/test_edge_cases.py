@@ -282,3 +282,17 @@ def test_running_totals_with_many_buckets(spark):
         acc += i % 5
         expect.append((i * 1.5, acc))
     assert got == expect and totals[0] == acc
+
+
+def test_merge_modes_keep_unmatched_rows(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
+    right = spark.createDataFrame([(1, "x"), (3, "y")], "k long, w string")
+
+    def rows(how):
+        return sorted((tuple(r) for r in relational.merge(left, right, "k", how).collect()), key=str)
+
+    assert rows("left") == sorted([(1, "a", "x"), (2, "b", None), (None, "n", None)], key=str)
+    assert rows("right") == sorted([(1, "a", "x"), (3, None, "y")], key=str)
+    assert rows("outer") == sorted([(1, "a", "x"), (2, "b", None), (3, None, "y"), (None, "n", None)], key=str)
+    with pytest.raises(ValueError):
+        relational.merge(left, right, "k", "cross")
