@@ -266,3 +266,14 @@ def test_step_chain_resumes_from_written_steps(spark, sf_small, tmp_path):
     again = run_step_chain(spark, sf_small, run_dir).collect()
     assert sorted(str(p) for p in (tmp_path / "steps").glob("*/attempt-*")) == attempts
     assert first == again and len(first) == 1
+
+
+def test_omop_measurement_ids_and_values(spark, sf_small):
+    m = omop_jobs.omop_measurement(spark, sf_small)
+    rows = m.select("measurement_id", "visit_occurrence_id", "measurement_concept_id", "value_as_number",
+                    "value_source_value", "unit_source_value").collect()
+    assert len({r["measurement_id"] for r in rows}) == len(rows)
+    assert len({(r["visit_occurrence_id"], r["measurement_concept_id"]) for r in rows}) == len(rows)
+    assert all(float(r["value_source_value"]) == r["value_as_number"] for r in rows)
+    units = {3038553: "kg/m2", 3004249: "mmHg", 3012888: "mmHg"}
+    assert all(units[r["measurement_concept_id"]] == r["unit_source_value"] for r in rows)
