@@ -120,7 +120,8 @@ class CorpusModel:
 def learn(training: DataFrame, text_col: str = "text") -> CorpusModel:
     """Learn from all texts of ``training``; a missing text is empty."""
     counts = corpus_counts(training.select(text_or_empty(text_col)))
-    model = compile_model(*_most_frequent(counts, NGRAM, MODEL_NGRAMS)[:2])
+    # N-grams seen once say more about their text than about the language.
+    model = compile_model(*_most_frequent(counts.filter("n > 1"), NGRAM, MODEL_NGRAMS)[:2])
     words, n, rare = _most_frequent(counts, WORD, FREQUENT_WORDS)
     sums = counts.filter(F.col("kind") == WORD).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     return CorpusModel(model, words, n, rare, sums["n"] or 0, sums["v"])
