@@ -18,6 +18,8 @@ from cohortkit.llm.bit_filter import split_by_keys
 from cohortkit.llm.columns import named, private_prefix, text_or_empty, without
 
 PREFIX_CHARS = 64
+# A text's copies spread over this many tasks when they look up which of them stays.
+SPREAD = 32
 
 
 @dataclass
@@ -30,6 +32,13 @@ class _Suspects:
     key: list[str]
     prefix: str
 
+    def looked_up(self, id_col: str) -> DataFrame:
+        """``rows`` with their group's ``keep`` and ``size``."""
+        part = self.prefix + "part"
+        rows = self.rows.withColumn(part, F.pmod(F.xxhash64(named(id_col)), F.lit(SPREAD)).cast("int"))
+        groups = self.groups.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        return rows.join(groups, [*self.key, part])
+
 
 def _short_key(text: Column) -> Column:
     return F.xxhash64(F.octet_length(text), F.substring(text, 1, PREFIX_CHARS))
@@ -59,7 +68,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     docs = without(docs, "keep_id", "group_size", "kept")
     s = _refine(docs, id_col, text_col)
     columns = [named(c) for c in docs.columns]
-    found = s.rows.join(s.groups, s.key).select(
+    found = s.looked_up(id_col).select(
         *columns,
         named(s.prefix + "keep").alias("keep_id"),
         named(s.prefix + "size").alias("group_size"),
@@ -79,7 +88,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     s = _refine(docs, id_col, text_col)
     columns = [named(c) for c in docs.columns]
     found = (
-        s.rows.join(s.groups, s.key)
+        s.looked_up(id_col)
         .filter(named(id_col).eqNullSafe(named(s.prefix + "keep")))
         .dropDuplicates(s.key)
         .select(*columns)
