@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import named, text_or_empty
-from cohortkit.llm.token_encoder import TokenEncoder
+from cohortkit.llm.token_encoder import shared_encoder
 from cohortkit.llm.token_records import read_tokenizer
 
 UNITS = 64  # length classes per window
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 16_000_000
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
 
@@ -135,8 +135,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 1024, end
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file: a few MB
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(shared.value)
-        tail, sequence = end_id.to_bytes(encoder.width, "little"), TaskContext.get().partitionId() << 33
+        encoder = shared_encoder(shared.value)
+        sequence = TaskContext.get().partitionId() << 33
         held: list[tuple] = []  # (doc_id, ids) of the open block
         pieces: list[tuple[int, int, int]] = []
         size = 0
@@ -157,8 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 1024, end
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(encoder.encode(text.as_py()) + tail, f"<u{encoder.width}")
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1), end_id)):
                 pieces += [(len(held), at, min(window, len(ids) - at)) for at in range(0, len(ids), window)]
                 held.append((doc, ids))
                 size += len(ids)

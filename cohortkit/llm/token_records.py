@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.columns import named, text_or_empty
-from cohortkit.llm.token_encoder import TokenEncoder
+from cohortkit.llm.token_encoder import shared_encoder
 from cohortkit.session import work_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -90,14 +90,13 @@ def write_records(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_folder(folder)
-        encoder = TokenEncoder(shared.value)
-        head, tail = bytes([encoder.width]), end_id.to_bytes(encoder.width, "little")
+        encoder = shared_encoder(shared.value)
+        head = bytes([encoder.width])
         name, out, position, before = f"records/{uuid.uuid4().hex}.rec", None, 0, 0
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                payload = b"".join((head, encoder.encode(text.as_py()), tail))
-                record, n = frame(payload), (len(payload) - 1) // encoder.width
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1), end_id)):
+                record, n = frame(head + ids.tobytes()), len(ids)
                 out = out or store.open_output_stream(f"{root}/{name}")
                 out.write(record)
                 rows.append((doc, name, position, len(record), n, before))
