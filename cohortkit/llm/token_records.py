@@ -109,7 +109,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
 
     ordered = (
         docs.select(named(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-        .repartitionByRange("doc_id", "text")
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
     ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
@@ -138,14 +138,13 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     return index.mapInArrow(read, f"{INDEX_SCHEMA}, n_read long, ids_crc32 long")
 
 
-def with_starts(index: DataFrame) -> DataFrame:
-    """``index`` with ``start``: the number of ids of all documents before each. Only one
-    row per file passes through the single window that adds up file sizes."""
+def file_offsets(index: DataFrame) -> DataFrame:
+    """``(file, file_offset)``: the number of ids in all files before each. Only one row per
+    file passes through the single window that adds them up."""
     files = index.groupBy("file").agg(
         F.sum("n_tokens").alias("n"), F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id", "file")).alias("first"))
     w = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("file", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("file_offset"))
-    return index.join(offsets, "file").withColumn("start", F.col("file_offset") + F.col("file_start")).drop("file_offset")
+    return files.select("file", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("file_offset"))
 
 
 def token_record_report(spark, data_dir: str) -> DataFrame:
@@ -154,5 +153,6 @@ def token_record_report(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     folder = work_path(spark, "token-records")
     index = write_records(docs, folder, read_tokenizer())
-    return with_starts(read_records(index, folder)).select(
-        "doc_id", "start", F.col("n_read").alias("n_tokens"), "ids_crc32")
+    start = (F.col("file_offset") + F.col("file_start")).alias("start")
+    return read_records(index, folder).join(file_offsets(index), "file").select(
+        "doc_id", start, F.col("n_read").alias("n_tokens"), "ids_crc32")
