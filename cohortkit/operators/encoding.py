@@ -18,12 +18,17 @@ from cohortkit.functions.columns import NUMBER_PATTERN, col, is_missing, positio
 NAN_CATEGORY = "nan"
 
 
-def fit_vocabulary(tables, columns, max_categories: int = 100_000) -> dict[str, list[str | None]]:
+def distinguish_case(df: DataFrame) -> None:
+    """Let the session tell column names apart by case: indicator columns are named after
+    values such as ``URGENT`` and ``Urgent``, and could not be written otherwise."""
+    df.sparkSession.conf.set("spark.sql.caseSensitive", "true")
+
+
+def fit_vocabulary(tables, columns) -> dict[str, list[str | None]]:
     """Sorted distinct values per column over one or more tables; NULL (``None``) last.
 
     The distinct values are found by a distributed aggregate (partial on every task) and
-    only the vocabulary itself reaches the driver. A column with more than
-    ``max_categories`` values is refused rather than turned into that many columns.
+    only the vocabulary itself reaches the driver, which needs it to name the columns.
     """
     tables = [tables] if isinstance(tables, DataFrame) else list(tables)
     columns = list(columns)
@@ -36,16 +41,7 @@ def fit_vocabulary(tables, columns, max_categories: int = 100_000) -> dict[str,
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    # One distributed distinct; at most one row more than the allowed total reaches the
-    # driver, which is enough to tell that the cap is exceeded.
-    cap = max_categories * len(columns) + 1
-    found = union.distinct().limit(cap).collect()
-    per_column: dict[int, int] = {}
-    for r in found:
-        per_column[r["i"]] = per_column.get(r["i"], 0) + 1
-    too_big = [columns[i] for i, n in per_column.items() if n > max_categories + 1]
-    if too_big or len(found) == cap:
-        raise ValueError(f"more than {max_categories} categories in {too_big or columns}")
+    found = union.distinct().collect()
     vocab: dict[str, list] = {c: [] for c in columns}
     has_null = {c: False for c in columns}
     for r in found:
@@ -77,6 +73,7 @@ def indicators(column: str, categories, strict: bool = True) -> list[Column]:
 def one_hot(df: DataFrame, columns, vocabulary: dict | None = None, strict: bool = True) -> DataFrame:
     """Replace ``columns`` by indicator columns appended after the remaining columns, in
     the order of ``columns``. The vocabulary is fitted on ``df`` unless given."""
+    distinguish_case(df)
     columns = list(columns)
     vocab = vocabulary or fit_vocabulary(df, columns)
     check_names(df, columns, vocab)
@@ -120,6 +117,7 @@ def auto_encode(
     otherwise all numeric columns come first and the indicator groups after ``tail``.
     ``keep`` columns lead the output unchanged and ``tail`` columns follow the features.
     """
+    distinguish_case(df)
     columns = list(columns)
     numeric = numeric_columns(df, columns)
     categorical = [c for c in columns if c not in numeric]
