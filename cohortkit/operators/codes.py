@@ -67,7 +67,7 @@ def standardize_codes(
     crosswalk and takes the ICD-10 code of the matching line with the smallest line
     number, NULL when none matches; other versions keep their code as stored.
     """
-    lookup = F.broadcast(first_match_map(crosswalk))
+    lookup = first_match_map(crosswalk)
     key = first_chars(col(code_col), 3 if root else 0)
     joined = diagnoses.join(lookup, (col(version_col) == 9) & (key == F.col("__code")), "left")
     converted = F.when(col(version_col) == 9, F.col("__converted")).otherwise(col(code_col))

@@ -55,11 +55,9 @@ def roc_curve(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     )
     # Each step from the previous point adds a trapezoid of width neg/N and mean height
     # (tpr_prev + tpr) / 2, with tpr_prev = (cum_pos - pos) / P.
-    area = pts.agg(
-        F.sum(
-            (F.col("neg") / F.col("N")) * ((F.col("cum_pos") - F.col("pos")) + F.col("cum_pos")) / (2 * F.col("P"))
-        ).alias("auc")
-    )
+    # Without both classes there is no area.
+    step = (F.col("neg") / F.col("N")) * ((F.col("cum_pos") - F.col("pos")) + F.col("cum_pos")) / (2 * F.col("P"))
+    area = pts.agg(F.sum(F.when((F.col("P") > 0) & (F.col("N") > 0), step)).alias("auc"))
     auc = area.first()["auc"]
     spark = df.sparkSession
     origin = spark.createDataFrame([(None, 0.0, 0.0)], "threshold double, fpr double, tpr double")

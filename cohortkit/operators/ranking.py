@@ -62,8 +62,10 @@ def hash_rank(
         running[g] = running.get(g, 0) + r["__cnt"]
     spark = df.sparkSession
     gtype = dict(hashed.dtypes)["__grp"]
-    off = spark.createDataFrame(offsets, f"__grp {gtype}, __bk bigint, __off bigint")
-    joined = hashed.join(F.broadcast(off), ["__grp", "__bk"], "inner")
+    off = spark.createDataFrame(offsets, f"__ogrp {gtype}, __obk bigint, __off bigint")
+    # Rows without a group form a group of their own.
+    same = F.col("__grp").eqNullSafe(F.col("__ogrp")) & (F.col("__bk") == F.col("__obk"))
+    joined = hashed.join(F.broadcast(off), same, "inner").drop("__ogrp", "__obk")
     w = Window.partitionBy("__grp", "__bk").orderBy("__h", *[col(k) for k in key_cols])
     return joined.withColumn("__rank", F.col("__off") + F.row_number().over(w)).drop("__h", "__bk", "__grp", "__off")
 

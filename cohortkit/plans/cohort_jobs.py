@@ -230,7 +230,7 @@ def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = nxt.select("hadm_id", days)
     sets = [expand_code_set(t.icd_crosswalk, c).select(F.lit(c).alias("__disease"), F.col("code").alias("__code"))
             for c in DISEASE_CODES]
-    code_map = F.broadcast(reduce(lambda a, b: a.unionByName(b), sets).distinct())
+    code_map = reduce(lambda a, b: a.unionByName(b), sets).distinct()
     stays = t.diagnoses_icd.join(code_map, F.substring("icd_code", 1, 3) == F.col("__code"), "inner").select(
         F.col("__disease").alias("icd_code"), "hadm_id").filter(F.col("hadm_id").isNotNull()).distinct()
     stays = stays.join(gaps, "hadm_id", "inner")
@@ -272,7 +272,7 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     sets = [expand_code_set(t.icd_crosswalk, c).select(F.lit(c).alias("__disease"), F.col("code").alias("__code"))
             for c in DISEASE_CODES]
-    code_map = F.broadcast(reduce(lambda a, b: a.unionByName(b), sets).distinct())
+    code_map = reduce(lambda a, b: a.unionByName(b), sets).distinct()
     stays = t.diagnoses_icd.join(code_map, F.substring("icd_code", 1, 3) == F.col("__code"), "inner").select(
         F.col("__disease").alias("icd_code"), "subject_id", "hadm_id")
     stays = stays.filter(F.col("subject_id").isNotNull() & F.col("hadm_id").isNotNull()).distinct()

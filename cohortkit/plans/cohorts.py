@@ -35,7 +35,7 @@ def cohort_stays(diagnoses: DataFrame, crosswalk: DataFrame, icd_code: str = "I5
     the prefix) is bounded by the coding system, so it is broadcast; the diagnosis version
     is ignored and, with ``root``, codes compare on their first 3 characters.
     """
-    codes = F.broadcast(expand_code_set(crosswalk, icd_code, root).select(F.col("code").alias("__code")).distinct())
+    codes = expand_code_set(crosswalk, icd_code, root).select(F.col("code").alias("__code")).distinct()
     key = first_chars(col("icd_code"), 3 if root else 0)
     hits = diagnoses.join(codes, key == F.col("__code"), "left_semi")
     return (
@@ -167,7 +167,7 @@ def disease_cohort_sizes(
     """
     sets = [expand_code_set(crosswalk, c).select(F.lit(c).alias("__disease"), F.col("code").alias("__code"))
             for c in codes]
-    code_map = F.broadcast(reduce(lambda a, b: a.unionByName(b), sets).distinct())
+    code_map = reduce(lambda a, b: a.unionByName(b), sets).distinct()
     hits = diagnoses.join(code_map, F.substring(col("icd_code"), 1, 3) == F.col("__code"), "inner").select(
         F.col("__disease").alias("icd_code"), "subject_id", "hadm_id"
     )

@@ -92,6 +92,9 @@ def experiment_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.experiment(train, test, "los_hours", "LinearRegression", features=cols[:-1])
 
 
+FOLDS = 5
+
+
 def stratified_folds(df: DataFrame, key_cols, label: str, n_folds: int = 5, seed: int = 0) -> DataFrame:
     """Add ``fold``: rows of each class dealt round-robin in seeded hash order."""
     sizes = {r[0]: r[1] for r in df.groupBy(col(label)).count().collect()}
@@ -112,10 +115,8 @@ def tuned_search(data: DataFrame, key: str, label: str, features, balance_seed:
     sizes = [r[1] for r in train.groupBy(col(label)).count().collect()]
     if len(sizes) < 2:
         return None
-    # Stratified folds need a member of every class in every fold.
-    n_folds = max(2, min(5, min(sizes)))
-    train = materialize(stratified_folds(train, [key], label, n_folds), "folds")
-    return {**models.grid_search(train, test, features, label, "fold", search_grid(), n_folds=n_folds),
+    train = materialize(stratified_folds(train, [key], label, FOLDS), "folds")
+    return {**models.grid_search(train, test, features, label, "fold", search_grid(), n_folds=FOLDS),
             "test": test, "features": features}
 
 
@@ -145,7 +146,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPORT_RESULT = ("row_label string, precision double, recall double, f1 double, support bigint, best_C double, "
-                 "best_penalty string, best_cv_f1 double, test_roc_auc double, roc_points bigint")
+                 "best_penalty string, best_cv_f1 double, test_roc_auc double, roc_points array<struct<threshold:double,fpr:double,tpr:double>>")
 
 
 def _report(spark: SparkSession, res: dict | None, label: str) -> DataFrame:
@@ -158,12 +159,14 @@ def _report(spark: SparkSession, res: dict | None, label: str) -> DataFrame:
     report = classification_report(scored.withColumn("__y", F.col("__label").cast("int")).withColumn(
         "__yhat", F.col("__prediction").cast("int")), "__y", "__yhat")
     auc = roc_auc(scored, "__label", "__p1", positive=1.0).first()[0]
-    curve_points = roc_curve(scored, "__label", "__prediction", positive=1.0).count()
+    # One point for each predicted class, and the origin.
+    points = roc_curve(scored, "__label", "__prediction", positive=1.0).select("threshold", "fpr", "tpr").collect()
+    curve = F.array(*[F.struct(*[F.lit(p[c]).cast("double").alias(c) for c in ("threshold", "fpr", "tpr")]) for p in points])
     best = res["best"]
     return report.select(
         "*", F.lit(float(best["C"])).alias("best_C"), F.lit(best["penalty"]).alias("best_penalty"),
         F.lit(float(res["best_cv_f1"])).alias("best_cv_f1"), F.lit(auc).cast("double").alias("test_roc_auc"),
-        F.lit(curve_points).cast("long").alias("roc_points"),
+        curve.alias("roc_points"),
     )
 
 
