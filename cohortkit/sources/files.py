@@ -42,6 +42,8 @@ _CSV_EXACT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+NULL_MARK = "\ue000"
+
 _SEPARATORS = {"csv": ",", "txt": "\t", "tsv": "\t"}
 _COMPRESSIONS = {"gz", "gzip", "bz2", "zst", "lz4", "snappy", "deflate"}
 
@@ -136,12 +138,13 @@ def ingest_delimited(
     return spark.read.parquet(out_path)
 
 
-def typed_scan(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
+def typed_scan(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", **options: str) -> DataFrame:
     """Read a delimited file with a declared schema. A value that does not parse as its
-    declared type fails the read (FAILFAST) instead of turning into NULL."""
+    declared type fails the read (FAILFAST) instead of turning into NULL. ``options`` are
+    further ones of Spark's CSV reader."""
     declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     return (
-        spark.read.options(**_CSV_EXACT)
+        spark.read.options(**_CSV_EXACT, **options)
         .option("sep", sep)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
@@ -165,16 +168,20 @@ def parquet_roundtrip(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write CSV with a header, keeping text exactly (spaces, quotes, non-ASCII)."""
-    df.write.mode("errorifexists").options(**_CSV_EXACT).csv(path)
+    df.write.mode("errorifexists").options(**_CSV_EXACT, **options).csv(path)
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as CSV with a header and read it back with its own schema."""
+    """Write ``df`` as CSV with a header and read it back with its own schema.
+
+    A private character marks NULL, so empty text stays empty text, and quoted line breaks
+    are read as part of their value. Such files can't be split, so parts are kept small.
+    """
     _check_not_reading(df, path)
-    write_csv(df, path)
-    return typed_scan(df.sparkSession, path, df.schema)
+    write_csv(df, path, nullValue=NULL_MARK, maxRecordsPerFile="1000000")
+    return typed_scan(df.sparkSession, path, df.schema, nullValue=NULL_MARK, multiLine="true")
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> DataFrame:

@@ -20,11 +20,14 @@ from cohortkit.session import work_path
 from cohortkit.sources.files import schema_of
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """``{data_dir}/{table}.parquet`` as a stream: a folder is watched for new files; a
-    single file is picked out of its folder by name."""
+    single file is picked out of its folder by name. A batch takes all files that have
+    arrived, or at most ``files_per_batch``."""
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema_of(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm, fs, p = _listing(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
