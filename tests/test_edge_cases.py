@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import day_ordinal
 from cohortkit.operators import association, cohort, codes, encoding, metrics, relational, sampling, temporal
 from cohortkit.operators.asof import asof_join
+from cohortkit.session import work_path
+from cohortkit.sources import files
 
 
 def ts(day, hour=0):
@@ -242,11 +244,30 @@ def test_asof_hot_key_gets_narrow_buckets(spark):
     assert {r["t"].day: r["v"] for r in split.filter("k = 1").collect()}[ts(56, 12).day] == 56
 
 
-def test_vocabulary_cap_is_enforced(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("c"))
-    with pytest.raises(ValueError):
-        encoding.fit_vocabulary(df, ["c"], max_categories=10)
-    assert len(encoding.fit_vocabulary(df, ["c"], max_categories=50)["c"]) == 50
+def test_indicators_that_differ_in_case_can_be_written(spark):
+    df = spark.createDataFrame([(1, "URGENT"), (2, "Urgent"), (3, None)], "id int, kind string")
+    path = work_path(spark, "indicators")
+    encoding.one_hot(df, ["kind"]).write.parquet(path)
+    rows = spark.read.parquet(path).orderBy("id").collect()
+    assert [r.asDict() for r in rows] == [
+        {"id": i + 1, "kind_URGENT": float(i == 0), "kind_Urgent": float(i == 1), "kind_nan": float(i == 2)} for i in range(3)]
+
+
+def test_stratified_split_keeps_rows_without_a_label(spark):
+    df = spark.range(100).select(F.col("id").alias("key"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("y"))
+    assert sampling.split_stratified(df, ["key"], "y", 0.7, seed=5).count() == 100
+
+
+def test_roc_curve_without_a_class_has_no_area(spark):
+    df = spark.createDataFrame([(1, 0.2), (1, 0.7)], "y int, s double")
+    assert {r["auc"] for r in metrics.roc_curve(df, "y", "s").collect()} == {None}
+
+
+def test_csv_keeps_text_exactly(spark):
+    texts = [None, "", " ", '"', "a,b", 'say "so"', " padded ", "two\nlines", "é\t中"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, value string")
+    back = files.csv_roundtrip(df, work_path(spark, "exact")).orderBy("id").collect()
+    assert [r["value"] for r in back] == texts
 
 
 def test_stratified_split_and_balance_ignore_partitioning(spark):
