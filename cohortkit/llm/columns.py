@@ -34,3 +34,12 @@ def fold(id_col: str, folds: int = 5) -> Column:
     """A document's fold: the crc32 of its id written as text, modulo ``folds``; a
     missing id counts as the empty text."""
     return F.crc32(F.coalesce(named(id_col).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def in_small_batches(texts: DataFrame, rows: int = 1000) -> DataFrame:
+    """``texts``, with the session set to hand Python tasks at most ``rows`` rows at a time:
+    whole texts are long, and workers keep the memory of their largest batch."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(texts.sparkSession.conf.get(name)) <= rows:
+        texts.sparkSession.conf.set(name, str(rows))
+    return texts

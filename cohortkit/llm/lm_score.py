@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm import text_arrays
-from cohortkit.llm.columns import fold, named, text_or_empty
+from cohortkit.llm.columns import fold, in_small_batches, named, text_or_empty
 from cohortkit.llm.ppm_model import ByteModel, compile_model, context_keys, count_contexts, normal_text
 from cohortkit.session import materialize
 
@@ -84,7 +84,7 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
         yield from ngrams.flush()
         yield from words.flush()
 
-    partial = texts.mapInArrow(run, "kind int, key long, n long")
+    partial = in_small_batches(texts).mapInArrow(run, "kind int, key long, n long")
     return materialize(partial.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
 
 
@@ -170,7 +170,7 @@ def score_texts(docs: DataFrame, learned: CorpusModel, text_col: str = "text") -
 
     plain = docs.select(text_or_empty(text_col), *[named(c) for c in others]).toDF("text", *[f"c{i}" for i in range(len(others))])
     kinds = "".join(f", c{i} {plain.schema[f'c{i}'].dataType.simpleString()}" for i in range(len(others)))
-    scored = materialize(plain.mapInArrow(
+    scored = materialize(in_small_batches(plain).mapInArrow(
         run, "own_row long, own_tokens long, own_known long, own_base double, own_score double, own_rare array<long>" + kinds), "scored")
     seen = F.coalesce("n", F.lit(0))
     looked_up = scored.select("own_row", F.explode("own_rare").alias("key")).join(learned.rare, "key", "left").groupBy("own_row").agg(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import text_arrays
 from cohortkit.llm.bit_filter import remove_keys, split_by_keys
-from cohortkit.llm.columns import named, text_or_empty
+from cohortkit.llm.columns import in_small_batches, named, text_or_empty
 from cohortkit.llm.components import connected_components
 from cohortkit.session import materialize
 
@@ -94,10 +94,12 @@ def pack_low_bits(low: np.ndarray) -> bytes:
 def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Similarity of every signature in ``a`` with every one in ``b``: the share of equal
     fields, less what chance alone would make equal."""
-    differ = a[:, None, :] ^ b[None, :, :]
-    differ |= differ >> np.uint64(1)
-    differ |= differ >> np.uint64(2)
-    differing = np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=2, dtype=np.int64)
+    differing = np.zeros((len(a), len(b)), np.int64)
+    for word in range(a.shape[1]):
+        differ = a[:, word, None] ^ b[None, :, word]
+        differ |= differ >> np.uint64(1)
+        differ |= differ >> np.uint64(2)
+        differing += np.bitwise_count(differ & np.uint64(0x1111111111111111))
     chance = 2.0**-BITS
     return (1 - differing / HASHES - chance) / (1 - chance)
 
@@ -178,7 +180,7 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
                 whole = [pa.array(x, pa.int64()) for x in (ids, n, a, b)]
                 yield pa.RecordBatch.from_arrays([*whole, listed], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.mapInArrow(run, SIGNED)
+    return in_small_batches(docs).mapInArrow(run, SIGNED)
 
 
 def _with_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -191,7 +193,7 @@ def _with_sets(docs: DataFrame, width: int) -> DataFrame:
             columns = [batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(packed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["node", "cluster", "shingles", "packed"])
 
-    return docs.mapInArrow(run, "node long, cluster long, shingles binary, packed binary")
+    return in_small_batches(docs).mapInArrow(run, "node long, cluster long, shingles binary, packed binary")
 
 
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
@@ -208,11 +210,12 @@ def _compare(rows: DataFrame, percent: int) -> DataFrame:
         held: list[tuple] = []
         for batch in batches:
             found = []
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and held[0][0] != row[0]:
-                    found += links(held)
-                    held = []
-                held.append(row)
+            for at in range(0, batch.num_rows, 500):
+                for row in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
+                    if held and held[0][0] != row[0]:
+                        found += links(held)
+                        held = []
+                    held.append(row)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
         if held and (found := links(held)):
@@ -230,9 +233,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links between documents whose sets overlap by ``percent`` or more) and ``kept``.
 
-    Texts without words are linked with nothing. Rows that repeat an id count as one
-    document that has all their texts. Rows without an id are linked with nothing, have no
-    ``component_id`` and are kept. An empty table gives an empty result.
+    Texts without words are linked with nothing. Rows that repeat an id are each placed by
+    their own text. Rows without an id are linked with nothing, have no ``component_id`` and
+    are kept. An empty table gives an empty result.
     """
     slim = docs.select(named(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
     signed = materialize(_sign(slim, width), "signed")
@@ -277,7 +280,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     linked = nodes.join(final, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     same_set = some.select("doc_id", "n_shingles", "set_a", "set_b").join(linked, ["set_a", "set_b"])
-    # One id may hold several texts: its documents share the smallest component among them.
     placed_rows = same_set.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
     rest = signed.filter("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return placed_rows.unionByName(rest).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -21,12 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.columns import named, text_or_empty
-from cohortkit.llm.token_encoder import shared_encoder
+from cohortkit.llm.columns import in_small_batches, named, text_or_empty
+from cohortkit.llm.token_encoder import TokenEncoder
 from cohortkit.llm.token_records import read_tokenizer
 
 UNITS = 64  # length classes per window
-BLOCK_TOKENS = 16_000_000
+BLOCK_TOKENS = 8_000_000
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
 
@@ -135,7 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 1024, end
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file: a few MB
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(shared.value)
+        encoder = TokenEncoder(shared.value)
         sequence = TaskContext.get().partitionId() << 33
         held: list[tuple] = []  # (doc_id, ids) of the open block
         pieces: list[tuple[int, int, int]] = []
@@ -174,7 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = 1024, end
         yield from rows(full + packed + split_tail(left, window))
 
     slim = docs.select(named(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-    return slim.mapInArrow(pack, SCHEMA)
+    return in_small_batches(slim).mapInArrow(pack, SCHEMA)
 
 
 def packing_plan(spark, data_dir: str) -> DataFrame:

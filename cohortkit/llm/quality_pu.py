@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm import text_arrays
-from cohortkit.llm.columns import fold, named, text_or_empty
+from cohortkit.llm.columns import fold, in_small_batches, named, text_or_empty
 
 SAMPLE_ROWS = 30_000
 THRESHOLD = 0.3
@@ -113,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
     texts = docs.select(named(id_col).alias("own_id"), text_or_empty(text_col).alias("text"))
     texts = texts.join(F.broadcast(drawn), F.col("own_id") == F.col("id")).select("id", F.col("label").cast("int"), "text")
-    rows = texts.mapInArrow(run, "id long, label int, features array<float>").toArrow().to_pandas().sort_values("id", kind="stable")
+    rows = in_small_batches(texts).mapInArrow(run, "id long, label int, features array<float>").toArrow().to_pandas().sort_values("id", kind="stable")
     good = rows["label"].to_numpy() == 1
     if not good.any():
         return QualityModel(np.zeros(CLASSES + 4), np.ones(CLASSES + 4), np.zeros(CLASSES + 4), 0.0)

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -41,9 +41,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Tex
     slice of its own. Missing texts are empty."""
     if len(texts) == 0:
         return
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if texts.null_count:
+        texts = texts.fill_null("")
     _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    bounds = np.frombuffer(offsets, width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
@@ -91,7 +93,7 @@ def words_of(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``data``: the difference of two running polynomial
     sums, shifted to the span's start, so equal words hash alike wherever they stand."""
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(20, (len(data) - 1).bit_length())
     up, down = _powers(size)
     with np.errstate(over="ignore"):
         sums = np.zeros(len(data) + 1, np.uint64)

@@ -28,8 +28,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.columns import named, text_or_empty
-from cohortkit.llm.token_encoder import shared_encoder
+from cohortkit.llm.columns import in_small_batches, named, text_or_empty
+from cohortkit.llm.token_encoder import TokenEncoder
 from cohortkit.session import work_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -90,7 +90,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open_folder(folder)
-        encoder = shared_encoder(shared.value)
+        encoder = TokenEncoder(shared.value)
         head = bytes([encoder.width])
         name, out, position, before = f"records/{uuid.uuid4().hex}.rec", None, 0, 0
         for batch in batches:
@@ -112,7 +112,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    ordered.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    in_small_batches(ordered).mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return docs.sparkSession.read.parquet(f"{folder}/index")
 
 
