@@ -36,7 +36,7 @@ def fold(id_col: str, folds: int = 5) -> Column:
     return F.crc32(F.coalesce(named(id_col).cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def in_small_batches(texts: DataFrame, rows: int = 1000) -> DataFrame:
+def in_small_batches(texts: DataFrame, rows: int = 400) -> DataFrame:
     """``texts``, with the session set to hand Python tasks at most ``rows`` rows at a time:
     whole texts are long, and workers keep the memory of their largest batch."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"

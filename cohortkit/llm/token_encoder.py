@@ -27,7 +27,7 @@ WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|
 # Line ends, ASCII, and marks and letters up to Latin Extended-B, whose classes are the same
 # in every Unicode version; not the raised digits and fractions among them.
 PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2013\u2014\u2018-\u201e\u2022\u2026\u20ac]*")
-MOST_PARTS = 1 << 20  # about 40 MB in each task
+MOST_PARTS = 1 << 19  # about 20 MB in each task
 
 
 def _byte_letters() -> list[str]:
