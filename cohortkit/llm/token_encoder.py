@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|
 # Line ends, ASCII, and marks and letters up to Latin Extended-B, whose classes are the same
 # in every Unicode version; not the raised digits and fractions among them.
 PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2013\u2014\u2018-\u201e\u2022\u2026\u20ac]*")
-MOST_PARTS = 1 << 19  # about 20 MB in each task
+MOST_PARTS = 1 << 21  # about 80 MB in each process
 
 
 def _byte_letters() -> list[str]:
@@ -147,6 +148,12 @@ class TokenEncoder:
                 yield np.append(ids, ids.dtype.type(end_id))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TokenEncoder:
+    """One encoder for all tasks of a process, so that they share the words met so far."""
+    return TokenEncoder(tokenizer_json)
+
+
 def id_width(tokenizer_json: str) -> int:
     """Bytes that hold any id of the vocabulary: 2 or 4."""
     described = json.loads(tokenizer_json)
