@@ -29,6 +29,7 @@ from cohortkit.llm import text_arrays
 from cohortkit.llm.bit_filter import remove_keys, split_by_keys
 from cohortkit.llm.columns import in_small_batches, named, text_or_empty
 from cohortkit.llm.components import connected_components
+from cohortkit.llm.process_memory import free_kept
 from cohortkit.session import materialize
 
 BANDS, ROWS, BITS = 36, 6, 4
@@ -164,6 +165,7 @@ def _sign(docs: DataFrame, width: int) -> DataFrame:
     """Each document's set size, a 128-bit digest of its set, and its band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             ids, rows = batch.column(0).to_pylist(), []
             for doc, s in zip(ids, shingle_sets(batch.column(1), width)):
@@ -187,6 +189,7 @@ def _with_sets(docs: DataFrame, width: int) -> DataFrame:
     """``(node, cluster, shingles, packed)`` of documents given with their text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             sets = list(shingle_sets(batch.column(2), width))
             packed = [pack_low_bits(minima(s)) if len(s) else b"" for s in sets]
@@ -207,6 +210,7 @@ def _compare(rows: DataFrame, percent: int) -> DataFrame:
             sets = [np.frombuffer(s, np.uint64) for s in shingles]
             return links_within(np.array(nodes), sets, _signatures(packed), known, np.flatnonzero(seeks), percent)
 
+        free_kept()
         held: list[tuple] = []
         for batch in batches:
             found = []

@@ -15,12 +15,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from cohortkit.llm.process_memory import kept
 from cohortkit.llm.text_arrays import TextSlice, hash_words, text_slices
 
 # The published word pattern of this tokenizer family, for texts that PLAIN accepts.
@@ -148,10 +148,9 @@ class TokenEncoder:
                 yield np.append(ids, ids.dtype.type(end_id))
 
 
-@lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str) -> TokenEncoder:
     """One encoder for all tasks of a process, so that they share the words met so far."""
-    return TokenEncoder(tokenizer_json)
+    return kept(tokenizer_json, lambda: TokenEncoder(tokenizer_json))
 
 
 def id_width(tokenizer_json: str) -> int:

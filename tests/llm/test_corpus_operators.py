@@ -312,3 +312,15 @@ def test_shards_move_only_to_a_new_one(spark):
     assert sorted(sizes.index) == [0, 1, 2] and 0.45 < sizes[2] / len(wide) < 0.55
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in wide.groupby("shard"))
     assert ((wide["grown"] == wide["shard"]) | (wide["grown"] == 4)).all() and (wide["grown"] == 4).any()
+
+
+def test_a_process_keeps_one_large_object():
+    from cohortkit.llm.process_memory import free_kept, kept
+
+    first = kept("a", lambda: [1])
+    assert kept("a", lambda: [2]) is first
+    assert kept("b", lambda: [3]) == [3]
+    assert kept("a", lambda: [4]) == [4]
+    free_kept()
+    assert kept("a", lambda: [5]) == [5]
+    free_kept()
