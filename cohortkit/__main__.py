@@ -16,6 +16,7 @@ from cohortkit.plans import (
     feature_jobs,
     file_jobs,
     omop_jobs,
+    profile_jobs,
     quality_jobs,
     steps,
     timeline,
@@ -23,7 +24,7 @@ from cohortkit.plans import (
 )
 from cohortkit.streaming import jobs as streams
 
-MODULES = (steps, timeline, codesets, cohort_jobs, feature_jobs, quality_jobs, omop_jobs, file_jobs, experiments,
+MODULES = (steps, timeline, codesets, cohort_jobs, feature_jobs, quality_jobs, omop_jobs, profile_jobs, file_jobs, experiments,
            trend_jobs, streams)
 
 

@@ -58,21 +58,27 @@ def medication_count(
     return out
 
 
-def parse_vitals(omr: DataFrame, bmi_prefix: str = "BMI", bp_prefix: str = "Blood Pressure") -> DataFrame:
-    """Numeric vitals from measurement rows: ``kind`` is ``bmi`` or ``bp``; the BMI value,
-    and the first two '/'-separated parts of a pressure, are read after stripping white
-    space, NULL when not a number. Other measurements are dropped."""
+def vital_values(bmi_prefix: str = "BMI", bp_prefix: str = "Blood Pressure") -> dict:
+    """Expressions over a measurement row: its ``kind`` (``bmi``, ``bp`` or NULL), the BMI
+    value, and the first two '/'-separated parts of a pressure, read after stripping white
+    space and NULL when not a number."""
     name, value = col("result_name"), col("result_value")
     is_bmi, is_bp = name.startswith(bmi_prefix), name.startswith(bp_prefix)
     parts = F.split(value, "/")
-    return omr.filter(is_bmi | is_bp).select(
-        col("subject_id"),
-        col("chartdate"),
-        F.when(is_bmi, F.lit("bmi")).otherwise(F.lit("bp")).alias("kind"),
-        F.when(is_bmi, lenient_number(value)).alias("bmi"),
-        F.when(~is_bmi, lenient_number(F.get(parts, 0))).alias("bp_systolic"),
-        F.when(~is_bmi, lenient_number(F.get(parts, 1))).alias("bp_diastolic"),
-    )
+    return {
+        "kind": F.when(is_bmi, F.lit("bmi")).when(is_bp, F.lit("bp")),
+        "bmi": F.when(is_bmi, lenient_number(value)),
+        "bp_systolic": F.when(~is_bmi, lenient_number(F.get(parts, 0))),
+        "bp_diastolic": F.when(~is_bmi, lenient_number(F.get(parts, 1))),
+    }
+
+
+def parse_vitals(omr: DataFrame, bmi_prefix: str = "BMI", bp_prefix: str = "Blood Pressure") -> DataFrame:
+    """Numeric vitals from measurement rows, as ``vital_values`` reads them. Other
+    measurements are dropped."""
+    name = col("result_name")
+    return omr.filter(name.startswith(bmi_prefix) | name.startswith(bp_prefix)).select(
+        col("subject_id"), col("chartdate"), *[v.alias(n) for n, v in vital_values(bmi_prefix, bp_prefix).items()])
 
 
 def nearest_measurement(

@@ -158,6 +158,65 @@ def omop_death(cohort: DataFrame) -> DataFrame:
     )
 
 
+def omop_condition(cohort: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """One condition_occurrence row per distinct (patient, stay, ``seq_num``) diagnosis of a
+    cohort stay, lasting from admission to discharge. No condition vocabulary is mapped."""
+    keys = ["subject_id", "hadm_id", "seq_num"]
+    codes = diagnoses.groupBy(*keys).agg(F.min("icd_code").alias("icd_code"))
+    stays = cohort.groupBy("subject_id", "hadm_id").agg(F.min(F.struct("admittime", "dischtime")).alias("t"))
+    rows = codes.join(stays.select("subject_id", "hadm_id", "t.*"), ["subject_id", "hadm_id"])
+    return rows.select(
+        surrogate_id(*keys).alias("condition_occurrence_id"),
+        col("subject_id").cast("bigint").alias("person_id"),
+        _lit_long(0).alias("condition_concept_id"),
+        col("admittime").cast("date").alias("condition_start_date"),
+        col("admittime").cast("timestamp_ntz").alias("condition_start_datetime"),
+        col("dischtime").cast("date").alias("condition_end_date"),
+        col("dischtime").cast("timestamp_ntz").alias("condition_end_datetime"),
+        _lit_long(0).alias("condition_type_concept_id"),
+        _lit_long(0).alias("condition_status_concept_id"),
+        _null("string").alias("stop_reason"),
+        _null("bigint").alias("provider_id"),
+        col("hadm_id").cast("bigint").alias("visit_occurrence_id"),
+        _null("bigint").alias("visit_detail_id"),
+        col("icd_code").alias("condition_source_value"),
+        _lit_long(0).alias("condition_source_concept_id"),
+        _null("string").alias("condition_status_source_value"),
+    )
+
+
+def omop_drug_exposure(cohort: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """One drug_exposure row per distinct prescription row of a cohort stay. No drug
+    vocabulary is mapped; the id is a hash of the whole row."""
+    rows = prescriptions.join(cohort.select("subject_id", "hadm_id"), ["subject_id", "hadm_id"], "left_semi")
+    start, stop = col("starttime"), col("stoptime")
+    return rows.distinct().select(
+        surrogate_id(*prescriptions.columns).alias("drug_exposure_id"),
+        col("subject_id").cast("bigint").alias("person_id"),
+        _lit_long(0).alias("drug_concept_id"),
+        start.cast("date").alias("drug_exposure_start_date"),
+        start.cast("timestamp_ntz").alias("drug_exposure_start_datetime"),
+        stop.cast("date").alias("drug_exposure_end_date"),
+        stop.cast("timestamp_ntz").alias("drug_exposure_end_datetime"),
+        stop.cast("date").alias("verbatim_end_date"),
+        _lit_long(0).alias("drug_type_concept_id"),
+        _null("string").alias("stop_reason"),
+        _null("int").alias("refills"),
+        _null("double").alias("quantity"),
+        _null("int").alias("days_supply"),
+        _null("string").alias("sig"),
+        _lit_long(0).alias("route_concept_id"),
+        _null("string").alias("lot_number"),
+        _null("bigint").alias("provider_id"),
+        col("hadm_id").cast("bigint").alias("visit_occurrence_id"),
+        _null("bigint").alias("visit_detail_id"),
+        col("drug").alias("drug_source_value"),
+        _lit_long(0).alias("drug_source_concept_id"),
+        col("route").alias("route_source_value"),
+        col("dose_unit_rx").alias("dose_unit_source_value"),
+    )
+
+
 def omop_tables(cohort: DataFrame) -> dict[str, DataFrame]:
     """The four OMOP tables of a cohort, by table name."""
     return {

@@ -14,11 +14,17 @@ from cohortkit.plans import cohorts
 from cohortkit.session import Tables, materialize, work_path
 
 
-def cohort_of(spark: SparkSession, data_dir: str, icd_code: str = "I50") -> DataFrame:
+def cohort_of(spark: SparkSession, data_dir: str, icd_code: str = "I50", groups=cohorts.FEATURE_GROUPS) -> DataFrame:
     """The lazy heart-failure cohort plan over the tables of ``data_dir``."""
     t = Tables(spark, data_dir)
-    return cohorts.build_cohort(t.diagnoses_icd, t.icd_crosswalk, t.patients, t.admissions, t.omr, t.prescriptions,
-                                icd_code=icd_code)
+    needs = {"patients": "demographics", "admissions": "admissions", "omr": "measurements", "prescriptions": "medication_count"}
+    tables = {table: getattr(t, table) for table, group in needs.items() if group in groups}
+    return cohorts.build_cohort(t.diagnoses_icd, t.icd_crosswalk, **tables, icd_code=icd_code, groups=groups)
+
+
+def cohort_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-failure stays of all ages with their admission and diagnosis count alone."""
+    return cohort_of(spark, data_dir, groups=("admissions", "diagnosis_count"))
 
 
 def build_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +77,18 @@ LEFT JOIN (SELECT hadm_id, count(*) AS n FROM prescriptions WHERE hadm_id IS NOT
 """
 
 
+STAYS_WITH_ADMISSION_SQL = """
+WITH codes AS (SELECT DISTINCT unnest([substr(icd9cm, 1, 3), substr(icd10cm, 1, 3)]) AS code FROM icd_crosswalk
+  WHERE starts_with(substr(icd10cm, 1, 3), 'I50')),
+s AS (SELECT DISTINCT subject_id, hadm_id FROM diagnoses_icd WHERE substr(icd_code, 1, 3) IN (SELECT code FROM codes WHERE code IS NOT NULL)
+  AND subject_id IS NOT NULL AND hadm_id IS NOT NULL)
+SELECT s.subject_id, s.hadm_id, a.* EXCLUDE (subject_id, hadm_id), a.dischtime - a.admittime AS los,
+  epoch_us(a.dischtime - a.admittime) / 3600e6 AS los_hours, d.n_diagnoses
+FROM s LEFT JOIN admissions a ON s.subject_id = a.subject_id AND s.hadm_id = a.hadm_id
+LEFT JOIN (SELECT hadm_id, count(seq_num) AS n_diagnoses FROM diagnoses_icd GROUP BY hadm_id) d ON s.hadm_id = d.hadm_id
+"""
+
+
 def converted_code_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surviving admissions of stays whose converted ICD-10 root contains I50."""
     t = Tables(spark, data_dir)

@@ -45,30 +45,49 @@ def cohort_stays(diagnoses: DataFrame, crosswalk: DataFrame, icd_code: str = "I5
     )
 
 
+# Feature groups of a cohort that a study can switch on or off.
+FEATURE_GROUPS = ("demographics", "admissions", "diagnosis_count", "measurements", "medication_count")
+
+
 def build_cohort(
     diagnoses: DataFrame,
     crosswalk: DataFrame,
-    patients: DataFrame,
-    admissions: DataFrame,
-    omr: DataFrame,
-    prescriptions: DataFrame,
+    patients: DataFrame | None = None,
+    admissions: DataFrame | None = None,
+    omr: DataFrame | None = None,
+    prescriptions: DataFrame | None = None,
     icd_code: str = "I50",
     root: bool = True,
     min_age: int = 18,
+    groups=FEATURE_GROUPS,
 ) -> DataFrame:
-    """Adult stays carrying ``icd_code`` with demographics, stay length, diagnosis count,
-    the BMI and blood pressure nearest to admission and the medication count."""
+    """Stays carrying ``icd_code`` with the chosen feature ``groups``: demographics (which
+    also keeps only patients of ``min_age`` or more), the admission with its length, the
+    diagnosis count, the BMI and blood pressure nearest to admission, and the medication
+    count. Tables of groups left out are not read. Measurements need admissions."""
+    groups = set(groups)
+    if groups - set(FEATURE_GROUPS):
+        raise ValueError(f"unknown feature groups: {sorted(groups - set(FEATURE_GROUPS))}")
+    if "measurements" in groups and "admissions" not in groups:
+        raise ValueError("measurements are matched by admission time, so they need the admissions group")
     visits = cohort_stays(diagnoses, crosswalk, icd_code, root)
-    demo = ops.derive_demographics(patients).select("subject_id", *PATIENT_COLUMNS)
-    visits = visits.join(demo, "subject_id", "inner").filter(col("age") >= min_age)
-    stays = length_of_stay(admissions)
-    visits = visits.join(stays, ["subject_id", "hadm_id"], "left")
-    visits = ops.diagnosis_count(visits, diagnoses)
-    visits = ops.closest_vitals(visits, omr, exact=False, dates=True)
-    visits = ops.medication_count(visits, prescriptions)
-    order = ["subject_id", "hadm_id", *PATIENT_COLUMNS, *[c for c in admissions.columns if c not in ("subject_id", "hadm_id")],
-             "los", "los_hours", "n_diagnoses", "chartdate_x", "bmi", "chartdate_y", "bp_systolic", "bp_diastolic",
-             "n_medications"]
+    order = ["subject_id", "hadm_id"]
+    if "demographics" in groups:
+        demo = ops.derive_demographics(patients).select("subject_id", *PATIENT_COLUMNS)
+        visits = visits.join(demo, "subject_id", "inner").filter(col("age") >= min_age)
+        order += PATIENT_COLUMNS
+    if "admissions" in groups:
+        visits = visits.join(length_of_stay(admissions), ["subject_id", "hadm_id"], "left")
+        order += [c for c in admissions.columns if c not in ("subject_id", "hadm_id")] + ["los", "los_hours"]
+    if "diagnosis_count" in groups:
+        visits = ops.diagnosis_count(visits, diagnoses)
+        order += ["n_diagnoses"]
+    if "measurements" in groups:
+        visits = ops.closest_vitals(visits, omr, exact=False, dates=True)
+        order += ["chartdate_x", "bmi", "chartdate_y", "bp_systolic", "bp_diastolic"]
+    if "medication_count" in groups:
+        visits = ops.medication_count(visits, prescriptions)
+        order += ["n_medications"]
     return visits.select(*order)
 
 

@@ -6,42 +6,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import codes, omop
 from cohortkit.plans.cohort_jobs import HEART_FAILURE_COHORT_SQL, cohort_of
-from cohortkit.session import materialize, work_path
+from cohortkit.session import Tables, materialize, work_path
 from cohortkit.sources.files import export_tables
 
 
-def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_of(spark, data_dir)
+def _cohort(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Cohort stays with demographics and the feature groups ``more``."""
+    return cohort_of(spark, data_dir, groups=("demographics", *more))
 
 
 def omop_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """One OMOP person row per cohort patient, from the earliest stay."""
-    return omop.omop_person(_cohort(spark, data_dir))
+    return omop.omop_person(_cohort(spark, data_dir, "admissions"))
 
 
 def omop_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One OMOP visit_occurrence row per cohort stay."""
-    return omop.omop_visit(_cohort(spark, data_dir))
+    return omop.omop_visit(_cohort(spark, data_dir, "admissions"))
 
 
 def omop_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """OMOP measurement rows for the BMI and pressures of each cohort stay."""
-    return omop.omop_measurement(_cohort(spark, data_dir))
+    return omop.omop_measurement(_cohort(spark, data_dir, "admissions", "measurements"))
 
 
 def omop_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """OMOP death rows of cohort patients who died in a stay with a known date of death."""
-    return omop.omop_death(_cohort(spark, data_dir))
+    return omop.omop_death(_cohort(spark, data_dir, "admissions"))
 
 
 def omop_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four OMOP tables written as CSV folders; one row per table with its count and
     whether it was written (empty tables are skipped)."""
-    cohort = materialize(_cohort(spark, data_dir), "cohort")
+    cohort = materialize(_cohort(spark, data_dir, "admissions", "measurements"), "cohort")
     out = export_tables(spark, omop.omop_tables(cohort), work_path(spark, "omop"))
     return out.select("table_name", "row_count", "written")
 
 
+def _exported(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """``table``, also written as a CSV folder with headers unless it is empty."""
+    table = materialize(table, name)
+    export_tables(spark, {name: table}, work_path(spark, "omop"))
+    return table
+
+
+def omop_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One OMOP condition_occurrence row per diagnosis of a cohort stay, exported as CSV."""
+    stays = _cohort(spark, data_dir, "admissions")
+    return _exported(spark, omop.omop_condition(stays, Tables(spark, data_dir).diagnoses_icd), "condition_occurrence")
+
+
+def omop_drug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One OMOP drug_exposure row per prescription of a cohort stay, exported as CSV."""
+    stays = _cohort(spark, data_dir)
+    return _exported(spark, omop.omop_drug_exposure(stays, Tables(spark, data_dir).prescriptions), "drug_exposure")
+
+
 def _case(column: str, mapping: dict) -> str:
     arms = " ".join(f"WHEN {column} = '{k}' THEN {v}" for k, v in mapping.items())
     return f"CAST(CASE {arms} ELSE 0 END AS BIGINT)"
@@ -85,3 +105,21 @@ SELECT subject_id AS person_id, {_case('gender', codes.GENDER_CONCEPTS)} AS gend
   race AS ethnicity_source_value, 0::BIGINT AS ethnicity_source_concept_id
 FROM firsts
 """
+
+OMOP_CONDITION_SQL = f"""
+WITH cohort AS ({HEART_FAILURE_COHORT_SQL}),
+s AS (SELECT subject_id, hadm_id, min(admittime) AS a, min(dischtime) AS z FROM cohort GROUP BY ALL)
+SELECT s.subject_id AS person_id, s.hadm_id AS visit_occurrence_id, min(d.icd_code) AS condition_source_value,
+  CAST(a AS DATE) AS condition_start_date, a AS condition_start_datetime, CAST(z AS DATE) AS condition_end_date,
+  z AS condition_end_datetime
+FROM s JOIN diagnoses_icd d ON s.subject_id = d.subject_id AND s.hadm_id = d.hadm_id
+GROUP BY s.subject_id, s.hadm_id, a, z, d.seq_num
+"""
+
+OMOP_DRUG_EXPOSURE_SQL = f"""
+WITH cohort AS (SELECT DISTINCT subject_id, hadm_id FROM ({HEART_FAILURE_COHORT_SQL}))
+SELECT subject_id AS person_id, hadm_id AS visit_occurrence_id, starttime AS drug_exposure_start_datetime,
+  stoptime AS drug_exposure_end_datetime, CAST(stoptime AS DATE) AS verbatim_end_date, drug AS drug_source_value,
+  route AS route_source_value, dose_unit_rx AS dose_unit_source_value
+FROM (SELECT DISTINCT * FROM prescriptions) SEMI JOIN cohort USING (subject_id, hadm_id)
+"""
