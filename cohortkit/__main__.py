@@ -21,10 +21,11 @@ from cohortkit.plans import (
     steps,
     timeline,
     trend_jobs,
+    utility_jobs,
 )
 from cohortkit.streaming import jobs as streams
 
-MODULES = (steps, timeline, codesets, cohort_jobs, feature_jobs, quality_jobs, omop_jobs, profile_jobs, file_jobs, experiments,
+MODULES = (steps, timeline, codesets, cohort_jobs, feature_jobs, quality_jobs, omop_jobs, profile_jobs, utility_jobs, file_jobs, experiments,
            trend_jobs, streams)
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cohortkit.plans import cohort_jobs, cohorts, omop_jobs, profile_jobs
+from cohortkit.plans import cohort_jobs, cohorts, omop_jobs, profile_jobs, utility_jobs
 from helpers import assert_same, duck
 
 CASES = [
@@ -52,3 +52,15 @@ def test_marginal_gaps(spark):
     assert swapped == {"kind": 0.5, "x": 0.5}
     assert {r["gap"] for r in profile_jobs.marginal_gaps(a, a.union(a), ["kind"]).collect()} == {0.0}
     assert {r["gap"] for r in profile_jobs.marginal_gaps(a, b.limit(0), ["kind"]).collect()} == {None}
+
+
+def test_training_comparison(spark):
+    # Made-up rows: death follows age on the real side; synthetic rows hold one class.
+    real = spark.range(40).selectExpr("id", "if(id = 39, NULL, id) AS age", "if(id % 2 = 0, 'M', 'm') AS gender", "int(id >= 20) AS died")
+    twin, survivors = real.drop("id"), real.drop("id").withColumn("died", real["died"] * 0)
+    rows = {r["trained_on"]: r for r in utility_jobs.compare_training(real, twin, "id", "died", ["gender"]).collect()}
+    assert rows["real"]["n_train"] == 27 and rows["synthetic"]["n_train"] == 39
+    assert rows["real"]["n_test"] == rows["synthetic"]["n_test"] == 12
+    assert rows["real"]["roc_auc"] > 0.9 and rows["synthetic"]["roc_auc"] > 0.9
+    rows = {r["trained_on"]: r for r in utility_jobs.compare_training(real, survivors, "id", "died", ["gender"]).collect()}
+    assert rows["synthetic"]["roc_auc"] is None and rows["real"]["roc_auc"] > 0.9
