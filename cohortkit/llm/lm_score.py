@@ -1,9 +1,8 @@
 """Score documents with a byte-context model and a word baseline learned from a corpus.
 
-One pass counts the words and the byte n-grams of all training texts. The most frequent
-n-grams, up to a fixed number, make the model that every task loads. Of the words, a fixed
-number of the most frequent travels with it; all rarer ones are looked up by a join, so the
-baseline uses the exact count of every word.
+One pass counts the words and the byte n-grams of all training texts. Every task loads a
+fixed number of the most frequent n-grams and words; all rarer ones are looked up by joins,
+so both scores use every n-gram and every word of the corpus, however large it is.
 """
 
 from __future__ import annotations
@@ -14,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm import text_arrays
 from cohortkit.llm.columns import fold, in_small_batches, named, text_or_empty
-from cohortkit.llm.ppm_model import ByteModel, compile_model, context_keys, count_contexts, normal_text
+from cohortkit.llm.ppm_model import DEPTH, ByteModel, compile_model, context_keys, count_contexts, normal_text, table_of
 from cohortkit.session import materialize
 
 # Sizes of what each task loads: about 100 MB and 16 MB.
@@ -88,9 +87,10 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
     return materialize(partial.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
 
 
-def _most_frequent(counts: DataFrame, kind: int, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """The keys of ``kind`` above some frequency, ``most`` of them at the most, and the rest."""
-    own = counts.filter(F.col("kind") == kind).withColumn("level", F.floor(F.log2("n") * 16))
+def _most_frequent(counts: DataFrame, value: str, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The keys above some frequency ``n``, ``most`` of them at the most, with their
+    ``value``, and the rest."""
+    own = counts.withColumn("level", F.floor(F.log2("n") * 16))
     sizes = {r["level"]: r["count"] for r in own.groupBy("level").count().collect()}
     least, total = max(sizes, default=0) + 1, 0
     for level in sorted(sizes, reverse=True):
@@ -98,18 +98,61 @@ def _most_frequent(counts: DataFrame, kind: int, most: int) -> tuple[np.ndarray,
         if total > most:
             break
         least = level
-    top = own.filter(F.col("level") >= least).select("key", "n").toArrow()
-    keys, n = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    top = own.filter(F.col("level") >= least).select("key", value).toArrow()
+    keys, values = top["key"].to_numpy().view(np.uint64), top[value].to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order], own.filter(F.col("level") < least).select("key", "n")
+    return keys[order], values[order], own.filter(F.col("level") < least).select("key", value)
+
+
+def _model_table(ngrams: DataFrame) -> DataFrame:
+    """``(key, n, value)``: what ``compile_model`` puts into its table, for n-grams that stay
+    distributed. A context has at most 256 following bytes, so no group is large."""
+    order = F.expr("shiftrightunsigned(key, 56) - 1")
+    bits = "(shiftleft(1L, cast(8 * places as int)) - 1)"
+    context = F.expr(f"shiftrightunsigned(key, 8) & {bits} | shiftleft(128L + places, 56)")
+    followers = Window.partitionBy("context")
+    chances = materialize(ngrams.withColumn("places", order).withColumn("context", context).withColumn(
+        "chance", (F.col("n") - 0.5) / F.sum("n").over(followers)), "chances")
+    shorter = chances.select(F.col("key").alias("shorter"), F.col("chance").alias("ruled_out"))
+    escape = 0.5 * F.count(F.lit(1)) / F.sum("n")
+    escapes = chances.filter("places > 0").withColumn("shorter", F.expr(f"key & {bits} | shiftleft(places, 56)")).join(
+        shorter, "shorter").groupBy("context").agg(
+        F.sum("n").alias("n"), F.log10(escape / F.greatest(1 - F.sum("ruled_out"), F.lit(1e-9))).alias("value"))
+    return materialize(chances.select("key", "n", F.log10("chance").alias("value")).union(escapes), "model")
+
+
+def _byte_values(asked: DataFrame, table: DataFrame) -> DataFrame:
+    """``(key, value, seen)``: for distinct ``context_keys``, the log10 probability of the byte,
+    or if it was never ``seen``, of the escapes that lead to no context at all."""
+    # From the longest context down: the n-gram, then the escape from its context.
+    steps = []
+    for order in range(DEPTH + 1):
+        steps.append((2 * order + 1, f"key & {(1 << 8 * (order + 1)) - 1}L | {(order + 1) << 56}L"))
+        if order:
+            steps.append((2 * order, f"shiftrightunsigned(key, 8) & {(1 << 8 * order) - 1}L | shiftleft({0x80 + order}L, 56)"))
+    look = lambda own: asked.select("key", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("step"), F.expr(e).alias("sought")) for k, e in own])).alias("s")).select("key", "s.*")
+    rows = table.select(F.col("key").alias("sought"), "value")
+    # Many keys share the same last byte or two. Of those there are at most 65,792 n-grams
+    # and 256 contexts, which go to every task.
+    short = F.expr("shiftrightunsigned(sought, 56)").isin(1, 2, 0x81)
+    found = look(steps[:3]).join(F.broadcast(rows.filter(short)), "sought").unionByName(
+        look(steps[3:]).join(rows.filter(~short), "sought"))
+    each = found.groupBy("key").agg(F.collect_list(F.struct("step", "value")).alias("found"))
+    last = F.array_max(F.transform(F.filter("found", lambda x: x["step"] % 2 == 1), lambda x: x["step"]))
+    each = each.withColumn("last", F.coalesce(last, F.lit(0)))
+    taken = F.filter("found", lambda x: x["step"] >= F.col("last"))
+    return each.select("key", F.aggregate(taken, F.lit(0.0), lambda t, x: t + x["value"]).alias("value"), (F.col("last") > 0).alias("seen"))
 
 
 @dataclass
 class CorpusModel:
-    """What was learned: the byte model, frequent words with their counts, the table of rarer
-    words, and the numbers of tokens and of distinct tokens in training."""
+    """What was learned: the byte model, the table of all n-grams if the model holds only
+    the most frequent, frequent words with their counts, the table of rarer words, and the
+    numbers of tokens and of distinct tokens in training."""
 
     model: ByteModel
+    ngrams: DataFrame | None
     words: np.ndarray
     word_counts: np.ndarray
     rare: DataFrame
@@ -120,11 +163,18 @@ class CorpusModel:
 def learn(training: DataFrame, text_col: str = "text") -> CorpusModel:
     """Learn from all texts of ``training``; a missing text is empty."""
     counts = corpus_counts(training.select(text_or_empty(text_col)))
-    # N-grams seen once say more about their text than about the language.
-    model = compile_model(*_most_frequent(counts.filter("n > 1"), NGRAM, MODEL_NGRAMS)[:2])
-    words, n, rare = _most_frequent(counts, WORD, FREQUENT_WORDS)
+    ngrams, table = counts.filter(F.col("kind") == NGRAM).select("key", "n"), None
+    if ngrams.count() <= MODEL_NGRAMS:
+        model = compile_model(*_most_frequent(ngrams, "n", MODEL_NGRAMS)[:2])
+    else:
+        table = _model_table(ngrams)
+        longest = table.filter(F.expr("shiftrightunsigned(key, 56)") == DEPTH + 1)
+        single = ngrams.filter(F.expr("shiftrightunsigned(key, 56)") == 1).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
+        unseen = np.log10(0.5 * single["v"] / single["n"] / max(256 - single["v"], 1))
+        model = table_of(*_most_frequent(longest, "value", MODEL_NGRAMS)[:2], float(unseen))
+    words, n, rare = _most_frequent(counts.filter(F.col("kind") == WORD), "n", FREQUENT_WORDS)
     sums = counts.filter(F.col("kind") == WORD).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    return CorpusModel(model, words, n, rare, sums["n"] or 0, sums["v"])
+    return CorpusModel(model, table, words, n, rare, sums["n"] or 0, sums["v"])
 
 
 def score_texts(docs: DataFrame, learned: CorpusModel, text_col: str = "text") -> DataFrame:
@@ -137,6 +187,7 @@ def score_texts(docs: DataFrame, learned: CorpusModel, text_col: str = "text") -
     """
     others = [c for c in docs.columns if c != text_col]
     base = 0.5 * (learned.distinct + 1) + learned.tokens
+    whole = learned.ngrams is None
     # Bounded by the two sizes above.
     shared = docs.sparkSession.sparkContext.broadcast((learned.model, learned.words, np.log10((learned.word_counts + 0.5) / base)))
 
@@ -155,27 +206,39 @@ def score_texts(docs: DataFrame, learned: CorpusModel, text_col: str = "text") -
                 rare = np.flatnonzero(~known[place])
                 rare = rare[np.argsort(doc[rare], kind="stable")]
                 ends = np.cumsum([0, *np.bincount(doc[rare], minlength=docs_here)]).astype(np.int32)
+                keys, begins = context_keys(_texts(part))
+                if whole:
+                    score, missing, missed = model.score(keys, begins), keys[:0], np.zeros(docs_here, int)
+                else:
+                    score, missing, missed = model.score_held(keys, begins)
                 columns = [
                     pa.array(np.arange(row, row + docs_here)),
                     pa.array(np.bincount(doc, minlength=docs_here)),
                     pa.array(np.bincount(doc, known[place], docs_here).astype(np.int64)),
                     pa.array(np.bincount(doc, value[place], docs_here)),
-                    pa.array(model.score(*context_keys(_texts(part)))),
+                    pa.array(score),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *missed]).astype(np.int32)), pa.array(missing.view(np.int64))),
                 ]
                 row += docs_here
                 kept = batch.slice(part.first, docs_here).columns[1:]
-                names = ["own_row", "own_tokens", "own_known", "own_base", "own_score", "own_rare"]
+                names = ["own_row", "own_tokens", "own_known", "own_base", "own_score", "own_rare", "own_missing"]
                 yield pa.RecordBatch.from_arrays([*columns, *kept], [*names, *(f"c{i}" for i in range(len(kept)))])
 
     plain = docs.select(text_or_empty(text_col), *[named(c) for c in others]).toDF("text", *[f"c{i}" for i in range(len(others))])
     kinds = "".join(f", c{i} {plain.schema[f'c{i}'].dataType.simpleString()}" for i in range(len(others)))
     scored = materialize(in_small_batches(plain).mapInArrow(
-        run, "own_row long, own_tokens long, own_known long, own_base double, own_score double, own_rare array<long>" + kinds), "scored")
+        run, "own_row long, own_tokens long, own_known long, own_base double, own_score double, own_rare array<long>, own_missing array<long>" + kinds), "scored")
     seen = F.coalesce("n", F.lit(0))
     looked_up = scored.select("own_row", F.explode("own_rare").alias("key")).join(learned.rare, "key", "left").groupBy("own_row").agg(
         F.sum(F.log10((seen + 0.5) / F.lit(float(base)))).alias("more_base"), F.sum((seen > 0).cast("long")).alias("more_known"))
-    return scored.drop("own_rare").join(looked_up, "own_row", "left").select(
+    if not whole:
+        asked = scored.select("own_row", F.explode("own_missing").alias("key"))
+        unseen = F.when(F.coalesce("seen", F.lit(False)), 0.0).otherwise(learned.model.unseen)
+        more = asked.join(_byte_values(asked.select("key").distinct(), learned.ngrams), "key", "left").groupBy("own_row").agg(
+            F.sum(F.coalesce("value", F.lit(0.0)) + unseen).alias("more_score"))
+        scored = scored.join(more, "own_row", "left").withColumn("own_score", F.col("own_score") + F.coalesce("more_score", F.lit(0.0)))
+    return scored.drop("own_rare", "own_missing").join(looked_up, "own_row", "left").select(
         *[F.col(f"c{i}").alias(c) for i, c in enumerate(others)],
         F.col("own_tokens").alias("n_tokens"),
         (F.col("own_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

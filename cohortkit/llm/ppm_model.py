@@ -99,6 +99,17 @@ class ByteModel:
         total[sought] += self.unseen
         return np.add.reduceat(total, starts) if len(starts) else np.zeros(0)
 
+    def score_held(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a table that holds only some n-grams of full length: each text's log10
+        probability of the bytes whose n-gram is held, the ``keys`` of all others, and how
+        many of them each text has."""
+        at = self.find(at_order(keys, DEPTH))
+        missing = at < 0
+        if not len(starts):
+            return np.zeros(0), keys, np.zeros(0, int)
+        held = np.where(missing, 0, self.values[at].astype(float))
+        return np.add.reduceat(held, starts), keys[missing], np.add.reduceat(missing.astype(int), starts)
+
 
 def _slot(keys: np.ndarray, size: int) -> np.ndarray:
     with np.errstate(over="ignore"):
@@ -117,6 +128,14 @@ def _filled(keys: np.ndarray) -> np.ndarray:
     return slots
 
 
+def table_of(keys: np.ndarray, values: np.ndarray, unseen: float) -> ByteModel:
+    """A table of distinct n-grams whose values are known."""
+    model = ByteModel(_filled(keys), np.zeros(0, np.float32), unseen)
+    model.values = np.zeros(len(model.slots), np.float32)
+    model.values[model.find(keys)] = values
+    return model
+
+
 def compile_model(keys: np.ndarray, counts: np.ndarray) -> ByteModel:
     """Build the model from distinct n-grams and their counts. Whenever an n-gram is given,
     the same one without its first byte must be too, as is so when all n-grams with some

@@ -304,6 +304,21 @@ def test_scores_use_exact_word_counts(docs, texts, empty, monkeypatch):
     assert lm_score.score_texts(docs, nothing).filter("n_known = 0 AND score < 0").count() == len(texts)
 
 
+def test_scores_use_every_ngram(docs, monkeypatch):
+    """Scores don't depend on how many n-grams a task holds, and those seen once count."""
+    training = docs.filter("doc_id % 2 = 1 AND doc_id < 1007")
+    score = lambda: {r["doc_id"]: r["score"] for r in lm_score.score_texts(docs, lm_score.learn(training)).collect()}
+    whole = score()
+    texts = [lm_score.normal_text((r["text"] or "").encode()) for r in training.collect()]
+    local = ppm_model.compile_model(*ppm_model.count_contexts(ppm_model.context_keys(texts)[0]))
+    for most in (0, 200):
+        monkeypatch.setattr(lm_score, "MODEL_NGRAMS", most)
+        found = score()
+        for r in docs.collect():
+            own = local.score(*ppm_model.context_keys([lm_score.normal_text((r["text"] or "").encode())]))[0]
+            assert whole[r["doc_id"]] == pytest.approx(own, rel=1e-5) and found[r["doc_id"]] == pytest.approx(own, rel=1e-5)
+
+
 def test_shards_move_only_to_a_new_one(spark):
     table = spark.range(5000).withColumnRenamed("id", "doc_id").union(spark.createDataFrame([(None,), (None,)], "doc_id long"))
     wide = rendezvous.assign_shards(table, "doc_id", [1, 1, 2, 0]).withColumn(
