@@ -1,20 +1,29 @@
-"""Remove passages that repeat across or within documents, by windows of three lines.
+"""Remove passages that repeat across or within documents, by windows of three lines and
+by runs of words.
 
 Every run of three consecutive lines is hashed. Windows that occur more than once keep
 their first occurrence, in order of document id and position; the lines that the others
 cover are merged into ranges and cut out. A line that is cut always survives where the
 earliest of its repeated windows stands.
+
+Passages that start or end inside a line are found by runs of ``RUN`` words. Runs start at
+words picked by their hash, the smallest of every ``REACH`` in a row, so two texts that
+share ``RUN + REACH - 1`` words share a run, wherever the passage stands in them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.bit_filter import split_by_keys
 from cohortkit.llm.columns import named, private_prefix, text_or_empty, without
+from cohortkit.session import materialize
 
 LINES = 3
+RUN = 26
+REACH = 25
+SPACE = "[ \\t\\r\\n]"
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -34,13 +43,47 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("digest"),
         F.posexplode(F.transform(zipped, keys)).alias("at", "w"),
     ).filter("w IS NOT NULL").select(F.struct("id", "digest", "at").alias("place"), "w.a", "w.b")
+    return _later_ranges(windows, LINES)
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Like ``repeated_ranges``, with ranges of word numbers. A word ends at each space, tab
+    or line break, so words may be empty; runs of empty words alone don't count."""
+
+    def starts(marks):
+        ahead = F.sequence(F.lit(0), F.greatest(F.size(marks) - REACH, F.lit(0)))
+        least = F.transform(ahead, lambda i: F.array_min(F.slice(marks, i + 1, REACH)))
+        return F.transform(F.array_distinct(least), lambda m: F.pmod(m, F.lit(1 << 31)).cast("int"))
+
+    def runs(words):
+        marks = F.transform(F.slice(words, 1, F.size(words) - RUN + 1), lambda w, i: F.hash(w).cast("long") * (1 << 31) + i)
+        keys = lambda at: _with(F.slice(words, at + 1, RUN), lambda run: F.struct(
+            at.alias("at"), F.xxhash64(run).alias("a"), F.xxhash64(F.lit(1), run).alias("b")))
+        return F.when(F.size(words) >= RUN, F.transform(_with(marks, starts), keys))
+
+    found = docs.select(
+        named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("digest"),
+        F.explode(_with(F.split(text_or_empty(text_col), SPACE), runs)).alias("w"))
+    windows = found.select(F.struct("id", "digest", "w.at").alias("place"), "w.a", "w.b").filter(
+        F.col("a") != F.xxhash64(F.array_repeat(F.lit(""), RUN)))
+    # Read more than once, and costly to find.
+    return _later_ranges(materialize(windows, "runs"), RUN)
+
+
+def _later_ranges(windows: DataFrame, width: int) -> DataFrame:
+    """The merged ranges of all windows ``(place, a, b)`` but the first of each key."""
     # A window within a repeated row has the same place, and is no later occurrence.
     first = windows.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
     later = windows.join(first, ["a", "b"]).filter("place > first").select("place.*").distinct()
     order = Window.partitionBy("id", "digest").orderBy("at")
-    apart = later.withColumn("new", (F.col("at") > F.lag("at", 1, -LINES - 1).over(order) + LINES).cast("int"))
+    apart = later.withColumn("new", (F.col("at") > F.lag("at", 1, -width - 1).over(order) + width).cast("int"))
     merged = apart.withColumn("range", F.sum("new").over(order)).groupBy("id", "digest", "range").agg(
-        F.min("at").alias("from"), (F.max("at") + LINES - 1).alias("to"))
+        F.min("at").alias("from"), (F.max("at") + width - 1).alias("to"))
     return merged.groupBy("id", "digest").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
 
@@ -52,8 +95,23 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     column named ``removed_lines`` is replaced.
     """
     docs = without(docs, "removed_lines")
+    return _cut(docs, repeated_ranges(docs, id_col, text_col), id_col, text_col, "\n", "\n", "removed_lines")
+
+
+def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated runs of words cut from their text, and ``removed_words``.
+
+    Of a repeated passage, fewer than ``REACH`` words may stay at each end. What stays keeps
+    its spaces and line breaks. Otherwise like ``drop_repeated_passages``.
+    """
+    docs = without(docs, "removed_words")
+    return _cut(docs, repeated_runs(docs, id_col, text_col), id_col, text_col, f"(?<={SPACE})", "", "removed_words")
+
+
+def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, between: str, glue: str, count: str) -> DataFrame:
+    """``docs`` without the ``ranges`` of their text's parts, which are split at ``between``
+    and joined by ``glue``, and the number of parts cut as ``count``."""
     p = private_prefix(docs)
-    ranges = repeated_ranges(docs, id_col, text_col)
     cut = ranges.select(F.xxhash64("id", "digest").alias(p + "key"), F.col("id").alias(p + "id"), F.col("digest").alias(p + "digest"),
                         F.col("ranges").alias(p + "ranges"))
     digest = F.xxhash64(text_or_empty(text_col))
@@ -62,15 +120,16 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     joined = hits.join(cut, same, "left")
     stays = lambda line, at: ~F.exists(F.col(p + "ranges"), lambda r: (r["from"] <= at) & (at <= r["to"]))
     text = F.when(F.col(p + "ranges").isNull(), named(text_col)).otherwise(
-        F.array_join(F.filter(F.split(named(text_col), "\n"), stays), "\n"))
+        F.array_join(F.filter(F.split(named(text_col), between), stays), glue))
     removed = F.aggregate(p + "ranges", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
     rows = joined.select(
         *[text.alias(c) if c == text_col else named(c) for c in docs.columns],
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
-    return clean.withColumn("removed_lines", F.lit(0)).unionByName(rows)
+        F.coalesce(removed, F.lit(0)).alias(count))
+    return clean.withColumn(count, F.lit(0)).unionByName(rows)
 
 
 def passage_report(spark, data_dir: str) -> DataFrame:
     """Every document's text without repeated passages, and how many lines were cut."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return drop_repeated_passages(docs.select("doc_id", "text")).select("doc_id", "removed_lines", "text")
+    by_lines = materialize(drop_repeated_passages(docs.select("doc_id", "text")), "passages")
+    return drop_repeated_runs(by_lines).select("doc_id", "removed_lines", "text")

@@ -275,6 +275,31 @@ def test_repeated_passages(docs, texts, empty):
     assert passage_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_passages_inside_lines(spark, tmp_path):
+    """A shared passage of 50 words is found in texts of one line, and wrapped otherwise."""
+    r = random.Random(8)
+    prose = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    shared = [prose(50) for _ in range(40)]
+    rows, parts = [], {}
+    for k, passage in enumerate(shared):
+        for copy, glue in enumerate((" ", "\n" if k % 2 else " ")):
+            before, after = prose(r.randrange(40)), prose(r.randrange(1, 40))
+            parts[2 * k + copy] = (before, passage, after)
+            rows.append((2 * k + copy, " ".join([*before, glue.join(passage), *after])))
+    rows += [(1000, None), (1001, " " * 500), (1002, " ".join(prose(25)))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {x["doc_id"]: x["text"] for x in passage_dedup.passage_report(spark, str(tmp_path)).collect()}
+    for i, text in rows:
+        if i >= 1000 or i % 2 == 0:
+            assert found[i] == text
+        else:
+            before, passage, after = parts[i]
+            left = found[i].split()
+            kept = left[len(before) : len(left) - len(after)]
+            assert left[: len(before)] == before and left[len(left) - len(after) :] == after
+            assert len(kept) <= 24 and set(kept) <= set(passage)
+
+
 def test_byte_model_is_a_distribution():
     r = random.Random(6)
     lines = [ppm_model.normal_text(" ".join(r.choice(["the", "then", "other", "ten"]) for _ in range(30)).encode()) for _ in range(50)]
