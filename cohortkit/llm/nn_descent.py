@@ -166,8 +166,9 @@ def nearest_neighbours(table: DataFrame, queried, nearest: int = 5, id_col: str
     ``queried`` on its ``id``, the ``nearest`` other rows found by largest cosine, best
     first, equal scores by smaller id.
 
-    Equal vectors share one place in the graph, and each of their rows is a candidate. Rows
-    without a usable vector take no part. Ids should be unique; rows that repeat one count
+    Vectors equal in half precision share one place in the graph. Where a place is found, all
+    its vectors are scored exactly, so work grows with the square of a group of vectors that
+    differ only slightly; of vectors equal in full, few rows are needed. Rows without a usable vector take no part. Ids should be unique; rows that repeat one count
     as one candidate with their best score.
     """
     rows = materialize(usable_vectors(table, id_col, vector_col), "vectors")
@@ -177,11 +178,11 @@ def nearest_neighbours(table: DataFrame, queried, nearest: int = 5, id_col: str
     asked = rows.filter(queried).join(nodes, "code").select(F.col("id").alias("query"), "node", "code").dropDuplicates(["query"])
     found = greedy_search(asked, vectors, graph)
     # Of equal vectors, only the smallest ids can be among the nearest; one may be the query.
-    members = rows.join(nodes, "code").select("node", "id").distinct()
-    members = members.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("id"))).filter(
+    members = rows.join(nodes, "code").select("node", "id", "vector").distinct()
+    members = members.withColumn("rank", F.row_number().over(Window.partitionBy("node", "vector").orderBy("id"))).filter(
         F.col("rank") <= nearest + 1).drop("rank")
-    pairs = found.withColumnRenamed("id", "node").join(members, "node").filter("query <> id").select("query", "id")
-    exact = pairs.join(rows.select("id", "vector"), "id").join(
+    pairs = found.withColumnRenamed("id", "node").join(members, "node").filter("query <> id")
+    exact = pairs.join(
         rows.select(F.col("id").alias("query"), F.col("vector").alias("own")), "query")
     scored = exact.select("query", "id", F.pandas_udf(_cosine, "double")("own", "vector").alias("score")).groupBy("query", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")

@@ -260,6 +260,22 @@ def test_neighbours_of_equal_and_odd_vectors(spark):
     assert nn_descent.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_among_nearly_equal_vectors(spark):
+    r = np.random.default_rng(9)
+    vectors = (r.normal(size=16) * (1 + 3e-5 * r.normal(size=(200, 16)))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {}
+    for x in nn_descent.nearest_neighbours(table, F.col("id") % 20 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(x["query_id"], []).append(x["vec_id"])
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 200, 20):
+        scores = unit @ unit[q]
+        scores[q] = -2
+        hits += len(set(found[q]) & set(np.argsort(-scores)[:5].tolist()))
+    assert hits >= 45
+
+
 def test_repeated_passages(docs, texts, empty):
     first, cut = set(), {}
     for i in sorted(texts):
