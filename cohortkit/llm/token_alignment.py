@@ -30,13 +30,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohortkit.llm.columns import named, text_or_empty
-from cohortkit.llm.process_memory import kept
+from cohortkit.llm.process_memory import free_kept, kept
 from cohortkit.llm.text_arrays import TextSlice, text_slices
 from cohortkit.llm.token_encoder import TokenEncoder, _PartIds
 from cohortkit.llm.token_records import read_tokenizer
 from cohortkit.session import materialize
 
 PIECE_FILE = "piece_bpe_32k.model"
+BATCH_ROWS = 200
 PIECE_WORK = 1 << 16  # token ends merged at a time
 GROUPS = "a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
 
@@ -99,6 +100,13 @@ class PieceEncoder(TokenEncoder):
         return self.by_word and "  " not in text and text[-1:] != " "
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_ROWS``, as working memory follows them."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def cut_merge(a: np.ndarray, b: np.ndarray, work: int = PIECE_WORK) -> tuple[np.ndarray, np.ndarray]:
     """Where each piece of the merge of two ascending arrays starts and ends in both of them,
     equal values of ``a`` coming first. All pieces but the last take ``work`` values."""
@@ -167,7 +175,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = ("aligned", hash(tokenizer_json), hash(piece_model))
         a, b = kept(key, lambda: (ByteLevelEncoder(tokenizer_json), PieceEncoder(piece_model)))
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = batch.column(1)
             nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
             spaced = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(nothing, texts, space))
@@ -188,13 +196,17 @@ def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """``(a_id, b_id, links)``: how often each pair of ids ends together. Tasks count their own
-    rows first, so a pair moves once a batch, however common it is."""
+    rows first, so a pair moves about once a task, however common it is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        free_kept()
+        pairs, links = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in _few_rows(batches):
             a, b = _links(batch)
-            pairs, links = np.unique(a << 32 | b, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, links)], ["a_id", "b_id", "links"])
+            new, times = np.unique(a << 32 | b, return_counts=True)
+            pairs, place = np.unique(np.append(pairs, new), return_inverse=True)
+            links = np.bincount(place, np.append(links, times)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, links)], ["a_id", "b_id", "links"])
 
     counted = aligned.select("a_ids", "b_ids", "a_counts", "b_counts").mapInArrow(run, "a_id long, b_id long, links long")
     return counted.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
@@ -233,8 +245,9 @@ def alignment_digests(aligned: DataFrame, links: DataFrame) -> DataFrame:
     vocabulary = int(max(a_id.max(initial=0), b_id.max(initial=0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         writer = None
-        for batch in batches:
+        for batch in _few_rows(batches):
             lists = [batch.column(c) for c in ("a_ids", "b_ids", "a_counts", "b_counts")]
             values = [np.asarray(x.flatten()).astype(np.int64) for x in lists]
             stops = [np.append(0, np.cumsum(np.asarray(x.value_lengths()))) for x in lists]

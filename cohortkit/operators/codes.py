@@ -7,7 +7,7 @@ That bound is what makes broadcasting them safe at any data size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import col, first_chars
@@ -26,6 +26,8 @@ ADMITTED_FROM_CONCEPTS = {
 }
 DISCHARGED_TO_CONCEPTS = {"HOME": 8717, "TRANSFER TO HOSPITAL": 8717, "TRANSFER TO SNF": 8717, "DIED": 4216643}
 
+NO_VALUE = "\x00"  # reads no cell of a mapping file as missing
+
 
 def expand_code_set(crosswalk: DataFrame, prefix: str, root: bool = True) -> DataFrame:
     """ICD-9 and ICD-10 codes of crosswalk rows whose ICD-10 code starts with ``prefix``.
@@ -89,6 +91,30 @@ def map_concepts(df: DataFrame, mappings: dict[str, tuple[str, dict[str, int]]])
     return df.select("*", *[concept_lookup(m, col(src)).alias(out) for out, (src, m) in mappings.items()])
 
 
+def read_concept_map(spark: SparkSession, path: str, source_col: str = "source_value", concept_col: str = "concept_id") -> DataFrame:
+    """The mapping file at ``path``, a CSV table with a header, as ``(source_value, concept_id)``
+    with one row for each value. Of lines with the same value the first counts; an empty
+    source value is an empty text. A concept id that is no whole number fails the read."""
+    lines = spark.read.options(header="true", mode="FAILFAST", escape='"', nullValue=NO_VALUE, emptyValue="",
+                               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
+    # A mapping file is a dictionary of one vocabulary and is read as one piece, so the row
+    # numbers follow its lines.
+    lines = lines.select(col(source_col).alias("source_value"), col(concept_col).cast("bigint").alias("concept_id"))
+    lines = lines.coalesce(1).withColumn("line", F.monotonically_increasing_id())
+    return lines.groupBy("source_value").agg(F.min_by("concept_id", "line").alias("concept_id"))
+
+
+def map_to_concepts(df: DataFrame, source_col: str, concept_map: DataFrame, out_col: str, listed_col: str | None = None) -> DataFrame:
+    """Add the concept id that ``concept_map`` gives for ``source_col``: compared by exact text,
+    0 if the value is missing or not listed. ``listed_col`` tells listed values from others."""
+    lookup = concept_map.select(F.col("source_value").alias("__source"), F.col("concept_id").alias("__concept"), F.lit(True).alias("__listed"))
+    joined = df.join(lookup, col(source_col) == F.col("__source"), "left")
+    new = [F.coalesce("__concept", F.lit(0).cast("bigint")).alias(out_col)]
+    if listed_col:
+        new.append(F.col("__listed").isNotNull().alias(listed_col))
+    return joined.select(*[col(c) for c in df.columns], *new)
+
+
 STAY_CONCEPTS = {
     "gender_concept_id": ("gender", GENDER_CONCEPTS),
     "race_concept_id": ("race", RACE_CONCEPTS),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.operators import codes
 from cohortkit.session import Tables
@@ -59,3 +62,17 @@ SELECT a.hadm_id, {_case('p.gender', codes.GENDER_CONCEPTS)} AS gender_concept_i
   {_case('a.discharge_location', codes.DISCHARGED_TO_CONCEPTS)} AS discharged_to_concept_id
 FROM admissions a LEFT JOIN patients p ON a.subject_id = p.subject_id
 """
+
+
+def concept_map_review(stays: DataFrame, maps: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """Every value of the stays with the concept that its mapping file gives.
+
+    ``maps`` holds ``vocabulary -> (source column, mapping)``. Values are counted before the
+    lookup, so the join sees one row for each distinct value.
+    """
+    found = []
+    for vocabulary, (source, concept_map) in maps.items():
+        values = stays.groupBy(F.col(source).alias("source_value")).agg(F.count(F.lit(1)).alias("n_stays"))
+        values = codes.map_to_concepts(values, "source_value", concept_map, "concept_id", "listed")
+        found.append(values.select(F.lit(vocabulary).alias("vocabulary"), "source_value", "n_stays", "listed", "concept_id"))
+    return reduce(DataFrame.unionByName, found)

@@ -62,7 +62,7 @@ def experiment_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression for in-hospital death on the cohort feature matrix: held-out
     ROC AUC after a stratified 70/30 split, written as a one-cell table."""
     fm = feature_matrix(spark, data_dir)
-    if not modelable(fm, "label"):
+    if not has_labels(fm, "label"):
         return _write_scores(spark.createDataFrame([(None,)], "ROCAUC double"), "score")
     split = materialize(sampling.split_stratified(fm, ["hadm_id"], "label", 0.7, seed=0), "split")
     train = split.filter(col("split") == "train").drop("split", "subject_id", "hadm_id")
@@ -120,9 +120,15 @@ def tuned_search(data: DataFrame, key: str, label: str, features, balance_seed:
             "test": test, "features": features}
 
 
+def has_labels(df: DataFrame, label: str) -> bool:
+    """Whether at least two labels occur; without them scores are undefined and reported as
+    NULL. A label with a single row is an error, which the stratified split raises."""
+    return df.filter(col(label).isNotNull()).select(col(label)).distinct().count() >= 2
+
+
 def modelable(df: DataFrame, label: str) -> bool:
-    """At least two label classes, each with at least two rows: the least a stratified
-    split and a fit need. Otherwise experiments report NULL scores instead of failing."""
+    """At least two label classes, each with at least two rows: the least that balancing and a
+    search need. Otherwise there is nothing to search, and no result."""
     sizes = [r[1] for r in df.filter(col(label).isNotNull()).groupBy(col(label)).count().collect()]
     return len(sizes) >= 2 and min(sizes) >= 2
 
@@ -218,7 +224,7 @@ def mortality_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         model, labels = models.fit_classifier(train, features, "label")
         return models.predict(model, test, features, "label", labels), train.count(), test.count()
 
-    if not modelable(fm, "label"):
+    if not has_labels(fm, "label"):
         n = fm.count()
         n_train = int(0.7 * n)
         return spark.createDataFrame([(None, None, n_train, n - n_train)],
@@ -307,7 +313,7 @@ def run_step_chain(spark: SparkSession, data_dir: str, run_dir: str) -> DataFram
         return encoding.standardize(m, feats)
 
     m = chain.step("matrix", encode)
-    if not modelable(m, "hospital_expire_flag"):
+    if not has_labels(m, "hospital_expire_flag"):
         return chain.step("score", lambda: spark.createDataFrame([(None,)], "ROCAUC double"))
     split = chain.step("split", lambda: sampling.split_stratified(m, ["hadm_id"], "hospital_expire_flag", 0.7, 0))
     train = split.filter(col("split") == "train").drop("split", "hadm_id")

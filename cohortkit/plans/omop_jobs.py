@@ -35,6 +35,13 @@ def omop_death(spark: SparkSession, data_dir: str) -> DataFrame:
     return omop.omop_death(_cohort(spark, data_dir, "admissions"))
 
 
+def export_omop(cohort: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the OMOP tables of ``cohort`` as CSV folders under ``out_dir`` and return the path
+    of each table written; empty tables are left out."""
+    done = export_tables(cohort.sparkSession, omop.omop_tables(cohort), out_dir)
+    return {r["table_name"]: r["path"] for r in done.collect() if r["written"]}
+
+
 def omop_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four OMOP tables written as CSV folders; one row per table with its count and
     whether it was written (empty tables are skipped)."""

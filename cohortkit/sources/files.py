@@ -42,7 +42,8 @@ _CSV_EXACT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-NULL_MARK = "\ue000"
+# Private characters that stand for NULL and for empty text in files.
+NULL_MARK, EMPTY_MARK = "\ue000", "\ue001"
 
 _SEPARATORS = {"csv": ",", "txt": "\t", "tsv": "\t"}
 _COMPRESSIONS = {"gz", "gzip", "bz2", "zst", "lz4", "snappy", "deflate"}
@@ -141,16 +142,24 @@ def ingest_delimited(
 def typed_scan(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", **options: str) -> DataFrame:
     """Read a delimited file with a declared schema. A value that does not parse as its
     declared type fails the read (FAILFAST) instead of turning into NULL. ``options`` are
-    further ones of Spark's CSV reader."""
+    further ones of Spark's CSV reader.
+
+    Quoted line breaks belong to their value, and quoted empty text stays apart from an empty
+    field, which is NULL. As line breaks don't end a row, one file is one task: large extracts
+    should come in parts, or be read with ``multiLine="false"`` if no value has line breaks.
+    """
     declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-    return (
-        spark.read.options(**_CSV_EXACT, **options)
+    rows = (
+        spark.read.options(**{"multiLine": "true", "emptyValue": EMPTY_MARK, **_CSV_EXACT, **options})
         .option("sep", sep)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .schema(declared)
         .csv(path)
     )
+    texts = {f.name for f in declared.fields if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[F.when(col(c) != EMPTY_MARK, col(c)).when(col(c).isNotNull(), "").alias(c) if c in texts else col(c)
+                         for c in rows.columns])
 
 
 def _check_not_reading(df: DataFrame, path: str) -> None:
@@ -181,7 +190,7 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     """
     _check_not_reading(df, path)
     write_csv(df, path, nullValue=NULL_MARK, maxRecordsPerFile="1000000")
-    return typed_scan(df.sparkSession, path, df.schema, nullValue=NULL_MARK, multiLine="true")
+    return typed_scan(df.sparkSession, path, df.schema, nullValue=NULL_MARK)
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str) -> DataFrame:

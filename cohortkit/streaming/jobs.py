@@ -9,8 +9,6 @@ counted twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from cohortkit.functions.columns import col, first_chars
 from cohortkit.operators.cohort import parse_vitals
 from cohortkit.session import work_path
 from cohortkit.sources.files import schema_of
+from cohortkit.sources.versions import VersionedTable
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,26 +46,6 @@ def _listing(spark: SparkSession, folder: str):
     return jvm, fs, path
 
 
-def _committed(spark: SparkSession, batch_folder: str) -> str | None:
-    """The first attempt of a batch that finished writing (has a success marker)."""
-    jvm, fs, path = _listing(spark, batch_folder)
-    if not fs.exists(path):
-        return None
-    for status in fs.listStatus(path):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            return status.getPath().toString()
-    return None
-
-
-def committed_batches(spark: SparkSession, out_dir: str) -> list[str]:
-    """One finished attempt folder per batch; the listing grows with batches, not rows."""
-    jvm, fs, path = _listing(spark, out_dir)
-    if not fs.exists(path):
-        return []
-    found = [_committed(spark, s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory()]
-    return [f for f in found if f]
-
-
 def _trigger(writer, processing_time: str | None):
     """Process what is available and stop, or keep running every ``processing_time``."""
     return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -76,37 +55,34 @@ def medication_counts_stream(spark: SparkSession, prescriptions: DataFrame, out_
                              processing_time: str | None = None) -> DataFrame:
     """Per-stay prescription counts kept up to date as rows arrive.
 
-    Each micro-batch is reduced to partial counts per stay (no state kept across
-    batches) and written to a folder named after its batch id; a batch that is
-    replayed after a failure finds its folder complete and is skipped. The current
-    counts are the sum of all partial counts. Late rows simply count in their batch.
-    With ``processing_time`` (e.g. ``"1 minute"``) the query keeps running and the
-    current counts can be read at any time with ``current_medication_counts``; otherwise
-    it processes what has arrived and stops.
+    Each micro-batch is counted, added to the stored counts and published as the table's next
+    version together with its batch id; a batch that is replayed after a failure is then
+    known and skipped. Late rows simply count in their batch. With ``processing_time`` (e.g.
+    ``"1 minute"``) the query keeps running and ``current_medication_counts`` reads the table
+    at any time; otherwise it processes what has arrived and stops.
     """
+    table = VersionedTable(spark, out_dir)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out_dir.rstrip('/')}/batch={batch_id}"
-        if _committed(spark, folder):
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.notes.get("batch", -1):
             return
-        partial = batch.filter(col("hadm_id").isNotNull()).groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n"))
-        partial.write.parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
+        counts = batch.filter(col("hadm_id").isNotNull()).groupBy("hadm_id").agg(F.count(F.lit(1)).alias("n_medications"))
+        known = table.read()
+        if known is not None:
+            counts = known.unionByName(counts).groupBy("hadm_id").agg(F.sum("n_medications").alias("n_medications"))
+        table.publish(counts, {"batch": batch_id})
 
-    query = _trigger(prescriptions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint),
+    query = _trigger(prescriptions.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint),
                      processing_time).start()
-    if processing_time:
-        return current_medication_counts(spark, out_dir)
-    _run(query)
+    if not processing_time:
+        _run(query)
     return current_medication_counts(spark, out_dir)
 
 
 def current_medication_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts table: partial counts of all committed batches, summed per stay."""
-    paths = committed_batches(spark, out_dir)
-    if not paths:
-        return spark.createDataFrame([], "hadm_id bigint, n_medications bigint")
-    deltas = spark.read.parquet(*paths)
-    return deltas.groupBy("hadm_id").agg(F.sum("n").cast("bigint").alias("n_medications"))
+    """The counts after the last finished batch; empty before the first."""
+    counts = VersionedTable(spark, out_dir).read()
+    return counts if counts is not None else spark.createDataFrame([], "hadm_id bigint, n_medications bigint")
 
 
 def medication_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
