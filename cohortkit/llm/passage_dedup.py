@@ -1,14 +1,12 @@
-"""Remove passages that repeat across or within documents, by windows of three lines and
-by runs of words.
+"""Remove passages that repeat across or within documents, by windows of three lines.
 
 Every run of three consecutive lines is hashed. Windows that occur more than once keep
 their first occurrence, in order of document id and position; the lines that the others
 cover are merged into ranges and cut out. A line that is cut always survives where the
 earliest of its repeated windows stands.
 
-Passages that start or end inside a line are found by runs of ``RUN`` words. Runs start at
-words picked by their hash, the smallest of every ``REACH`` in a row, so two texts that
-share ``RUN + REACH - 1`` words share a run, wherever the passage stands in them.
+Lines are those of the text, or short ones that its words define. The latter also find
+passages that start or end inside a line, or that are wrapped otherwise.
 """
 
 from __future__ import annotations
@@ -16,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.bit_filter import split_by_keys
+from cohortkit.llm.bit_filter import split_by_keys, words_for
 from cohortkit.llm.columns import named, private_prefix, text_or_empty, without
 from cohortkit.session import materialize
 
 LINES = 3
-RUN = 26
-REACH = 25
+REACH = 12
 SPACE = "[ \\t\\r\\n]"
 
 
@@ -51,28 +48,45 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Like ``repeated_ranges``, with ranges of word numbers. A word ends at each space, tab
-    or line break, so words may be empty; runs of empty words alone don't count."""
+def line_bounds(words: Column) -> Column:
+    """Where short lines of ``words`` start, and the number of words.
+
+    A line starts at each word whose hash is the smallest of some ``REACH`` words in a row, the
+    first of equal ones, so no line is longer than ``REACH`` words and equal passages have
+    equal lines inside.
+    """
 
     def starts(marks):
         ahead = F.sequence(F.lit(0), F.greatest(F.size(marks) - REACH, F.lit(0)))
-        least = F.transform(ahead, lambda i: F.array_min(F.slice(marks, i + 1, REACH)))
-        return F.transform(F.array_distinct(least), lambda m: F.pmod(m, F.lit(1 << 31)).cast("int"))
+        least = F.array_distinct(F.transform(ahead, lambda i: F.array_min(F.slice(marks, i + 1, REACH))))
+        return F.transform(least, lambda m: F.pmod(m, F.lit(1 << 31)).cast("int"))
 
-    def runs(words):
-        marks = F.transform(F.slice(words, 1, F.size(words) - RUN + 1), lambda w, i: F.hash(w).cast("long") * (1 << 31) + i)
-        keys = lambda at: _with(F.slice(words, at + 1, RUN), lambda run: F.struct(
-            at.alias("at"), F.xxhash64(run).alias("a"), F.xxhash64(F.lit(1), run).alias("b")))
-        return F.when(F.size(words) >= RUN, F.transform(_with(marks, starts), keys))
+    marks = F.transform(words, lambda w, i: F.hash(w).cast("long") * (1 << 31) + i)
+    return F.concat(F.array_union(F.array(F.lit(0)), _with(marks, starts)), F.array(F.size(words)))
 
-    found = docs.select(
-        named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("digest"),
-        F.explode(_with(F.split(text_or_empty(text_col), SPACE), runs)).alias("w"))
-    windows = found.select(F.struct("id", "digest", "w.at").alias("place"), "w.a", "w.b").filter(
-        F.col("a") != F.xxhash64(F.array_repeat(F.lit(""), RUN)))
-    # Read more than once, and costly to find.
-    return _later_ranges(materialize(windows, "runs"), RUN)
+
+def repeated_short_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Like ``repeated_ranges``, with the short lines that ``line_bounds`` finds. A word ends at
+    each space, tab or line break, so words may be empty; windows of empty words don't count."""
+
+    def key(words, bounds, k):
+        run = F.slice(words, F.get(bounds, k) + 1, F.get(bounds, k + LINES) - F.get(bounds, k))
+        return _with(run, lambda r: F.when(F.array_max(r) != "", F.xxhash64(r)))
+
+    def keys(words):
+        windows = lambda bounds: F.when(F.size(bounds) > LINES, F.transform(
+            F.sequence(F.lit(0), F.size(bounds) - LINES - 1), lambda k: key(words, bounds, k)))
+        return _with(line_bounds(words), windows)
+
+    found = docs.select(named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("digest"),
+                        _with(F.split(text_or_empty(text_col), SPACE), keys).alias("keys"))
+    # One number for each window, costly to find and read three times.
+    found = materialize(found.filter("keys IS NOT NULL"), "windows")
+    counted = found.select(F.explode("keys").alias("key")).filter("key IS NOT NULL").groupBy("key").count()
+    repeated = materialize(counted.filter("count > 1").select("key"), "repeated-windows")
+    windows = found.select("id", "digest", F.posexplode("keys").alias("at", "a")).filter("a IS NOT NULL")
+    _, windows = split_by_keys(windows, F.col("a"), repeated, "key", words_for(repeated.count()))
+    return _later_ranges(windows.select(F.struct("id", "digest", "at").alias("place"), "a", F.lit(0).alias("b")), LINES)
 
 
 def _later_ranges(windows: DataFrame, width: int) -> DataFrame:
@@ -95,22 +109,31 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     column named ``removed_lines`` is replaced.
     """
     docs = without(docs, "removed_lines")
-    return _cut(docs, repeated_ranges(docs, id_col, text_col), id_col, text_col, "\n", "\n", "removed_lines")
+    return _cut(docs, repeated_ranges(docs, id_col, text_col), id_col, text_col, lambda text: F.split(text, "\n"), "\n")
 
 
-def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with repeated runs of words cut from their text, and ``removed_words``.
+def drop_short_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut from their text wherever these stand in their lines,
+    and ``removed_lines``, the number of short lines cut.
 
-    Of a repeated passage, fewer than ``REACH`` words may stay at each end. What stays keeps
-    its spaces and line breaks. Otherwise like ``drop_repeated_passages``.
+    Every passage shared by ``(LINES + 1) * REACH`` words is found; fewer than ``REACH`` words
+    may stay at each end. What stays keeps its spaces and line breaks. Otherwise like
+    ``drop_repeated_passages``.
     """
-    docs = without(docs, "removed_words")
-    return _cut(docs, repeated_runs(docs, id_col, text_col), id_col, text_col, f"(?<={SPACE})", "", "removed_words")
+
+    def lines(text):
+        parts = F.split(text, f"(?<={SPACE})")
+        cut = lambda bounds: F.transform(F.slice(bounds, 1, F.size(bounds) - 1), lambda start, k: F.array_join(
+            F.slice(parts, start + 1, F.get(bounds, k + 1) - start), ""))
+        return _with(line_bounds(F.split(text, SPACE)), cut)
+
+    docs = without(docs, "removed_lines")
+    return _cut(docs, repeated_short_lines(docs, id_col, text_col), id_col, text_col, lines, "")
 
 
-def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, between: str, glue: str, count: str) -> DataFrame:
-    """``docs`` without the ``ranges`` of their text's parts, which are split at ``between``
-    and joined by ``glue``, and the number of parts cut as ``count``."""
+def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, lines_of, glue: str) -> DataFrame:
+    """``docs`` without the ``ranges`` of their text's lines, which ``lines_of`` finds and
+    ``glue`` joins, and the number of lines cut."""
     p = private_prefix(docs)
     cut = ranges.select(F.xxhash64("id", "digest").alias(p + "key"), F.col("id").alias(p + "id"), F.col("digest").alias(p + "digest"),
                         F.col("ranges").alias(p + "ranges"))
@@ -120,16 +143,15 @@ def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, between
     joined = hits.join(cut, same, "left")
     stays = lambda line, at: ~F.exists(F.col(p + "ranges"), lambda r: (r["from"] <= at) & (at <= r["to"]))
     text = F.when(F.col(p + "ranges").isNull(), named(text_col)).otherwise(
-        F.array_join(F.filter(F.split(named(text_col), between), stays), glue))
+        F.array_join(F.filter(lines_of(named(text_col)), stays), glue))
     removed = F.aggregate(p + "ranges", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
     rows = joined.select(
         *[text.alias(c) if c == text_col else named(c) for c in docs.columns],
-        F.coalesce(removed, F.lit(0)).alias(count))
-    return clean.withColumn(count, F.lit(0)).unionByName(rows)
+        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    return clean.withColumn("removed_lines", F.lit(0)).unionByName(rows)
 
 
 def passage_report(spark, data_dir: str) -> DataFrame:
-    """Every document's text without repeated passages, and how many lines were cut."""
+    """Every document's text without repeated passages, and how many short lines were cut."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    by_lines = materialize(drop_repeated_passages(docs.select("doc_id", "text")), "passages")
-    return drop_repeated_runs(by_lines).select("doc_id", "removed_lines", "text")
+    return drop_short_passages(docs.select("doc_id", "text")).select("doc_id", "removed_lines", "text")
