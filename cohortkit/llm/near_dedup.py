@@ -34,6 +34,7 @@ from cohortkit.session import materialize
 
 BANDS, ROWS, BITS = 36, 6, 4
 HASHES = BANDS * ROWS
+SLOTS = 64
 BLOCK = 200
 # Five standard deviations of the estimate at similarity 0.8.
 MARGIN = 0.15
@@ -233,6 +234,14 @@ def _blocks(size: str) -> F.Column:
     return F.ceil(F.col(size) / BLOCK).cast("int")
 
 
+def _join_clusters(rows: DataFrame, clusters: DataFrame, how: str) -> DataFrame:
+    """Join one row for each of some large clusters to their members, which are dealt over
+    ``SLOTS`` keys a cluster, so that no task gets all members of one."""
+    slots = clusters.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+    dealt = rows.withColumn("slot", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(SLOTS)).cast("int"))
+    return dealt.join(slots, ["cluster", "slot"], how).drop("slot")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links between documents whose sets overlap by ``percent`` or more) and ``kept``.
@@ -254,8 +263,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     _, hits = split_by_keys(slim, F.col("doc_id"), clusters, "node")
     members = hits.join(clusters, hits["doc_id"] == clusters["node"]).select("node", F.col("component").alias("cluster"), "text")
     members = materialize(_with_sets(members, width), "members")
-    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    placed = members.join(sizes, "cluster").withColumn("blocks", _blocks("size")).withColumn(
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > BLOCK)
+    placed = _join_clusters(members, sizes, "left").withColumn("blocks", F.coalesce(_blocks("size"), F.lit(1))).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
 
     # The first block joins every other one; each block also meets itself.
@@ -273,7 +282,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("all")).filter("main.n < all").select(
         "cluster", F.col("main.known").alias("main"), _blocks("all").alias("wide"),
         F.ceil((F.col("all") - F.col("main.n")) / BLOCK).cast("int").alias("high"))
-    open_rows = large.drop("component", "size", "blocks", "block").join(main, "cluster")
+    open_rows = large.drop("component", "size", "blocks", "block")
+    open_rows = _join_clusters(open_rows, main, "inner")
     turn = lambda n: F.pmod(F.xxhash64("node", F.lit(1)), F.col(n)).cast("int")
     every = open_rows.withColumn("x", turn("wide")).withColumn("y", F.explode(F.sequence(F.lit(0), F.col("high") - 1)))
     apart = open_rows.filter("known != main").withColumn("y", turn("high")).withColumn(

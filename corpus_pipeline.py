@@ -33,9 +33,14 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated or thinned so that sources weigh 3, 1, 2 in turn."""
-    mixed = mix_sources(docs, cycled_weights, budget_share=1.5)
-    return repeat_documents(mixed).select(*docs.columns)
+    """Documents repeated or thinned so that sources weigh 3, 1, 2 in turn.
+
+    Columns that the mixture doesn't read go through under other names, so none can clash
+    with those that it adds.
+    """
+    names = [c if c in ("doc_id", "text", "source") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    mixed = mix_sources(docs.toDF(*names), cycled_weights, budget_share=1.5)
+    return repeat_documents(mixed).select(*names).toDF(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
