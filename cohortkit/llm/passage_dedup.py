@@ -122,10 +122,10 @@ def drop_short_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
 
     def lines(text):
-        parts = F.split(text, f"(?<={SPACE})")
-        cut = lambda bounds: F.transform(F.slice(bounds, 1, F.size(bounds) - 1), lambda start, k: F.array_join(
-            F.slice(parts, start + 1, F.get(bounds, k + 1) - start), ""))
-        return _with(line_bounds(F.split(text, SPACE)), cut)
+        parts = F.split(text, f"(?<={SPACE})").alias("parts")  # once for all lines, as is where they start
+        found = F.struct(parts, line_bounds(F.split(text, SPACE)).alias("bounds"))
+        return _with(found, lambda x: F.transform(F.slice(x["bounds"], 1, F.size(x["bounds"]) - 1), lambda start, k: F.array_join(
+            F.slice(x["parts"], start + 1, F.get(x["bounds"], k + 1) - start), "")))
 
     docs = without(docs, "removed_lines")
     return _cut(docs, repeated_short_lines(docs, id_col, text_col), id_col, text_col, lines, "")
