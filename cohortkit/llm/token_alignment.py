@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cohortkit.llm.columns import named, text_or_empty
+from cohortkit.llm.columns import in_small_batches, named, text_or_empty
 from cohortkit.llm.process_memory import free_kept, kept
 from cohortkit.llm.text_arrays import TextSlice, text_slices
 from cohortkit.llm.token_encoder import TokenEncoder, _PartIds
@@ -184,7 +184,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes, id_co
                 yield pa.RecordBatch.from_arrays([rows, *align_slice(part, a, b)], ["id", "a_ids", "b_ids", "a_counts", "b_counts"])
 
     texts = docs.select(named(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    return texts.mapInArrow(run, f"id long, {GROUPS}")
+    return in_small_batches(texts).mapInArrow(run, f"id long, {GROUPS}")
 
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -208,7 +208,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
             links = np.bincount(place, np.append(links, times)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, links)], ["a_id", "b_id", "links"])
 
-    counted = aligned.select("a_ids", "b_ids", "a_counts", "b_counts").mapInArrow(run, "a_id long, b_id long, links long")
+    counted = in_small_batches(aligned.select("a_ids", "b_ids", "a_counts", "b_counts")).mapInArrow(run, "a_id long, b_id long, links long")
     return counted.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
 
 
@@ -266,7 +266,7 @@ def alignment_digests(aligned: DataFrame, links: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), *numbers, pa.array(digests, pa.string())],
                                              ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return aligned.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+    return in_small_batches(aligned).mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                                    "groups_sha256 string")
 
 
