@@ -19,7 +19,7 @@ from cohortkit.llm.columns import named, private_prefix, text_or_empty, without
 from cohortkit.session import materialize
 
 LINES = 3
-REACH = 12
+REACH = 12  # from 9 to 16
 SPACE = "[ \\t\\r\\n]"
 
 
@@ -57,9 +57,12 @@ def line_bounds(words: Column) -> Column:
     """
 
     def starts(marks):
-        ahead = F.sequence(F.lit(0), F.greatest(F.size(marks) - REACH, F.lit(0)))
-        least = F.array_distinct(F.transform(ahead, lambda i: F.array_min(F.slice(marks, i + 1, REACH))))
-        return F.transform(least, lambda m: F.pmod(m, F.lit(1 << 31)).cast("int"))
+        # The least of 2, 4, 8 and then 12 marks from each place on, each from the one before.
+        least = marks
+        for step in (1, 2, 4, REACH - 8):
+            least = _with(least, lambda m: F.zip_with(m, F.slice(m, step + 1, F.size(m)), lambda a, b: F.least(a, b)))
+        whole = _with(least, lambda m: F.slice(m, 1, F.greatest(F.size(m) - REACH + 1, F.lit(1))))
+        return F.transform(F.array_distinct(whole), lambda m: F.pmod(m, F.lit(1 << 31)).cast("int"))
 
     marks = F.transform(words, lambda w, i: F.hash(w).cast("long") * (1 << 31) + i)
     return F.concat(F.array_union(F.array(F.lit(0)), _with(marks, starts)), F.array(F.size(words)))
