@@ -105,8 +105,8 @@ def test_asof_keeps_every_left_row_across_buckets(spark):
 def test_standardize_codes_first_match(spark):
     xw = spark.createDataFrame([(1, "428", "I509"), (2, "428", "I110")], "line_no int, diagnosis_code string, icd10cm string")
     diag = spark.createDataFrame([("4280", 9), ("9999", 9), ("I251", 10)], "icd_code string, icd_version int")
-    got = [r["root"] for r in codes.standardize_codes(diag, xw).collect()]
-    assert got == ["I50", None, "I25"]
+    got = [(r["icd_code"], r["root"]) for r in codes.standardize_codes(diag, xw).collect()]
+    assert sorted(got) == [("4280", "I50"), ("9999", None), ("I251", "I25")]
 
 
 def test_count_by_counts_first_non_key_column(spark):
