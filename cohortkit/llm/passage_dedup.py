@@ -11,16 +11,21 @@ passages that start or end inside a line, or that are wrapped otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.llm import text_arrays
 from cohortkit.llm.bit_filter import split_by_keys, words_for
-from cohortkit.llm.columns import named, private_prefix, text_or_empty, without
+from cohortkit.llm.columns import in_small_batches, named, private_prefix, text_or_empty, without
+from cohortkit.llm.process_memory import free_kept
 from cohortkit.session import materialize
 
 LINES = 3
 REACH = 12  # from 9 to 16
-SPACE = "[ \\t\\r\\n]"
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -43,51 +48,54 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return _later_ranges(windows, LINES)
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is read."""
-    return F.transform(F.array(value), use)[0]
-
-
-def line_bounds(words: Column) -> Column:
-    """Where short lines of ``words`` start, and the number of words.
+def short_lines(part: text_arrays.TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into short lines that their words define: ``(words, opens, doc, byte)``, the
+    hashes of all words, and for each line its first word, its document and its first byte.
 
     A line starts at each word whose hash is the smallest of some ``REACH`` words in a row, the
-    first of equal ones, so no line is longer than ``REACH`` words and equal passages have
-    equal lines inside.
+    first of equal ones, so no line inside a text is longer than ``REACH`` words and equal
+    passages have equal lines inside.
     """
-
-    def starts(marks):
-        # The least of 2, 4, 8 and then 12 marks from each place on, each from the one before.
-        least = marks
-        for step in (1, 2, 4, REACH - 8):
-            least = _with(least, lambda m: F.zip_with(m, F.slice(m, step + 1, F.size(m)), lambda a, b: F.least(a, b)))
-        whole = _with(least, lambda m: F.slice(m, 1, F.greatest(F.size(m) - REACH + 1, F.lit(1))))
-        return F.transform(F.array_distinct(whole), lambda m: F.pmod(m, F.lit(1 << 31)).cast("int"))
-
-    marks = F.transform(words, lambda w, i: F.hash(w).cast("long") * (1 << 31) + i)
-    return F.concat(F.array_union(F.array(F.lit(0)), _with(marks, starts)), F.array(F.size(words)))
+    starts, ends, doc = text_arrays.words_of(part)
+    words = text_arrays.hash_words(part.data, starts, ends)
+    low = np.uint64(0xFFFFFFFF)
+    least = words & ~low | np.arange(len(words), dtype=np.uint64)
+    for step in (1, 2, 4, REACH - 8):  # the least of 2, 4, 8 and then 12 words, each from the one before
+        least = np.minimum(least[: max(0, len(least) - step)], least[step:])
+    opens = np.diff(doc, prepend=-1) > 0
+    opens[(least[doc[: len(least)] == doc[REACH - 1 :]] & low).astype(np.int64)] = True
+    at = np.flatnonzero(opens)
+    return words, at, doc[at], starts[at]
+
+
+def window_keys(texts: pa.Array) -> Iterator[pa.ListArray]:
+    """For each text, the hashes of all runs of three short lines, in order."""
+    for part in text_arrays.text_slices(texts):
+        words, at, doc, _ = short_lines(part)
+        after = np.append(at[1:], len(words))
+        whole = np.flatnonzero(doc[: max(0, len(at) - LINES + 1)] == doc[LINES - 1 :])
+        keys = text_arrays.hash_spans(words, at[whole], after[whole + LINES - 1]).view(np.int64)
+        ends = np.cumsum(np.bincount(doc[whole], minlength=len(part.starts)))
+        yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys))
 
 
 def repeated_short_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Like ``repeated_ranges``, with the short lines that ``line_bounds`` finds. A word ends at
-    each space, tab or line break, so words may be empty; windows of empty words don't count."""
-
-    def key(words, bounds, k):
-        run = F.slice(words, F.get(bounds, k) + 1, F.get(bounds, k + LINES) - F.get(bounds, k))
-        return _with(run, lambda r: F.when(F.array_max(r) != "", F.xxhash64(r)))
-
-    def keys(words):
-        windows = lambda bounds: F.when(F.size(bounds) > LINES, F.transform(
-            F.sequence(F.lit(0), F.size(bounds) - LINES - 1), lambda k: key(words, bounds, k)))
-        return _with(line_bounds(words), windows)
-
-    found = docs.select(named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("digest"),
-                        _with(F.split(text_or_empty(text_col), SPACE), keys).alias("keys"))
-    # One number for each window, costly to find and read three times.
-    found = materialize(found.filter("keys IS NOT NULL"), "windows")
-    counted = found.select(F.explode("keys").alias("key")).filter("key IS NOT NULL").groupBy("key").count()
+    """Like ``repeated_ranges``, with the lines that ``short_lines`` finds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
+        for batch in batches:
+            if batch.num_rows:
+                keys = pa.chunked_array(list(window_keys(batch.column(2)))).combine_chunks()
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), keys], ["id", "digest", "keys"])
+
+    texts = docs.select(named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("digest"), text_or_empty(text_col).alias("text"))
+    schema = texts.select("id", "digest", F.array(F.lit(0).cast("long")).alias("keys")).schema
+    # One number for each window, read three times.
+    found = materialize(in_small_batches(texts).mapInArrow(run, schema).filter(F.size("keys") > 0), "windows")
+    counted = found.select(F.explode("keys").alias("key")).groupBy("key").count()
     repeated = materialize(counted.filter("count > 1").select("key"), "repeated-windows")
-    windows = found.select("id", "digest", F.posexplode("keys").alias("at", "a")).filter("a IS NOT NULL")
+    windows = found.select("id", "digest", F.posexplode("keys").alias("at", "a"))
     _, windows = split_by_keys(windows, F.col("a"), repeated, "key", words_for(repeated.count()))
     return _later_ranges(windows.select(F.struct("id", "digest", "at").alias("place"), "a", F.lit(0).alias("b")), LINES)
 
@@ -111,32 +119,51 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     empty. Rows equal in id and text are cut alike, and never against each other. An input
     column named ``removed_lines`` is replaced.
     """
+
+    def without_lines(text: Column, ranges: Column) -> Column:
+        stays = lambda line, at: ~F.exists(ranges, lambda r: (r["from"] <= at) & (at <= r["to"]))
+        return F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
+
     docs = without(docs, "removed_lines")
-    return _cut(docs, repeated_ranges(docs, id_col, text_col), id_col, text_col, lambda text: F.split(text, "\n"), "\n")
+    return _cut(docs, repeated_ranges(docs, id_col, text_col), id_col, text_col, without_lines)
+
+
+def without_short_lines(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """``texts`` without the short lines in ``ranges``, lists of first and last line numbers."""
+    cuts, out = ranges.to_pylist(), []
+    for part in text_arrays.text_slices(texts):
+        _, _, doc, byte = short_lines(part)
+        firsts = np.searchsorted(doc, np.arange(len(part.starts) + 1))
+        for i, (start, end) in enumerate(zip(part.starts.tolist(), part.ends.tolist())):
+            # Spaces before the first word belong to the first line.
+            bounds, at, kept = [start, *byte[firsts[i] + 1 : firsts[i + 1]].tolist(), end], start, []
+            for cut in sorted(cuts[part.first + i] or [], key=lambda r: r["from"]):
+                kept.append(part.data[at : bounds[cut["from"]]].tobytes())
+                at = bounds[cut["to"] + 1]
+            out.append(b"".join([*kept, part.data[at:end].tobytes()]).decode())
+    return pa.array(out, pa.string())
 
 
 def drop_short_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from their text wherever these stand in their lines,
     and ``removed_lines``, the number of short lines cut.
 
-    Every passage shared by ``(LINES + 1) * REACH`` words is found; fewer than ``REACH`` words
-    may stay at each end. What stays keeps its spaces and line breaks. Otherwise like
-    ``drop_repeated_passages``.
+    Every passage shared by ``(LINES + 1) * REACH`` words is found, whatever spaces and line
+    breaks part its words; fewer than ``REACH`` words may stay at each end. What stays keeps
+    its spaces and line breaks. Otherwise like ``drop_repeated_passages``.
     """
 
-    def lines(text):
-        parts = F.split(text, f"(?<={SPACE})").alias("parts")  # once for all lines, as is where they start
-        found = F.struct(parts, line_bounds(F.split(text, SPACE)).alias("bounds"))
-        return _with(found, lambda x: F.transform(F.slice(x["bounds"], 1, F.size(x["bounds"]) - 1), lambda start, k: F.array_join(
-            F.slice(x["parts"], start + 1, F.get(x["bounds"], k + 1) - start), "")))
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        return without_short_lines(texts, ranges)
 
     docs = without(docs, "removed_lines")
-    return _cut(docs, repeated_short_lines(docs, id_col, text_col), id_col, text_col, lines, "")
+    return _cut(docs, repeated_short_lines(docs, id_col, text_col), id_col, text_col, cut)
 
 
-def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, lines_of, glue: str) -> DataFrame:
-    """``docs`` without the ``ranges`` of their text's lines, which ``lines_of`` finds and
-    ``glue`` joins, and the number of lines cut."""
+def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, without_lines) -> DataFrame:
+    """``docs`` without the ``ranges`` of their text's lines, which ``without_lines`` cuts, and
+    the number of lines cut."""
     p = private_prefix(docs)
     cut = ranges.select(F.xxhash64("id", "digest").alias(p + "key"), F.col("id").alias(p + "id"), F.col("digest").alias(p + "digest"),
                         F.col("ranges").alias(p + "ranges"))
@@ -144,9 +171,7 @@ def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, lines_o
     clean, hits = split_by_keys(docs, F.xxhash64(named(id_col), digest), cut, p + "key")
     same = named(id_col).eqNullSafe(F.col(p + "id")) & (digest == F.col(p + "digest"))
     joined = hits.join(cut, same, "left")
-    stays = lambda line, at: ~F.exists(F.col(p + "ranges"), lambda r: (r["from"] <= at) & (at <= r["to"]))
-    text = F.when(F.col(p + "ranges").isNull(), named(text_col)).otherwise(
-        F.array_join(F.filter(lines_of(named(text_col)), stays), glue))
+    text = F.when(F.col(p + "ranges").isNull(), named(text_col)).otherwise(without_lines(named(text_col), F.col(p + "ranges")))
     removed = F.aggregate(p + "ranges", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
     rows = joined.select(
         *[text.alias(c) if c == text_col else named(c) for c in docs.columns],

@@ -90,12 +90,17 @@ def words_of(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(part.ends, starts, "right")
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``data``: the difference of two running polynomial
-    sums, shifted to the span's start, so equal words hash alike wherever they stand."""
-    size = 1 << max(20, (len(data) - 1).bit_length())
+def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of ``codes``: the difference of two running polynomial
+    sums, shifted to the span's start, so equal spans hash alike wherever they stand."""
+    size = 1 << max(20, (len(codes) - 1).bit_length())
     up, down = _powers(size)
     with np.errstate(over="ignore"):
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * up[: len(codes)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes."""
+    return hash_spans(_BYTE_CODES[data], starts, ends)

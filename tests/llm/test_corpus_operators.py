@@ -22,6 +22,7 @@ from cohortkit.llm import (
     quality_pu,
     rendezvous,
     source_mix,
+    text_arrays,
     token_encoder,
     token_records,
 )
@@ -380,3 +381,31 @@ def test_a_process_keeps_one_large_object():
     free_kept()
     assert kept("a", lambda: [5]) == [5]
     free_kept()
+
+
+def test_short_passages_equal_a_plain_search(docs, texts, empty):
+    """Lines, windows and cuts of the short-line search, word by word in plain Python."""
+    first, cut = set(), {}
+    for i in sorted(texts):
+        raw = texts[i].encode()
+        spans = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", raw)]
+        part = next(text_arrays.text_slices(pa.array([texts[i]])))
+        starts, ends, _ = text_arrays.words_of(part)
+        hashes = (text_arrays.hash_words(part.data, starts, ends) >> np.uint64(32)).tolist()
+        reach = passage_dedup.REACH
+        opens = {0} if spans else set()
+        for at in range(len(spans) - reach + 1):
+            opens.add(min(range(at, at + reach), key=lambda k: (hashes[k], k)))
+        opens = [*sorted(opens), len(spans)]
+        own = set()
+        for k in range(len(opens) - 3):
+            window = tuple(raw[a:b] for a, b in spans[opens[k] : opens[k + 3]])
+            if window in first:
+                own |= {k, k + 1, k + 2}
+            first.add(window)
+        edges = [0, *(spans[k][0] for k in opens[1:-1]), len(raw)]
+        kept = b"".join(raw[edges[k] : edges[k + 1]] for k in range(len(edges) - 1) if k not in own)
+        cut[i] = (kept.decode(), len(own))
+    found = {r["doc_id"]: (r["text"] or "", r["removed_lines"]) for r in passage_dedup.drop_short_passages(docs).collect()}
+    assert found == cut and any(n for _, n in cut.values())
+    assert passage_dedup.drop_short_passages(empty).count() == 0
