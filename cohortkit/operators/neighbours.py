@@ -1,17 +1,20 @@
-"""Two-nearest-neighbour distances between tables, exact and approximate.
-
-Exact search must compare every query row with every reference row, so the work is
-``n_query * n_ref * d`` however it is arranged. It is arranged as a blocked join: both
-tables are cut into blocks of bounded size, each (query block, reference block) pair is
-one group of a ``cogroup().applyInPandas`` that computes distances with NumPy in chunks
-and keeps only the two smallest per query row, and a final aggregate merges those
-candidates. No step materialises all pairs. The approximate variant only compares a
-query block with the reference blocks next to it along the widest feature.
+"""Two-nearest-neighbour distances between tables.
+
+Reference rows are cut into cells, boxes that hold about equally many different rows, by a
+tree of cuts along the widest feature. Each query row is first compared with the rows of the
+cell it lies in. The distances found there are bounds: only cells whose box is nearer can
+still hold a nearer row, and only those are visited in a second pass. Within a cell the
+distances are computed with NumPy in chunks, and only the two smallest leave the task, so no
+step materialises all pairs.
+
+Equal reference rows are one row with a count, so they neither crowd a cell nor cost more
+than one comparison.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,42 +22,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import col
+from cohortkit.session import materialize
+
+# Bounds of what reaches the driver and every task: the boxes, and the rows they are cut from.
+MOST_CELLS = 4096
+SAMPLED_PER_CELL = 20
+
+_FOUND = "__row long, __qid long, __f array<double>, __cell int, __d1 double, __d2 double"
+
 
-_CANDIDATES = "__qid long, __d1 double, __d2 double"
+def _points(features: pd.Series, dims: int) -> np.ndarray:
+    return np.stack(features.to_numpy()).astype(np.float64).reshape(-1, dims)
 
 
 def _top2(queries: pd.DataFrame, refs: pd.DataFrame, dims: int, cells: int = 20_000_000) -> pd.DataFrame:
-    """The two smallest Euclidean distances from each query row to the reference rows,
+    """``queries`` with the two smallest Euclidean distances to the reference rows,
     computed in chunks of at most ``cells`` differences at a time."""
-    if queries.empty:
-        return pd.DataFrame({"__qid": pd.Series(dtype="int64"), "__d1": pd.Series(dtype="float64"),
-                             "__d2": pd.Series(dtype="float64")})
-    q = np.stack(queries["__f"].to_numpy()).astype(np.float64).reshape(-1, dims)
-    qid = queries["__qid"].to_numpy()
-    if refs.empty:
-        inf = np.full(len(qid), np.inf)
-        return pd.DataFrame({"__qid": qid, "__d1": inf, "__d2": inf})
-    r = np.stack(refs["__f"].to_numpy()).astype(np.float64).reshape(-1, dims)
-    chunk = max(1, cells // (len(r) * max(1, dims)))
-    d1 = np.empty(len(q))
-    d2 = np.empty(len(q))
-    for s in range(0, len(q), chunk):
-        block = q[s:s + chunk]
-        # Direct differences rather than the |a|^2 - 2ab + |b|^2 expansion, which loses
-        # precision for near-identical rows.
-        dist = np.sqrt(((block[:, None, :] - r[None, :, :]) ** 2).sum(axis=2))
-        if dist.shape[1] == 1:
-            d1[s:s + chunk] = dist[:, 0]
-            d2[s:s + chunk] = np.inf
-        else:
-            two = np.partition(dist, 1, axis=1)[:, :2]
-            d1[s:s + chunk] = two[:, 0]
-            d2[s:s + chunk] = two[:, 1]
-    return pd.DataFrame({"__qid": qid, "__d1": d1, "__d2": d2})
-
-
-def _features(df: DataFrame, features) -> F.Column:
-    return F.array(*[col(c).cast("double") for c in features])
+    d1, d2 = np.full(len(queries), np.inf), np.full(len(queries), np.inf)
+    if len(queries) and len(refs):
+        q, r = _points(queries["__f"], dims), _points(refs["__f"], dims)
+        repeated = refs["__n"].to_numpy() > 1
+        chunk = max(1, cells // (len(r) * max(1, dims)))
+        for s in range(0, len(q), chunk):
+            # Direct differences rather than the |a|^2 - 2ab + |b|^2 expansion, which loses
+            # precision for near-identical rows.
+            dist = np.sqrt(((q[s:s + chunk, None, :] - r[None, :, :]) ** 2).sum(axis=2))
+            nearest = dist.argmin(axis=1)
+            rows = np.arange(len(dist))
+            d1[s:s + chunk] = dist[rows, nearest]
+            dist[rows, nearest] = np.where(repeated[nearest], dist[rows, nearest], np.inf)
+            d2[s:s + chunk] = dist.min(axis=1)
+    return queries[["__row", "__qid", "__f", "__cell"]].assign(__d1=d1, __d2=d2)
+
+
+@dataclass
+class CellTree:
+    """Cuts of a complete binary tree, whose leaves are the cells: rows with a greater value
+    than ``cut`` in feature ``axis`` go right."""
+
+    depth: int
+    axis: np.ndarray
+    cut: np.ndarray
+
+    @classmethod
+    def grow(cls, points: np.ndarray, depth: int) -> CellTree:
+        axis, cut = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, np.inf)
+        held = {0: points}
+        for node in range(len(cut)):
+            rows = held.pop(node, points[:0])
+            if len(rows) and (spread := np.ptp(rows, axis=0)).max() > 0:
+                axis[node] = spread.argmax()
+                values = rows[:, axis[node]]
+                # The median, or the value below it when no row is greater.
+                cut[node] = min(np.partition(values, len(values) // 2)[len(values) // 2], values[values < values.max()].max())
+                right = values > cut[node]
+                held[2 * node + 1], held[2 * node + 2] = rows[~right], rows[right]
+        return cls(depth, axis, cut)
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
+        return node - len(self.cut)
+
+
+def cells_in_reach(points: np.ndarray, home: np.ndarray, limit: np.ndarray, cells: np.ndarray, low: np.ndarray,
+                   high: np.ndarray) -> list[np.ndarray]:
+    """For each point, the ``cells`` other than its ``home`` whose box, from ``low`` to
+    ``high``, is nearer than ``limit``."""
+    out: list[np.ndarray] = []
+    step = max(1, 4_000_000 // max(1, len(cells)))
+    for s in range(0, len(points), step):
+        part = points[s:s + step]
+        near = np.zeros((len(part), len(cells)))
+        for k in range(points.shape[1]):
+            x = part[:, k, None]
+            near += np.maximum(np.maximum(low[:, k] - x, x - high[:, k]), 0) ** 2
+        # A little wider, for rounding.
+        reached = (np.sqrt(near) < limit[s:s + step, None] * (1 + 1e-9)) & (cells != home[s:s + step, None])
+        out += [cells[row] for row in reached]
+    return out
 
 
 def finite(c: F.Column) -> F.Column:
@@ -62,97 +109,84 @@ def finite(c: F.Column) -> F.Column:
     return F.when(c < F.lit(float("inf")), c)
 
 
-def _blocks(n: int, rows_per_block: int) -> int:
-    return max(1, math.ceil(n / rows_per_block))
+def _compare(queries: DataFrame, refs: DataFrame, dims: int, rows_per_block: int, size: int | None = None) -> DataFrame:
+    """The two smallest distances from each query row to the reference rows of its cell.
+    Cells with many query rows are dealt over several tasks. ``size``, when given, is the
+    number of query rows."""
 
-
-def knn_distances(
-    queries: DataFrame,
-    references: DataFrame,
-    features,
-    id_col: str,
-    rows_per_block: int = 20_000,
-) -> DataFrame:
-    """Exact distances ``d1 <= d2`` from each query row to its two nearest reference rows
-    (identical reference rows count separately). Rows must have no NULL feature.
-    Returns (``id_col``, d1, d2); d2 is NULL when there is a single reference row."""
-    features = list(features)
-    dims = len(features)
-    sizes = {r["s"]: r["count"] for r in queries.select(F.lit(0).alias("s")).unionByName(
-        references.select(F.lit(1).alias("s"))).groupBy("s").count().collect()}
-    n_q, n_r = sizes.get(0, 0), sizes.get(1, 0)
-    bq, br = _blocks(n_q, rows_per_block), _blocks(n_r, rows_per_block)
-    q = queries.select(col(id_col).cast("long").alias("__qid"), _features(queries, features).alias("__f")) \
-        .withColumn("__qb", F.pmod(F.xxhash64("__qid"), F.lit(bq)))
-    q = q.withColumn("__rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
-    r = references.select(_features(references, features).alias("__f"),
-                          F.pmod(F.xxhash64(*[col(c) for c in references.columns]), F.lit(br)).alias("__rb"))
-    r = r.withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-
-    def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    def per_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return _top2(left, right, dims)
 
-    cands = q.groupBy("__qb", "__rb").cogroup(r.groupBy("__qb", "__rb")).applyInPandas(per_block, _CANDIDATES)
-    if br == 1:
-        # A single reference block already gives each query row its final two distances.
-        return cands.select(F.col("__qid").alias(id_col), finite(F.col("__d1")).alias("d1"),
-                            finite(F.col("__d2")).alias("d2"))
-    merged = cands.groupBy("__qid").agg(F.array_sort(F.flatten(F.collect_list(F.array("__d1", "__d2")))).alias("__ds"))
-    d1, d2 = F.get(F.col("__ds"), 0), F.get(F.col("__ds"), 1)
-    return merged.select(F.col("__qid").alias(id_col), finite(d1).alias("d1"), finite(d2).alias("d2"))
-
-
-def knn_distances_approx(
-    queries: DataFrame,
-    references: DataFrame,
-    features,
-    id_col: str,
-    rows_per_block: int = 20_000,
-    reach: int = 1,
-) -> DataFrame:
-    """Approximate two-nearest distances: reference rows are cut into ordered blocks along
-    the feature with the widest spread (cut points are approximate quantiles), and each
-    query row is compared with its own block and ``reach`` blocks on each side. Both
-    distances are true distances to two different reference rows, so never below the
-    exact ones; most rows get the exact nearest neighbour."""
+    if size is not None and size <= rows_per_block:
+        return queries.groupBy("__cell").cogroup(refs.groupBy("__cell")).applyInPandas(per_cell, _FOUND)
+    parts = F.broadcast(queries.groupBy("__cell").agg(F.ceil(F.count(F.lit(1)) / rows_per_block).alias("__parts")))
+    q = queries.join(parts, "__cell").withColumn("__part", F.pmod(F.xxhash64("__row"), F.col("__parts"))).drop("__parts")
+    r = refs.join(parts, "__cell").withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__parts") - 1))).drop("__parts")
+    return q.groupBy("__cell", "__part").cogroup(r.groupBy("__cell", "__part")).applyInPandas(per_cell, _FOUND)
+
+
+def _nearest_two(queries: DataFrame, references: DataFrame, features, id_col: str, rows_per_block: int,
+                 exact_second: bool) -> DataFrame:
     features = list(features)
     dims = len(features)
-    n_r = references.count()
-    k = _blocks(n_r, rows_per_block)
-    spreads = references.agg(*[F.stddev_pop(col(c)).alias(f"s{i}") for i, c in enumerate(features)]).first()
-    axis = max(range(dims), key=lambda i: spreads[f"s{i}"] or 0.0)
-    axis_col = features[axis]
-    if k > 1:
-        cuts = sorted(set(references.approxQuantile(axis_col, [i / k for i in range(1, k)], 1.0 / (4 * k))))
-    else:
-        cuts = []
-    bounds = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else None
-
-    def block_of(c):
-        if bounds is None:
-            return F.lit(0)
-        # Number of cut points at or below the value = index of its block.
-        return F.size(F.filter(bounds, lambda b: b <= c.cast("double")))
-
-    q = queries.select(col(id_col).cast("long").alias("__qid"), _features(queries, features).alias("__f"),
-                       block_of(col(axis_col)).alias("__qb"))
-    # Query rows may crowd into one block (many equal values). Such a block is split into
-    # parts of at most ``rows_per_block`` queries, and only its neighbouring reference rows
-    # are copied to each part; the per-block counts are bounded by the number of blocks.
-    parts = {r["__qb"]: math.ceil(r["count"] / rows_per_block) for r in q.groupBy("__qb").count().collect()}
-    crowded = {b: n for b, n in parts.items() if n > 1}
-    if crowded:
-        n_parts = F.create_map(*[x for b, n in crowded.items() for x in (F.lit(b), F.lit(n))])
-        width = F.coalesce(F.try_element_at(n_parts, F.col("__qb")), F.lit(1))
+    point = F.array(*[col(c).cast("double") for c in features]).alias("__f")
+    q = queries.select(F.monotonically_increasing_id().alias("__row"), col(id_col).cast("long").alias("__qid"), point)
+    r = references.select(point).groupBy("__f").agg(F.count(F.lit(1)).alias("__n"))
+    sizes = {x["s"]: x["count"] for x in queries.select(F.lit(0).alias("s")).unionByName(
+        references.select(F.lit(1).alias("s"))).groupBy("s").count().collect()}
+    if max(sizes.values(), default=0) > rows_per_block:
+        q, r = materialize(q, "queries"), materialize(r, "references")
+        n = r.count()
     else:
-        width = F.lit(1)
-    q = q.withColumn("__qp", F.pmod(F.xxhash64("__qid"), width.cast("long")))
-    r = references.select(_features(references, features).alias("__f"), block_of(col(axis_col)).alias("__home"))
-    r = r.withColumn("__qb", F.explode(F.sequence(F.col("__home") - reach, F.col("__home") + reach))).drop("__home")
-    r = r.withColumn("__qp", F.explode(F.sequence(F.lit(0).cast("long"), width.cast("long") - 1)))
+        n = sizes.get(1, 0)
+    depth = max(0, math.ceil(math.log2(max(1, min(MOST_CELLS, n / rows_per_block)))))
+    if depth == 0:
+        one = F.lit(0).alias("__cell")
+        found = _compare(q.select("*", one), r.select("*", one), dims, rows_per_block, sizes.get(0, 0))
+        return found.select(F.col("__qid").alias(id_col), finite(F.col("__d1")).alias("d1"), finite(F.col("__d2")).alias("d2"))
+
+    sample = r.select("__f").sample(min(1.0, SAMPLED_PER_CELL * 2**depth / n), seed=7).toPandas()
+    tree = CellTree.grow(_points(sample["__f"], dims) if len(sample) else np.zeros((0, dims)), depth)
+
+    @F.pandas_udf("int")
+    def cell_of(f: pd.Series) -> pd.Series:
+        return pd.Series(tree.cells(_points(f, dims)) if len(f) else [], dtype="int32")
+
+    r = materialize(r.withColumn("__cell", cell_of("__f")), "cells")
+    boxes = r.groupBy("__cell").agg(F.sum("__n").alias("n"), *[
+        edge(F.col("__f")[k]).alias(f"{name}{k}") for name, edge in (("low", F.min), ("high", F.max)) for k in range(dims)]).toPandas()
+    cells = boxes["__cell"].to_numpy()
+    low, high = (boxes[[f"{name}{k}" for k in range(dims)]].to_numpy() for name in ("low", "high"))
+
+    @F.pandas_udf("array<int>")
+    def others(f: pd.Series, home: pd.Series, limit: pd.Series) -> pd.Series:
+        if not len(f):
+            return pd.Series([], dtype=object)
+        return pd.Series(cells_in_reach(_points(f, dims), home.to_numpy(), limit.to_numpy(), cells, low, high))
+
+    first = materialize(_compare(q.withColumn("__cell", cell_of("__f")), r, dims, rows_per_block), "first-distances")
+    # A cell with a single row gives no second distance, and so no bound.
+    limit = F.col("__d2") if exact_second else F.when(finite(F.col("__d2")).isNull(), F.col("__d2")).otherwise(F.col("__d1"))
+    visits = first.select("__row", "__qid", "__f", F.explode(others("__f", "__cell", limit)).alias("__cell"))
+    second = _compare(materialize(visits, "visits"), r, dims, rows_per_block)
+    both = first.unionByName(second).groupBy("__row", "__qid").agg(
+        F.array_sort(F.flatten(F.collect_list(F.array("__d1", "__d2")))).alias("__ds"))
+    return both.select(F.col("__qid").alias(id_col), finite(F.col("__ds")[0]).alias("d1"), finite(F.col("__ds")[1]).alias("d2"))
+
+
+def knn_distances(queries: DataFrame, references: DataFrame, features, id_col: str, rows_per_block: int = 20_000) -> DataFrame:
+    """Exact distances ``d1 <= d2`` from each query row to its two nearest reference rows
+    (identical reference rows count separately). Rows must have no NULL feature.
+    Returns (``id_col``, d1, d2); d2 is NULL when there is a single reference row.
+
+    Cells hold about ``rows_per_block`` different reference rows, more in tables of over
+    ``MOST_CELLS`` times as many.
+    """
+    return _nearest_two(queries, references, features, id_col, rows_per_block, exact_second=True)
 
-    def per_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _top2(left, right, dims)
 
-    cands = q.groupBy("__qb", "__qp").cogroup(r.groupBy("__qb", "__qp")).applyInPandas(per_block, _CANDIDATES)
-    return cands.select(F.col("__qid").alias(id_col), finite(F.col("__d1")).alias("d1"), finite(F.col("__d2")).alias("d2"))
+def knn_distances_approx(queries: DataFrame, references: DataFrame, features, id_col: str, rows_per_block: int = 20_000) -> DataFrame:
+    """Like ``knn_distances``, but only ``d1`` is sure to be exact. Cells are visited only if they
+    can hold a nearer row than the nearest one so far, which are far fewer; ``d2`` is the
+    distance to the second-nearest row met, so it may be too large."""
+    return _nearest_two(queries, references, features, id_col, rows_per_block, exact_second=False)

@@ -46,6 +46,41 @@ def test_knn_blocks_do_not_change_results(spark):
         assert small[k] == pytest.approx(big[k], rel=1e-12)
 
 
+def test_knn_with_ties_in_many_cells(spark):
+    """Made-up points on a coarse grid: most reference rows are equal to others, and many
+    different ones are equally far away."""
+    rng = np.random.default_rng(12)
+    q, r = rng.integers(0, 12, (400, 3)) / 2.0, rng.integers(0, 9, (900, 3)).astype(float)
+    r[:300] = r[0]
+    r = np.vstack([r, [[50.0, 50.0, 50.0]]])
+    q[:3] = 49.0  # nearest to a lone row
+    dist = np.sort(np.sqrt(((q[:, None] - r[None]) ** 2).sum(axis=2)), axis=1)[:, :2]
+    names = ["a", "b", "c"]
+    qs = spark.createDataFrame(pd.DataFrame(q, columns=names).assign(id=range(len(q))))
+    rs = spark.createDataFrame(pd.DataFrame(r, columns=names))
+    found = {x["id"]: (x["d1"], x["d2"]) for x in neighbours.knn_distances(qs, rs, names, "id", 15).collect()}
+    near = {x["id"]: (x["d1"], x["d2"]) for x in neighbours.knn_distances_approx(qs, rs, names, "id", 15).collect()}
+    assert len(found) == len(near) == len(q)
+    for i, (d1, d2) in enumerate(dist):
+        assert found[i] == pytest.approx((d1, d2), rel=1e-12)
+        assert near[i][0] == pytest.approx(d1, rel=1e-12) and near[i][1] >= d2 - 1e-12
+    assert neighbours.knn_distances(qs, rs.limit(0), names, "id", 15).filter("d1 IS NULL AND d2 IS NULL").count() == len(q)
+
+
+def test_few_cells_are_in_reach():
+    rng = np.random.default_rng(13)
+    refs, points = rng.random((20_000, 2)), rng.random((500, 2))
+    tree = neighbours.CellTree.grow(refs[::10], 8)
+    home = tree.cells(refs)
+    cells, sizes = np.unique(home, return_counts=True)
+    assert len(cells) == 256 and sizes.max() < 4 * sizes.mean()
+    low, high = (np.array([edge(refs[home == c], axis=0) for c in cells]) for edge in (np.min, np.max))
+    at = tree.cells(points)
+    limit = np.array([np.sort(np.linalg.norm(refs[home == c] - p, axis=1))[1] for p, c in zip(points, at)])
+    reached = neighbours.cells_in_reach(points, at, limit, cells, low, high)
+    assert np.mean([len(x) for x in reached]) < 1.5
+
+
 def test_knn_approx_bounds(spark, sf_small):
     truth = _knn_truth(spark, sf_small)
     got = {r["hadm_id"]: (r["d1"], r["d2"]) for r in quality_jobs.knn_distances_approx(spark, sf_small).collect()}
