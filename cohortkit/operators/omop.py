@@ -1,12 +1,13 @@
 """Mapping of cohort stays to the OMOP common data model tables.
 
 Each mapping is a projection of the wide cohort table plus literal concept lookups, so it
-runs in the same stage as its input; only ``person`` and ``death`` aggregate, per patient.
+runs in the same stage as its input; ``person`` and ``death`` aggregate per patient, and
+conditions and drug exposures are written once to give each row an id of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import col
@@ -19,6 +20,7 @@ from cohortkit.operators.codes import (
     VISIT_CONCEPTS,
     concept_lookup,
 )
+from cohortkit.session import materialize
 
 # Fixed concept ids of the OMOP vocabularies used by the mapping.
 VISIT_TYPE_CONCEPT = 44818517
@@ -96,23 +98,49 @@ def omop_visit(cohort: DataFrame) -> DataFrame:
     )
 
 
-def surrogate_id(*key_cols) -> F.Column:
-    """A non-negative 63-bit id from the natural key: the first 60 bits of its MD5 digest
-    (15 hex digits). Stable across reruns and partitionings; equal keys share an id."""
+ID_BITS = 60
+
+
+def _digest_part(key_cols, first: int, digits: int) -> F.Column:
+    """``digits`` hex digits of the key's MD5 digest, from the ``first`` one, as a number."""
     parts = [F.coalesce(col(c).cast("string"), F.lit("\u0000")) for c in key_cols]
     digest = F.md5(F.concat_ws("\u0001", *parts))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(digest, first, digits), 16, 10).cast("bigint")
+
+
+def with_surrogate_id(rows: DataFrame, key_cols, id_col: str, bits: int = ID_BITS) -> DataFrame:
+    """``rows`` with ``id_col``, a non-negative 63-bit id for each different natural key.
+
+    The id is the start of the key's MD5 digest, ``bits`` long (a multiple of 4), so it is the
+    same on every rerun and partitioning, and equal keys share it. Keys whose digests start
+    alike are told apart by the ``63 - bits`` bits above it, which hold the key's place among
+    them in the order of the rest of the digest. That needs one grouped pass over the keys;
+    ``rows`` is read twice.
+    """
+    start, rest = _digest_part(key_cols, 1, bits // 4), _digest_part(key_cols, 17, 15)
+    keys = rows.select(start.alias("__start"), rest.alias("__rest"))
+    alike = keys.groupBy("__start").agg(F.min("__rest").alias("low"), F.max("__rest").alias("high")).filter("low < high")
+    alike = materialize(alike.select("__start"), "shared-ids")
+    if alike.isEmpty():
+        return rows.withColumn(id_col, start)
+    order = Window.partitionBy("__start").orderBy("__rest")
+    places = keys.join(alike, "__start").distinct().withColumn("__place", F.row_number().over(order) - 1)
+    places = materialize(places.filter("__place > 0"), "id-places")
+    placed = rows.withColumn("__start", start).withColumn("__rest", rest).join(places, ["__start", "__rest"], "left")
+    above = F.coalesce(F.col("__place"), F.lit(0)).cast("bigint") * F.lit(1 << bits)
+    return placed.select(*[col(c) for c in rows.columns if c != id_col], (F.col("__start") + above).alias(id_col))
 
 
 def omop_measurement(cohort: DataFrame) -> DataFrame:
     """One measurement row per non-NULL BMI, systolic and diastolic cell, dated at
-    admission; the id is a hash of (stay, concept)."""
+    admission. The id is four times the stay's id plus the measurement's place in
+    ``MEASUREMENTS``, so it is unique and needs no hash."""
     items = F.array(*[
-        F.struct(F.lit(name).alias("name"), col(name).cast("double").alias("value"))
-        for name in MEASUREMENTS
+        F.struct(F.lit(name).alias("name"), F.lit(i).alias("place"), col(name).cast("double").alias("value"))
+        for i, name in enumerate(MEASUREMENTS)
     ])
     long = cohort.select("subject_id", "hadm_id", "admittime", F.explode(items).alias("m")).select(
-        "subject_id", "hadm_id", "admittime", F.col("m.name").alias("__name"), F.col("m.value").alias("__value")
+        "subject_id", "hadm_id", "admittime", F.col("m.name").alias("__name"), F.col("m.place").alias("__place"), F.col("m.value").alias("__value")
     ).filter(F.col("__value").isNotNull())
 
     def lookup(i: int, type_name: str):
@@ -121,7 +149,7 @@ def omop_measurement(cohort: DataFrame) -> DataFrame:
 
     concept = lookup(0, "bigint")
     return long.select(
-        surrogate_id("hadm_id", "__name").alias("measurement_id"),
+        (col("hadm_id").cast("bigint") * 4 + F.col("__place")).alias("measurement_id"),
         col("subject_id").cast("bigint").alias("person_id"),
         concept.alias("measurement_concept_id"),
         col("admittime").cast("date").alias("measurement_date"),
@@ -165,8 +193,8 @@ def omop_condition(cohort: DataFrame, diagnoses: DataFrame) -> DataFrame:
     codes = diagnoses.groupBy(*keys).agg(F.min("icd_code").alias("icd_code"))
     stays = cohort.groupBy("subject_id", "hadm_id").agg(F.min(F.struct("admittime", "dischtime")).alias("t"))
     rows = codes.join(stays.select("subject_id", "hadm_id", "t.*"), ["subject_id", "hadm_id"])
-    return rows.select(
-        surrogate_id(*keys).alias("condition_occurrence_id"),
+    return with_surrogate_id(materialize(rows, "conditions"), keys, "__id").select(
+        F.col("__id").alias("condition_occurrence_id"),
         col("subject_id").cast("bigint").alias("person_id"),
         _lit_long(0).alias("condition_concept_id"),
         col("admittime").cast("date").alias("condition_start_date"),
@@ -187,11 +215,11 @@ def omop_condition(cohort: DataFrame, diagnoses: DataFrame) -> DataFrame:
 
 def omop_drug_exposure(cohort: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """One drug_exposure row per distinct prescription row of a cohort stay. No drug
-    vocabulary is mapped; the id is a hash of the whole row."""
+    vocabulary is mapped; the id belongs to the whole row."""
     rows = prescriptions.join(cohort.select("subject_id", "hadm_id"), ["subject_id", "hadm_id"], "left_semi")
     start, stop = col("starttime"), col("stoptime")
-    return rows.distinct().select(
-        surrogate_id(*prescriptions.columns).alias("drug_exposure_id"),
+    return with_surrogate_id(materialize(rows.distinct(), "exposures"), prescriptions.columns, "__id").select(
+        F.col("__id").alias("drug_exposure_id"),
         col("subject_id").cast("bigint").alias("person_id"),
         _lit_long(0).alias("drug_concept_id"),
         start.cast("date").alias("drug_exposure_start_date"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import col, day_ordinal
 from cohortkit.operators import cohort as cohort_ops
 from cohortkit.operators import relational as rel
-from cohortkit.operators.omop import surrogate_id as surrogate_key
+from cohortkit.operators.omop import with_surrogate_id
 from cohortkit.operators.temporal import length_of_stay as stay_length
 from cohortkit.session import Tables
 
@@ -335,7 +335,7 @@ SELECT 'synthetic', NULL, admission_type, insurance, race, marital_status, hospi
 
 
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measurement row with an id hashed from its natural key."""
+    """Every measurement row with an id that belongs to its natural key alone."""
     omr = Tables(spark, data_dir).omr
     key = ["subject_id", "chartdate", "result_name", "seq_num"]
-    return omr.select(*key, surrogate_key(*key).alias("row_id"))
+    return with_surrogate_id(omr.select(*key), key, "row_id")

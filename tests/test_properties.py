@@ -208,6 +208,19 @@ def test_surrogate_ids_depend_only_on_the_key(spark, sf_small):
     assert ids.filter("row_id < 0").count() == 0
 
 
+def test_surrogate_ids_stay_apart_when_digests_start_alike(spark):
+    """Ids of 8 bits for 600 keys, so nearly every id is shared at first."""
+    from cohortkit.operators.omop import with_surrogate_id
+
+    rows = spark.range(1200).select((F.col("id") % 600).alias("a"), F.when(F.col("id") % 3 > 0, "x").alias("b"))
+    ids = {}
+    for parts in (1, 7):
+        for r in with_surrogate_id(rows.repartition(parts), ["a", "b"], "row", bits=8).collect():
+            assert ids.setdefault((r["a"], r["b"]), r["row"]) == r["row"] >= 0
+    assert len(set(ids.values())) == len(ids) == 600
+    assert with_surrogate_id(rows.limit(0), ["a", "b"], "row").count() == 0
+
+
 def test_knn_approx_splits_crowded_query_blocks(spark):
     # Made-up rows: most queries share one value, so they crowd into one block.
     rng = np.random.default_rng(4)
