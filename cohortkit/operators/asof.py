@@ -18,6 +18,9 @@ pairs of rows, and the summary grows with the number of buckets, not with the da
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +50,23 @@ def _hot_key_widths(right: DataFrame, n_keys: int, bucket_days: int, rows_per_bu
     return counts.select(*key_cols, width.alias("__w"))
 
 
+MOST_RANGES = 4096
+
+
+def _time_ranges(rows: DataFrame, rows_per_range: int) -> DataFrame:
+    """``rows`` with ``__b``, the number of the time range that holds ``__t``. Ranges are cut at
+    approximate quantiles of all times, so each holds about ``rows_per_range`` rows (more
+    beyond ``MOST_RANGES`` ranges, and where one time has more)."""
+    micros = micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("__t")).cast("double")
+    n = rows.count()
+    k = min(MOST_RANGES, math.ceil(n / rows_per_range))
+    cuts = rows.select(micros.alias("__u")).approxQuantile("__u", [i / k for i in range(1, k)], 1 / (4 * k)) if k > 1 else []
+    if not cuts:
+        return rows.withColumn("__b", F.lit(0).cast("long"))
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="__u", outputCol="__range", handleInvalid="keep")
+    return ranges.transform(rows.withColumn("__u", micros)).withColumn("__b", F.col("__range").cast("long")).drop("__u", "__range")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -79,7 +99,8 @@ def asof_join(
     right rows than that get buckets narrowed in proportion (down to one day), so a key
     with a large share of all rows still spreads over many tasks; finding those keys is
     one grouped count in the same plan, and only the hot keys (at most
-    rows / ``rows_per_bucket`` of them) are broadcast.
+    rows / ``rows_per_bucket`` of them) are broadcast. Without keys, ``rows_per_bucket`` is
+    the size of time ranges cut at quantiles, whatever their width, found by counting first.
     """
     if direction not in (_BACKWARD, _FORWARD, _NEAREST):
         raise ValueError(f"direction must be backward, forward or nearest, not {direction!r}")
@@ -128,6 +149,8 @@ def asof_join(
         u = u.join(F.broadcast(widths), on=join_on, how="left")
         width = F.coalesce(F.col("__w"), F.lit(bucket_days))
         u = u.withColumn("__b", F.floor(day / width).cast("long")).drop("__w")
+    elif rows_per_bucket:
+        u = _time_ranges(u, rows_per_bucket)
     else:
         u = u.withColumn("__b", F.floor(day / F.lit(bucket_days)).cast("long"))
 

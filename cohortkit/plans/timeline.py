@@ -85,14 +85,13 @@ SELECT a.subject_id, a.hadm_id, a.admittime, m.chartdate, m.result_value FROM ad
 
 def asof_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay with the latest eGFR measurement of any patient dated at or before
-    admission (no grouping key; buckets of time spread the work)."""
+    admission (no grouping key; ranges of time spread the work)."""
     t = Tables(spark, data_dir)
     egfr = t.omr.filter(col("result_name") == "eGFR").select(
         col("subject_id").alias("egfr_subject_id"), "chartdate", "seq_num", "result_value")
     out = asof_join(t.admissions.select("hadm_id", "admittime"), egfr, "admittime", "chartdate", by=(),
                     direction="backward",
-                    prefer=(("egfr_subject_id", "desc"), ("seq_num", "desc"), ("result_value", "desc")),
-                    bucket_days=7)
+                    prefer=(("egfr_subject_id", "desc"), ("seq_num", "desc"), ("result_value", "desc")))
     return out.select("hadm_id", "admittime", "egfr_subject_id", "chartdate", "result_value")
 
 

@@ -2,6 +2,7 @@
 is made up for the tests (codes, dates and measurements included)."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -234,6 +235,28 @@ def test_nndr_fixture(spark):
     assert got["NNDR ratio"] == pytest.approx(0.622222, abs=1e-6)
 
 
+@pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
+def test_asof_without_a_key_cuts_time_at_quantiles(spark, direction):
+    """Made-up times: most rows fall in one day, and some are missing."""
+    import pandas as pd
+
+    from cohortkit.operators.asof import _time_ranges
+
+    r = random.Random(3)
+    start = dt.datetime(2150, 1, 1)
+    when = lambda: start + dt.timedelta(seconds=r.randrange(86_400) if r.random() < 0.9 else r.randrange(10**8))
+    left, right = [(i, when()) for i in range(300)], sorted((when(), i) for i in range(400))
+    ls = spark.createDataFrame([*left, (999, None)], "id int, t timestamp_ntz")
+    rs = spark.createDataFrame([*right, (None, 999)], "rt timestamp_ntz, v int")
+    found = {x["id"]: x["v"] for x in asof_join(ls, rs, "t", "rt", direction=direction, prefer=["v"], rows_per_bucket=20).collect()}
+    expected = pd.merge_asof(pd.DataFrame(sorted(left, key=lambda x: x[1]), columns=["id", "t"]),
+                             pd.DataFrame(right, columns=["rt", "v"]).drop_duplicates("rt"), left_on="t", right_on="rt", direction=direction)
+    truth = {i: None if pd.isna(v) else int(v) for i, v in zip(expected["id"], expected["v"])}
+    assert found == truth | {999: None}
+    sizes = [x["count"] for x in _time_ranges(rs.withColumnRenamed("rt", "__t"), 20).groupBy("__b").count().collect()]
+    assert len(sizes) > 15 and max(sizes) <= 60
+
+
 def test_asof_hot_key_gets_narrow_buckets(spark):
     # Key 1 is hot: it holds more right rows than one bucket may, so its buckets narrow.
     left = spark.createDataFrame([(1, ts(d, 12)) for d in range(0, 60, 7)] + [(2, ts(30))], "k long, t timestamp_ntz")
