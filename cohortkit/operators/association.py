@@ -46,23 +46,22 @@ def spearman_matrix(df: DataFrame, columns) -> dict[tuple[str, str], float | Non
         return {}
     checks = df.agg(*[F.count_if(_numeric(df, c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     usable = [c for i, c in enumerate(columns) if checks[f"n{i}"] == 0]
-    ranked = df.select(*[_numeric(df, c).alias(f"__x{i}") for i, c in enumerate(columns)])
-    names = {c: f"__x{i}" for i, c in enumerate(columns)}
     if usable:
-        # Ranks of all usable columns in one pass over an unpivoted copy, written once
-        # and joined back to the rows per column on the value.
-        long = ranked.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("g"), F.col(names[c]).alias("v")) for i, c in enumerate(usable)])).alias("p"))
-        ranks = materialize(grouped_average_ranks(long.select("p.g", "p.v"), "g", "v"), "ranks")
-        for i, c in enumerate(usable):
-            table = ranks.filter(F.col("g") == i).select(F.col("v").alias("__rv"), F.col("rank").alias(f"__r_{names[c]}"))
-            ranked = ranked.join(table, F.col(names[c]) == F.col("__rv"), "left").drop("__rv")
+        # One narrow row per cell, ranked in one pass. A single join, whatever the number of
+        # columns, gives each cell its rank, and a row's ranks are gathered by its number.
+        cells = F.array(*[F.struct(F.lit(i).alias("g"), _numeric(df, c).alias("v")) for i, c in enumerate(usable)])
+        numbered = df.select(F.monotonically_increasing_id().alias("row"), cells.alias("cells"))
+        long = materialize(numbered.select("row", F.inline("cells").alias("g", "v")), "cells")
+        ranks = materialize(grouped_average_ranks(long.select("g", "v"), "g", "v"), "ranks")
+        ranked = long.join(ranks, ["g", "v"]).groupBy("row").agg(
+            *[F.max(F.when(F.col("g") == i, F.col("rank"))).alias(f"__r{i}") for i in range(len(usable))])
+    place = {c: f"__r{i}" for i, c in enumerate(usable)}
     pairs = [(a, b) for a, b in combinations_with_replacement(usable, 2)]
     result: dict[tuple[str, str], float | None] = {(a, b): None for a in columns for b in columns}
     if pairs:
         aggs = []
         for i, (a, b) in enumerate(pairs):
-            ra, rb = F.col(f"__r_{names[a]}"), F.col(f"__r_{names[b]}")
+            ra, rb = F.col(place[a]), F.col(place[b])
             aggs += [x.alias(f"p{i}_{j}") for j, x in enumerate(_pearson(ra, rb))]
         row = ranked.agg(*aggs).first()
         for i, (a, b) in enumerate(pairs):
