@@ -18,7 +18,9 @@ from cohortkit.plans import (
     omop_jobs,
     profile_jobs,
     quality_jobs,
+    risk_jobs,
     steps,
+    study_jobs,
     timeline,
     trend_jobs,
     utility_jobs,
@@ -26,7 +28,7 @@ from cohortkit.plans import (
 from cohortkit.streaming import jobs as streams
 
 MODULES = (steps, timeline, codesets, cohort_jobs, feature_jobs, quality_jobs, omop_jobs, profile_jobs, utility_jobs, file_jobs, experiments,
-           trend_jobs, streams)
+           trend_jobs, risk_jobs, study_jobs, streams)
 
 
 def jobs() -> dict:

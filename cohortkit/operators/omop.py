@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import col
+from cohortkit.functions.columns import col, strip
 from cohortkit.operators.codes import (
     ADMITTED_FROM_CONCEPTS,
     DISCHARGED_TO_CONCEPTS,
@@ -245,6 +245,31 @@ def omop_drug_exposure(cohort: DataFrame, prescriptions: DataFrame) -> DataFrame
     )
 
 
+def omop_drug_era(exposures: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """One drug_era row per continuous period in which a person took a drug.
+
+    ``exposures`` are drug_exposure rows. One covers the dates from its start to its end, or its
+    start alone if the end is missing or earlier; one without a start covers none and is left
+    out. An era goes on while the next exposure starts at most ``max_gap_days`` after the latest
+    date covered. Drugs are told apart by name, whatever its case and outer white space.
+    Exposures are merged by start date first, so no window holds more than one row per date.
+    """
+    start = col("drug_exposure_start_date")
+    drug = F.lower(strip(col("drug_source_value")))
+    daily = exposures.filter(start.isNotNull()).groupBy("person_id", drug.alias("drug"), start.alias("start")).agg(
+        F.max(F.greatest(start, col("drug_exposure_end_date"))).alias("end"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("person_id", "drug").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    apart = daily.withColumn("apart", F.datediff("start", F.max("end").over(earlier)))
+    opens = F.coalesce(F.col("apart") > max_gap_days, F.lit(True))
+    eras = apart.withColumn("opens", opens).withColumn("era", F.count_if("opens").over(in_order)).groupBy("person_id", "drug", "era").agg(
+        F.min("start").alias("drug_era_start_date"), F.max("end").alias("drug_era_end_date"), F.sum("n").alias("drug_exposure_count"),
+        F.sum(F.when(F.col("opens"), 0).otherwise(F.greatest(F.col("apart") - 1, F.lit(0)))).alias("gap_days"))
+    return with_surrogate_id(materialize(eras, "eras"), ["person_id", "drug", "drug_era_start_date"], "drug_era_id").select(
+        "drug_era_id", "person_id", _lit_long(0).alias("drug_concept_id"), F.col("drug").alias("drug_source_value"),
+        "drug_era_start_date", "drug_era_end_date", "drug_exposure_count", "gap_days")
+
+
 def omop_tables(cohort: DataFrame) -> dict[str, DataFrame]:
     """The four OMOP tables of a cohort, by table name."""
     return {

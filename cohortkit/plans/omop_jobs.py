@@ -69,6 +69,12 @@ def omop_drug_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return _exported(spark, omop.omop_drug_exposure(stays, Tables(spark, data_dir).prescriptions), "drug_exposure")
 
 
+def omop_drug_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The continuous periods in which cohort patients took a drug, exported as CSV."""
+    exposures = omop.omop_drug_exposure(_cohort(spark, data_dir), Tables(spark, data_dir).prescriptions)
+    return _exported(spark, omop.omop_drug_era(exposures), "drug_era")
+
+
 def _case(column: str, mapping: dict) -> str:
     arms = " ".join(f"WHEN {column} = '{k}' THEN {v}" for k, v in mapping.items())
     return f"CAST(CASE {arms} ELSE 0 END AS BIGINT)"
@@ -130,3 +136,14 @@ SELECT subject_id AS person_id, hadm_id AS visit_occurrence_id, starttime AS dru
   route AS route_source_value, dose_unit_rx AS dose_unit_source_value
 FROM (SELECT DISTINCT * FROM prescriptions) SEMI JOIN cohort USING (subject_id, hadm_id)
 """
+
+OMOP_DRUG_ERA_SQL = f"""
+WITH x AS (SELECT person_id, lower(regexp_replace(drug_source_value, '^\\s+|\\s+$', '', 'g')) AS drug, CAST(drug_exposure_start_datetime AS DATE) AS s,
+    greatest(CAST(drug_exposure_start_datetime AS DATE), verbatim_end_date) AS e
+  FROM ({OMOP_DRUG_EXPOSURE_SQL}) WHERE drug_exposure_start_datetime IS NOT NULL),
+o AS (SELECT *, s - max(e) OVER (PARTITION BY person_id, drug ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS apart FROM x),
+n AS (SELECT *, count(*) FILTER (apart IS NULL OR apart > 30) OVER (PARTITION BY person_id, drug ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS era FROM o)
+SELECT person_id, 0::BIGINT AS drug_concept_id, drug AS drug_source_value, min(s) AS drug_era_start_date, max(e) AS drug_era_end_date,
+  count(*) AS drug_exposure_count, CAST(sum(CASE WHEN apart BETWEEN 2 AND 30 THEN apart - 1 ELSE 0 END) AS BIGINT) AS gap_days
+FROM n GROUP BY person_id, drug, era
+"""

@@ -21,6 +21,18 @@ def _union(parts) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def with_disease_root(diagnoses: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """``diagnoses`` with ``root``, the first 3 characters of the ICD-10 code, converted through
+    the crosswalk for version 9; NULL for codes that have none. The case of codes is ignored; of
+    several equal keys the first crosswalk line counts."""
+    crosswalk = crosswalk.withColumn("diagnosis_code", F.upper(strip(col("diagnosis_code"))))
+    coded = diagnoses.withColumn("code", F.upper(strip(col("icd_code")))).join(
+        first_match_map(crosswalk), (col("icd_version") == 9) & (F.col("code") == F.col("__code")), "left")
+    full = F.when(col("icd_version") == 9, F.upper(strip(F.col("__converted")))).otherwise(F.col("code"))
+    root = F.substring(full, 1, 3)
+    return coded.select(*[col(c) for c in diagnoses.columns], F.when(root != "", root).alias("root"))
+
+
 def comorbidity_profile(spark: SparkSession, data_dir: str, min_age: int = 18) -> DataFrame:
     """Per 3-character ICD-10 root: how many heart-failure stays and how many other adult
     stays carry it, their shares and the ratio of the shares."""
@@ -28,14 +40,7 @@ def comorbidity_profile(spark: SparkSession, data_dir: str, min_age: int = 18) -
     adults = t.patients.filter(col("anchor_age") >= min_age).select("subject_id")
     diagnoses = t.diagnoses_icd.filter("subject_id IS NOT NULL AND hadm_id IS NOT NULL").join(adults, "subject_id", "left_semi")
     chosen = cohort_of(spark, data_dir, groups=("demographics",)).select("subject_id", "hadm_id", F.lit(True).alias("chosen")).distinct()
-    # The case of codes is ignored; of several equal keys the first line counts.
-    crosswalk = t.icd_crosswalk.withColumn("diagnosis_code", F.upper(strip(col("diagnosis_code"))))
-    code = F.upper(strip(col("icd_code")))
-    coded = diagnoses.withColumn("code", code).join(
-        first_match_map(crosswalk), (col("icd_version") == 9) & (F.col("code") == F.col("__code")), "left")
-    full = F.when(col("icd_version") == 9, F.upper(strip(F.col("__converted")))).otherwise(F.col("code"))
-    root = F.substring(full, 1, 3)
-    rows = coded.select("subject_id", "hadm_id", F.when(root != "", root).alias("root")).distinct().join(
+    rows = with_disease_root(diagnoses, t.icd_crosswalk).select("subject_id", "hadm_id", "root").distinct().join(
         chosen, ["subject_id", "hadm_id"], "left")
     rows = materialize(rows.withColumn("chosen", F.coalesce("chosen", F.lit(False))), "stay-roots")
     stays = rows.select("subject_id", "hadm_id", "chosen").distinct().agg(
