@@ -27,15 +27,22 @@ def mark_missing(df: DataFrame, numeric, categorical) -> tuple[DataFrame, list[s
     return df.select("*", *[c.alias(name) for name, c in {**filled, **flags, **texts}.items()]), [*filled, *flags], list(texts)
 
 
-def _fit(known: DataFrame, target: str, numeric, categorical) -> PipelineModel:
+def _estimate(df: DataFrame, known: DataFrame, target: str, numeric, categorical) -> DataFrame:
+    """``df`` with ``__estimate``, by a forest that learned ``target`` from the rows of ``known``.
+
+    Values more than three quartile ranges outside the quartiles, often errors of entry, count
+    as that far out, so that they pull others less. No forest is needed for a single value."""
+    value = col(target).cast("double")
+    low, high, (q1, q3) = known.agg(F.min(value), F.max(value), F.percentile(value, F.array(F.lit(0.25), F.lit(0.75)))).first()
+    if low == high:
+        return df.withColumn("__estimate", F.lit(low))
+    far = 3 * (q3 - q1)
     marked, numbers, texts = mark_missing(known, numeric, categorical)
+    marked = marked.withColumn("__target", F.greatest(F.lit(q1 - far), F.least(F.lit(q3 + far), value)))
     preparation = prepare_features(marked, numbers, texts)
-    forest = RandomForestRegressor(featuresCol="__features", labelCol="__label", predictionCol="__estimate",
-                                   numTrees=30, maxDepth=6, minInstancesPerNode=5, seed=0)
-    return PipelineModel([*preparation.stages, forest.fit(labelled_features(marked, preparation, numbers, texts, target))])
-
-
-def _estimated(df: DataFrame, model: PipelineModel, numeric, categorical) -> DataFrame:
+    forest = RandomForestRegressor(featuresCol="__features", labelCol="__label", predictionCol="__estimate", numTrees=30, maxDepth=6,
+                                   minInstancesPerNode=5, featureSubsetStrategy="all", seed=0)
+    model = PipelineModel([*preparation.stages, forest.fit(labelled_features(marked, preparation, numbers, texts, "__target"))])
     return model.transform(feature_columns(*mark_missing(df, numeric, categorical))).select(*[col(c) for c in df.columns], "__estimate")
 
 
@@ -70,11 +77,11 @@ def impute(df: DataFrame, targets, numeric, categorical, group: str, filled_col:
         n, by_model, by_median = test.count(), None, None
         if median is not None and n:
             actual = col(target).cast("double")
-            by_model, by_median = _estimated(test, _fit(train, target, others, categorical), others, categorical).agg(
+            by_model, by_median = _estimate(test, train, target, others, categorical).agg(
                 F.avg(F.abs(actual - F.col("__estimate"))), F.avg(F.abs(actual - F.lit(median)))).first()
         errors.append((target, n, by_model, by_median))
         within = F.greatest(F.lit(low), F.least(F.lit(high), F.col("__estimate")))
-        out = _estimated(out, _fit(known, target, others, categorical), others, categorical).withColumn(
+        out = _estimate(out, known, target, others, categorical).withColumn(
             f"__new_{target}", F.coalesce(original[target], within)).drop("__estimate")
         n_filled.append(original[target].isNull().cast("int"))
     filled = [col(f"__new_{c}").alias(c) if c in targets else col(c) for c in df.columns]

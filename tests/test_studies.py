@@ -169,6 +169,12 @@ def test_imputation(spark):
     assert [r["bmi"] for r in impute(one, ["bmi"], ["bmi"], ["kind"], group="person")[0].collect()] == [25.0, 25.0]
 
 
+def test_imputed_stays(spark, sf_small):
+    got = study_jobs.impute_vitals(spark, sf_small).toPandas()
+    assert len(got) == len(duck(sf_small, "FROM admissions SEMI JOIN (FROM patients WHERE anchor_age >= 18) USING (subject_id)"))
+    assert got["bmi"].notna().all() and got["hadm_id"].is_unique and set(got["n_filled"]) <= {0, 1, 2, 3}
+
+
 def test_synthetic_detection(spark):
     rng = np.random.default_rng(4)
     # Single columns look alike; only together do they tell the kinds apart.
