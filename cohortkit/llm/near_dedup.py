@@ -246,8 +246,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links between documents whose sets overlap by ``percent`` or more) and ``kept``.
 
-    Texts without words are linked with nothing. Rows that repeat an id are each placed by
-    their own text. Rows without an id are linked with nothing, have no ``component_id`` and
+    Texts without words are linked with nothing. Ids should be unique: rows that repeat one
+    count as linked, even if their texts differ. Rows without an id are linked with nothing, have no ``component_id`` and
     are kept. An empty table gives an empty result.
     """
     slim = docs.select(named(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
