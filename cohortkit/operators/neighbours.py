@@ -3,9 +3,9 @@
 Reference rows are cut into cells, boxes that hold about equally many different rows, by a
 tree of cuts along the widest feature. Each query row is first compared with the rows of the
 cell it lies in. The distances found there are bounds: only cells whose box is nearer can
-still hold a nearer row, and only those are visited in a second pass. Within a cell the
-distances are computed with NumPy in chunks, and only the two smallest leave the task, so no
-step materialises all pairs.
+still hold a nearer row, and only those are visited in a second pass. Within a cell a finer
+tree leads each query row to the few rows near it, so the work for a query row hardly grows
+with the number of reference rows. Only the two smallest distances leave the task.
 
 Equal reference rows are one row with a count, so they neither crowd a cell nor cost more
 than one comparison.
@@ -13,7 +13,9 @@ than one comparison.
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,11 @@ from cohortkit.session import materialize
 # Bounds of what reaches the driver and every task: the boxes, and the rows they are cut from.
 MOST_CELLS = 4096
 SAMPLED_PER_CELL = 20
+# Within a task: rows compared at once with a point, the differences held at a time, and the
+# widening rings in which further rows are visited, as shares of the first bound.
+ROWS_PER_LEAF = 24
+DIFFERENCES = 1_000_000
+RINGS = (0.4, 0.6, 0.8, 1.0)
 
 _FOUND = "__row long, __qid long, __f array<double>, __cell int, __d1 double, __d2 double"
 
@@ -35,55 +42,139 @@ def _points(features: pd.Series, dims: int) -> np.ndarray:
     return np.stack(features.to_numpy()).astype(np.float64).reshape(-1, dims)
 
 
-def _top2(queries: pd.DataFrame, refs: pd.DataFrame, dims: int, cells: int = 20_000_000) -> pd.DataFrame:
-    """``queries`` with the two smallest Euclidean distances to the reference rows,
-    computed in chunks of at most ``cells`` differences at a time."""
-    d1, d2 = np.full(len(queries), np.inf), np.full(len(queries), np.inf)
-    if len(queries) and len(refs):
-        q, r = _points(queries["__f"], dims), _points(refs["__f"], dims)
-        repeated = refs["__n"].to_numpy() > 1
-        chunk = max(1, cells // (len(r) * max(1, dims)))
-        for s in range(0, len(q), chunk):
-            # Direct differences rather than the |a|^2 - 2ab + |b|^2 expansion, which loses
-            # precision for near-identical rows.
-            dist = np.sqrt(((q[s:s + chunk, None, :] - r[None, :, :]) ** 2).sum(axis=2))
-            nearest = dist.argmin(axis=1)
-            rows = np.arange(len(dist))
-            d1[s:s + chunk] = dist[rows, nearest]
-            dist[rows, nearest] = np.where(repeated[nearest], dist[rows, nearest], np.inf)
-            d2[s:s + chunk] = dist.min(axis=1)
-    return queries[["__row", "__qid", "__f", "__cell"]].assign(__d1=d1, __d2=d2)
-
-
 @dataclass
 class CellTree:
-    """Cuts of a complete binary tree, whose leaves are the cells: rows with a greater value
-    than ``cut`` in feature ``axis`` go right."""
+    """Cuts of a binary tree, whose leaves are the cells: rows with a greater value than
+    ``cut`` in feature ``axis`` go to the right child, which follows the left one, ``child``.
+    A leaf has no child (0) and holds the number of its cell."""
 
-    depth: int
     axis: np.ndarray
     cut: np.ndarray
+    child: np.ndarray
+    cell: np.ndarray
 
     @classmethod
     def grow(cls, points: np.ndarray, depth: int) -> CellTree:
-        axis, cut = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, np.inf)
-        held = {0: points}
-        for node in range(len(cut)):
-            rows = held.pop(node, points[:0])
-            if len(rows) and (spread := np.ptp(rows, axis=0)).max() > 0:
-                axis[node] = spread.argmax()
-                values = rows[:, axis[node]]
-                # The median, or the value below it when no row is greater.
-                cut[node] = min(np.partition(values, len(values) // 2)[len(values) // 2], values[values < values.max()].max())
-                right = values > cut[node]
-                held[2 * node + 1], held[2 * node + 2] = rows[~right], rows[right]
-        return cls(depth, axis, cut)
+        """Up to ``2**depth`` cells. The fullest cell is cut next, at the median of the feature
+        whose values lie furthest from theirs on average. So 0/1 features that are rarely 1,
+        which would part a few rows from all others, come late."""
+        axis, cut, child = [0], [np.inf], [0]
+        held = [(-len(points), 0, np.arange(len(points)))]
+        while held and len(axis) < 2 ** (depth + 1) - 1:
+            _, node, rows = heapq.heappop(held)
+            if len(rows) < 2:
+                break
+            part = points[rows]
+            middle = np.median(part, axis=0)
+            spread = np.abs(part - middle).mean(axis=0)
+            k = int(spread.argmax())
+            if not spread[k] > 0:
+                continue
+            values = part[:, k]
+            # The median, or the value below it when no row is greater.
+            axis[node], cut[node], child[node] = k, min(middle[k], values[values < values.max()].max()), len(axis)
+            right = values > cut[node]
+            for side in (rows[~right], rows[right]):
+                heapq.heappush(held, (-len(side), len(axis), side))
+                axis.append(0)
+                cut.append(np.inf)
+                child.append(0)
+        leaf = np.array(child) == 0
+        return cls(np.array(axis), np.array(cut), np.array(child), np.where(leaf, np.cumsum(leaf) - 1, -1))
 
     def cells(self, points: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(points), np.int64)
-        for _ in range(self.depth):
-            node = 2 * node + 1 + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
-        return node - len(self.cut)
+        node, rows = np.zeros(len(points), np.int64), np.arange(len(points))
+        while len(rows := rows[self.child[node[rows]] > 0]):
+            at = node[rows]
+            node[rows] = self.child[at] + (points[rows, self.axis[at]] > self.cut[at])
+        return self.cell[node]
+
+
+def _outside(x: np.ndarray, low, high) -> np.ndarray:
+    """How far values lie outside a range."""
+    return np.maximum(np.maximum(low - x, x - high), 0)
+
+
+class NearRows:
+    """The two smallest distances from points to ``rows``, of which some are ``repeated``.
+
+    The rows are held in small groups, the leaves of a tree. A point is compared with the
+    group it falls into, then with those whose box is nearer than the second-nearest row
+    met so far, in widening rings around the point.
+    """
+
+    def __init__(self, rows: np.ndarray, repeated: np.ndarray):
+        self.tree = tree = CellTree.grow(rows, max(0, math.ceil(math.log2(max(1, len(rows) / ROWS_PER_LEAF)))))
+        cell = tree.cells(rows)
+        order = np.argsort(cell, kind="stable")
+        groups = np.split(order, np.searchsorted(cell[order], np.arange(1, tree.cell.max() + 1)))
+        self.groups = [(rows[g], repeated[g]) for g in groups]
+        self.low, self.high = np.zeros((2, len(tree.cell), rows.shape[1]))
+        for node in reversed(range(len(tree.cell))):
+            parts = [self.groups[tree.cell[node]][0]] * 2
+            if left := tree.child[node]:
+                parts = [self.low[left : left + 2], self.high[left : left + 2]]
+            self.low[node], self.high[node] = parts[0].min(axis=0), parts[1].max(axis=0)
+
+    def two_nearest(self, points: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """Per point, the distances to its two nearest rows; those not below ``limit`` may be
+        left out, as infinity."""
+        best = np.full((len(points), 2), np.inf)
+        home = self.tree.cells(points)
+        order = np.argsort(home, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
+            self._compare(points, at, home[at[0]], best)
+        # A little wider, for rounding.
+        reach = np.minimum(best[:, 1], limit) * (1 + 1e-9)
+        inner = np.full(len(points), -1.0)
+        for share in RINGS:
+            outer = reach * share
+            for at, cell in self._leaves(points, best, outer, inner):
+                self._compare(points, at[home[at] != cell], cell, best)
+            inner = outer
+        return best
+
+    def _leaves(self, points: np.ndarray, best: np.ndarray, outer: np.ndarray, inner: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Groups and the points from which their box is at least ``inner`` and less than
+        ``outer`` away, and nearer than the second-nearest row so far."""
+        tree, everything = self.tree, (self.low[0], self.high[0])
+        away = (_outside(points, *everything) ** 2).sum(axis=1)
+        # Boxes shrink along one feature from parent to child, so only that part of the
+        # distance is computed anew; a leaf's own box is tighter.
+        waiting = [(0, np.arange(len(points)), away, *everything)]
+        while waiting:
+            node, at, away, low, high = waiting.pop()
+            if not tree.child[node]:
+                near = np.sqrt((_outside(points[at], self.low[node], self.high[node]) ** 2).sum(axis=1))
+                at = at[(near >= inner[at]) & (near < np.minimum(outer[at], best[at, 1] * (1 + 1e-9)))]
+                yield at, tree.cell[node]
+                continue
+            k = tree.axis[node]
+            x = points[at, k]
+            rest = away - _outside(x, low[k], high[k]) ** 2
+            most = np.minimum(outer[at], best[at, 1] * (1 + 1e-9)) ** 2
+            for child in (tree.child[node], tree.child[node] + 1):
+                a, b = low.copy(), high.copy()
+                a[k], b[k] = self.low[child, k], self.high[child, k]
+                further = rest + _outside(x, a[k], b[k]) ** 2
+                reached = further < most
+                if reached.any():
+                    waiting.append((child, at[reached], further[reached], a, b))
+
+    def _compare(self, points: np.ndarray, at: np.ndarray, cell: int, best: np.ndarray) -> None:
+        """Bring ``best`` of the points ``at`` up to date with the rows of a group."""
+        rows, repeated = self.groups[cell]
+        chunk = max(1, DIFFERENCES // max(1, rows.size))
+        for part in (at[s : s + chunk] for s in range(0, len(at), chunk)):
+            # Direct differences rather than the |a|^2 - 2ab + |b|^2 expansion, which loses
+            # precision for near-identical rows.
+            dist = np.sqrt(((points[part, None, :] - rows[None, :, :]) ** 2).sum(axis=2))
+            nearest, each = dist.argmin(axis=1), np.arange(len(dist))
+            d1 = dist[each, nearest]
+            dist[each, nearest] = np.where(repeated[nearest], d1, np.inf)
+            d2 = dist.min(axis=1)
+            b1, b2 = best[part].T
+            best[part] = np.column_stack([np.minimum(b1, d1), np.minimum(np.maximum(b1, d1), np.minimum(b2, d2))])
 
 
 def cells_in_reach(points: np.ndarray, home: np.ndarray, limit: np.ndarray, cells: np.ndarray, low: np.ndarray,
@@ -112,10 +203,14 @@ def finite(c: F.Column) -> F.Column:
 def _compare(queries: DataFrame, refs: DataFrame, dims: int, rows_per_block: int, size: int | None = None) -> DataFrame:
     """The two smallest distances from each query row to the reference rows of its cell.
     Cells with many query rows are dealt over several tasks. ``size``, when given, is the
-    number of query rows."""
+    number of query rows. Distances from a row's ``__limit`` on may be left out."""
 
     def per_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _top2(left, right, dims)
+        best = np.full((len(left), 2), np.inf)
+        if len(left) and len(right):
+            rows = NearRows(_points(right["__f"], dims), right["__n"].to_numpy() > 1)
+            best = rows.two_nearest(_points(left["__f"], dims), left["__limit"].to_numpy())
+        return left[["__row", "__qid", "__f", "__cell"]].assign(__d1=best[:, 0], __d2=best[:, 1])
 
     if size is not None and size <= rows_per_block:
         return queries.groupBy("__cell").cogroup(refs.groupBy("__cell")).applyInPandas(per_cell, _FOUND)
@@ -130,7 +225,8 @@ def _nearest_two(queries: DataFrame, references: DataFrame, features, id_col: st
     features = list(features)
     dims = len(features)
     point = F.array(*[col(c).cast("double") for c in features]).alias("__f")
-    q = queries.select(F.monotonically_increasing_id().alias("__row"), col(id_col).cast("long").alias("__qid"), point)
+    q = queries.select(F.monotonically_increasing_id().alias("__row"), col(id_col).cast("long").alias("__qid"), point,
+                       F.lit(float("inf")).alias("__limit"))
     r = references.select(point).groupBy("__f").agg(F.count(F.lit(1)).alias("__n"))
     sizes = {x["s"]: x["count"] for x in queries.select(F.lit(0).alias("s")).unionByName(
         references.select(F.lit(1).alias("s"))).groupBy("s").count().collect()}
@@ -167,9 +263,9 @@ def _nearest_two(queries: DataFrame, references: DataFrame, features, id_col: st
     first = materialize(_compare(q.withColumn("__cell", cell_of("__f")), r, dims, rows_per_block), "first-distances")
     # A cell with a single row gives no second distance, and so no bound.
     limit = F.col("__d2") if exact_second else F.when(finite(F.col("__d2")).isNull(), F.col("__d2")).otherwise(F.col("__d1"))
-    visits = first.select("__row", "__qid", "__f", F.explode(others("__f", "__cell", limit)).alias("__cell"))
+    visits = first.select("__row", "__qid", "__f", F.col("__d2").alias("__limit"), F.explode(others("__f", "__cell", limit)).alias("__cell"))
     second = _compare(materialize(visits, "visits"), r, dims, rows_per_block)
-    both = first.unionByName(second).groupBy("__row", "__qid").agg(
+    both = first.unionByName(second.filter(finite(F.col("__d1")).isNotNull())).groupBy("__row", "__qid").agg(
         F.array_sort(F.flatten(F.collect_list(F.array("__d1", "__d2")))).alias("__ds"))
     return both.select(F.col("__qid").alias(id_col), finite(F.col("__ds")[0]).alias("d1"), finite(F.col("__ds")[1]).alias("d2"))
 

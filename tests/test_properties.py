@@ -81,6 +81,40 @@ def test_few_cells_are_in_reach():
     assert np.mean([len(x) for x in reached]) < 1.5
 
 
+def _indicator_points(rng, n):
+    """Made-up rows with two numbers and three categories, as standardised 0/1 features."""
+    shares = [0.6, 0.2, 0.1, 0.05, 0.03, 0.01, 0.01]
+    levels = np.hstack([np.eye(7)[rng.choice(7, n, p=shares)] for _ in range(3)])
+    return np.hstack([rng.normal(size=(n, 2)), (levels - levels.mean(axis=0)) / levels.std(axis=0)])
+
+
+def test_rare_categories_do_not_crowd_cells():
+    points = _indicator_points(np.random.default_rng(14), 20_000)
+    sizes = np.unique(neighbours.CellTree.grow(points, 6).cells(points), return_counts=True)[1]
+    assert len(sizes) == 64 and sizes.max() < 4 * sizes.mean()
+
+
+@pytest.mark.parametrize("make", [_indicator_points])
+def test_near_rows_are_found_with_few_comparisons(make, monkeypatch):
+    rng = np.random.default_rng(15)
+    points, rows = np.split(make(rng, 21_000), [1000])
+    rows[:100] = points[:100]
+    compared = []
+    compare = neighbours.NearRows._compare
+
+    def counted(self, points, at, cell, best):
+        compared.append(len(at) * len(self.groups[cell][0]))
+        compare(self, points, at, cell, best)
+
+    monkeypatch.setattr(neighbours.NearRows, "_compare", counted)
+    repeated = np.arange(len(rows)) < 50
+    found = neighbours.NearRows(rows, repeated).two_nearest(points, np.full(len(points), np.inf))
+    assert sum(compared) < 0.05 * len(points) * len(rows)
+    for i, p in enumerate(points[:200]):
+        dist = np.sqrt(((np.vstack([rows, rows[repeated]]) - p) ** 2).sum(axis=1))
+        assert found[i] == pytest.approx(np.sort(dist)[:2], rel=1e-12)
+
+
 def test_knn_approx_bounds(spark, sf_small):
     truth = _knn_truth(spark, sf_small)
     got = {r["hadm_id"]: (r["d1"], r["d2"]) for r in quality_jobs.knn_distances_approx(spark, sf_small).collect()}
