@@ -94,7 +94,7 @@ def test_rare_categories_do_not_crowd_cells():
     assert len(sizes) == 64 and sizes.max() < 4 * sizes.mean()
 
 
-@pytest.mark.parametrize("make", [_indicator_points])
+@pytest.mark.parametrize("make", [_indicator_points, lambda rng, n: rng.exponential(size=(n, 3)) * [20, 3, 2]])
 def test_near_rows_are_found_with_few_comparisons(make, monkeypatch):
     rng = np.random.default_rng(15)
     points, rows = np.split(make(rng, 21_000), [1000])
