@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -115,6 +116,16 @@ def test_near_rows_are_found_with_few_comparisons(make, monkeypatch):
         assert found[i] == pytest.approx(np.sort(dist)[:2], rel=1e-12)
 
 
+def test_near_rows_need_little_memory():
+    rng = np.random.default_rng(16)
+    points, rows = rng.normal(size=(5000, 3)), rng.normal(size=(20_000, 3))
+    tracemalloc.start()
+    neighbours.NearRows(rows, np.zeros(len(rows), bool)).two_nearest(points, np.full(len(points), np.inf))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_knn_approx_bounds(spark, sf_small):
     truth = _knn_truth(spark, sf_small)
     got = {r["hadm_id"]: (r["d1"], r["d2"]) for r in quality_jobs.knn_distances_approx(spark, sf_small).collect()}
