@@ -121,6 +121,21 @@ FROM c, g GROUP BY g""" for c in MEASURES]
 COHORT_CHARACTERISTICS_SQL = _characteristics_sql()
 
 
+ROWS_PER_GROUPING_TASK = 500_000
+
+
+def repeated_rows(table: DataFrame, n_rows: int) -> DataFrame:
+    """The surplus copies among the ``n_rows`` rows of ``table``: k - 1 of k equal rows.
+
+    Rows are dealt by their hash before they are grouped, over tasks in proportion to the table.
+    Grouping each file split first would hold nearly all its rows in memory and merge few.
+    """
+    dealt = table.withColumn("__hash", F.xxhash64(*table.columns)).repartition(max(1, -(-n_rows // ROWS_PER_GROUPING_TASK)), "__hash")
+    copies = dealt.groupBy("__hash", *table.columns).agg(F.count(F.lit(1)).alias("__copies")).filter("__copies > 1")
+    extra = F.explode(F.sequence(F.lit(2).cast("long"), F.col("__copies")))
+    return copies.withColumn("__copy", extra).select(*table.columns)
+
+
 def clinical_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table and check: how many rows fail it. The failing rows are written to a
     quarantine folder per table and check; the tables stay as they are."""
@@ -128,7 +143,7 @@ def clinical_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "quarantine")
     known = t.patients.select("subject_id")
     stays = t.admissions.select("subject_id", "hadm_id")
-    checks = []
+    checks, sizes = [], {}
     for name in ("admissions", "diagnoses_icd", "omr", "prescriptions"):
         checks.append((name, "unknown_patient", getattr(t, name).join(known, "subject_id", "left_anti")))
     for name in ("diagnoses_icd", "prescriptions"):
@@ -138,11 +153,8 @@ def clinical_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     unread = ((v["kind"] == "bmi") & v["bmi"].isNull()) | ((v["kind"] == "bp") & (v["bp_systolic"].isNull() | v["bp_diastolic"].isNull()))
     checks.append(("omr", "unreadable_value", t.omr.filter(unread)))
     for name in ("patients", "admissions", "diagnoses_icd", "omr", "prescriptions"):
-        table = getattr(t, name)
-        copies = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-        extra = F.explode(F.sequence(F.lit(2).cast("long"), F.col("copies")))
-        checks.append((name, "repeated_row", copies.withColumn("copy", extra).drop("copies", "copy")))
-    sizes = {name: getattr(t, name).count() for name in {c[0] for c in checks}}
+        sizes[name] = getattr(t, name).count()
+        checks.append((name, "repeated_row", repeated_rows(getattr(t, name), sizes[name])))
     rows = []
     for name, check, failing in checks:
         path = f"{root}/{name}/check_name={check}"

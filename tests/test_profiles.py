@@ -35,6 +35,16 @@ def test_exported_events_match_reference_sql(spark, data_root, folder, job, sql)
     assert out.filter(out[key].isNotNull()).select(key).distinct().count() == out.count()
 
 
+def test_repeated_rows_are_dealt_before_they_are_grouped(spark, monkeypatch):
+    """Made-up rows with missing values, NaN and both zeros."""
+    monkeypatch.setattr(profile_jobs, "ROWS_PER_GROUPING_TASK", 3)
+    rows = [(1, "a", 0.5)] * 3 + [(1, None, float("nan"))] * 2 + [(2, None, 0.0), (2, None, -0.0), (3, "b", None)]
+    found = profile_jobs.repeated_rows(spark.createDataFrame(rows, "k int, s string, v double"), len(rows))
+    assert sorted(str(tuple(r)) for r in found.collect()) == ["(1, 'a', 0.5)", "(1, 'a', 0.5)", "(1, None, nan)", "(2, None, 0.0)"]
+    above, below = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].split("Exchange hashpartitioning(__hash")
+    assert "Aggregate" in above and "Aggregate" not in below and "Exchange" not in above + below
+
+
 def test_measurements_need_admissions(spark, sf_small):
     with pytest.raises(ValueError):
         cohort_jobs.cohort_of(spark, sf_small, groups=("measurements",))
