@@ -1,11 +1,14 @@
 """Two-nearest-neighbour distances between tables.
 
 Reference rows are cut into cells, boxes that hold about equally many different rows, by a
-tree of cuts along the widest feature. Each query row is first compared with the rows of the
-cell it lies in. The distances found there are bounds: only cells whose box is nearer can
-still hold a nearer row, and only those are visited in a second pass. Within a cell a finer
-tree leads each query row to the few rows near it, so the work for a query row hardly grows
-with the number of reference rows. Only the two smallest distances leave the task.
+tree of cuts along the widest feature. A few reference rows of each cell, some drawn and some
+at the edges of its box, are landmarks known to every task. Each query row is first compared
+with the rows of the cell that holds its nearest landmark. The distances found there are
+bounds: only cells whose box is nearer can still hold a nearer row, and only those are visited
+in a second pass. The landmarks keep these few for query rows far from all reference rows too,
+whose nearest rows lie at the edges. Within a cell a finer tree leads each query row to the few
+rows near it, so the work for a query row hardly grows with the number of reference rows. Only
+the two smallest distances leave the task.
 
 Equal reference rows are one row with a count, so they neither crowd a cell nor cost more
 than one comparison.
@@ -26,9 +29,11 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import col
 from cohortkit.session import materialize
 
-# Bounds of what reaches the driver and every task: the boxes, and the rows they are cut from.
+# Bounds of what reaches the driver and every task: the boxes, the rows they are cut from, and
+# the features at whose edges landmarks are taken.
 MOST_CELLS = 4096
 SAMPLED_PER_CELL = 20
+EDGE_FEATURES = 10
 # Within a task: rows compared at once with a point, the differences held at a time, and the
 # widening rings in which further rows are visited, as shares of the first bound.
 ROWS_PER_LEAF = 24
@@ -108,7 +113,7 @@ class NearRows:
         cell = tree.cells(rows)
         order = np.argsort(cell, kind="stable")
         groups = np.split(order, np.searchsorted(cell[order], np.arange(1, tree.cell.max() + 1)))
-        self.groups = [(rows[g], repeated[g]) for g in groups]
+        self.groups = [(rows[g], repeated[g], g) for g in groups]
         self.low, self.high = np.zeros((2, len(tree.cell), rows.shape[1]))
         for node in reversed(range(len(tree.cell))):
             parts = [self.groups[tree.cell[node]][0]] * 2
@@ -119,7 +124,11 @@ class NearRows:
     def two_nearest(self, points: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """Per point, the distances to its two nearest rows; those not below ``limit`` may be
         left out, as infinity."""
-        best = np.full((len(points), 2), np.inf)
+        return self.search(points, limit)[:, :2]
+
+    def search(self, points: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """The distances of ``two_nearest`` and, third, the position of the nearest row."""
+        best = np.full((len(points), 3), [np.inf, np.inf, 0])
         home = self.tree.cells(points)
         order = np.argsort(home, kind="stable")
         for at in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
@@ -163,7 +172,7 @@ class NearRows:
 
     def _compare(self, points: np.ndarray, at: np.ndarray, cell: int, best: np.ndarray) -> None:
         """Bring ``best`` of the points ``at`` up to date with the rows of a group."""
-        rows, repeated = self.groups[cell]
+        rows, repeated, position = self.groups[cell]
         chunk = max(1, DIFFERENCES // max(1, rows.size))
         for part in (at[s : s + chunk] for s in range(0, len(at), chunk)):
             # Direct differences rather than the |a|^2 - 2ab + |b|^2 expansion, which loses
@@ -173,8 +182,22 @@ class NearRows:
             d1 = dist[each, nearest]
             dist[each, nearest] = np.where(repeated[nearest], d1, np.inf)
             d2 = dist.min(axis=1)
-            b1, b2 = best[part].T
-            best[part] = np.column_stack([np.minimum(b1, d1), np.minimum(np.maximum(b1, d1), np.minimum(b2, d2))])
+            b1, b2, at1 = best[part].T
+            best[part] = np.column_stack([np.minimum(b1, d1), np.minimum(np.maximum(b1, d1), np.minimum(b2, d2)),
+                                          np.where(d1 < b1, position[nearest], at1)])
+
+
+class Landmarks:
+    """Different reference rows from all cells of ``tree``, from which the search starts."""
+
+    def __init__(self, rows: np.ndarray, tree: CellTree):
+        rows = np.unique(rows, axis=0)
+        self.cell, self.rows = tree.cells(rows), NearRows(rows, np.zeros(len(rows), bool))
+
+    def start(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per point, the cell of the nearest landmark and the distance to the second-nearest."""
+        found = self.rows.search(points, np.full(len(points), np.inf))
+        return self.cell[found[:, 2].astype(int)], found[:, 1]
 
 
 def cells_in_reach(points: np.ndarray, home: np.ndarray, limit: np.ndarray, cells: np.ndarray, low: np.ndarray,
@@ -203,14 +226,16 @@ def finite(c: F.Column) -> F.Column:
 def _compare(queries: DataFrame, refs: DataFrame, dims: int, rows_per_block: int, size: int | None = None) -> DataFrame:
     """The two smallest distances from each query row to the reference rows of its cell.
     Cells with many query rows are dealt over several tasks. ``size``, when given, is the
-    number of query rows. Distances from a row's ``__limit`` on may be left out."""
+    number of query rows. A row's ``__limit`` is infinite or the distance to a second reference
+    row that is known already, in whatever cell: it stands in for greater second distances."""
 
     def per_cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         best = np.full((len(left), 2), np.inf)
         if len(left) and len(right):
             rows = NearRows(_points(right["__f"], dims), right["__n"].to_numpy() > 1)
             best = rows.two_nearest(_points(left["__f"], dims), left["__limit"].to_numpy())
-        return left[["__row", "__qid", "__f", "__cell"]].assign(__d1=best[:, 0], __d2=best[:, 1])
+        return left[["__row", "__qid", "__f", "__cell"]].assign(
+            __d1=best[:, 0], __d2=np.minimum(best[:, 1], left["__limit"].to_numpy()))
 
     if size is not None and size <= rows_per_block:
         return queries.groupBy("__cell").cogroup(refs.groupBy("__cell")).applyInPandas(per_cell, _FOUND)
@@ -225,34 +250,45 @@ def _nearest_two(queries: DataFrame, references: DataFrame, features, id_col: st
     features = list(features)
     dims = len(features)
     point = F.array(*[col(c).cast("double") for c in features]).alias("__f")
-    q = queries.select(F.monotonically_increasing_id().alias("__row"), col(id_col).cast("long").alias("__qid"), point,
-                       F.lit(float("inf")).alias("__limit"))
+    q = queries.select(F.monotonically_increasing_id().alias("__row"), col(id_col).cast("long").alias("__qid"), point)
     r = references.select(point).groupBy("__f").agg(F.count(F.lit(1)).alias("__n"))
     sizes = {x["s"]: x["count"] for x in queries.select(F.lit(0).alias("s")).unionByName(
         references.select(F.lit(1).alias("s"))).groupBy("s").count().collect()}
-    if max(sizes.values(), default=0) > rows_per_block:
-        q, r = materialize(q, "queries"), materialize(r, "references")
-        n = r.count()
-    else:
-        n = sizes.get(1, 0)
+    large = max(sizes.values(), default=0) > rows_per_block
+    if large:
+        r = materialize(r, "references")
+    n = r.count() if large else sizes.get(1, 0)
     depth = max(0, math.ceil(math.log2(max(1, min(MOST_CELLS, n / rows_per_block)))))
     if depth == 0:
         one = F.lit(0).alias("__cell")
-        found = _compare(q.select("*", one), r.select("*", one), dims, rows_per_block, sizes.get(0, 0))
+        q = q.select("*", F.lit(float("inf")).alias("__limit"), one)
+        found = _compare(materialize(q, "queries") if large else q, r.select("*", one), dims, rows_per_block, sizes.get(0, 0))
         return found.select(F.col("__qid").alias(id_col), finite(F.col("__d1")).alias("d1"), finite(F.col("__d2")).alias("d2"))
 
     sample = r.select("__f").sample(min(1.0, SAMPLED_PER_CELL * 2**depth / n), seed=7).toPandas()
-    tree = CellTree.grow(_points(sample["__f"], dims) if len(sample) else np.zeros((0, dims)), depth)
+    drawn = _points(sample["__f"], dims) if len(sample) else np.zeros((0, dims))
+    tree = CellTree.grow(drawn, depth)
 
     @F.pandas_udf("int")
     def cell_of(f: pd.Series) -> pd.Series:
         return pd.Series(tree.cells(_points(f, dims)) if len(f) else [], dtype="int32")
 
     r = materialize(r.withColumn("__cell", cell_of("__f")), "cells")
-    boxes = r.groupBy("__cell").agg(F.sum("__n").alias("n"), *[
-        edge(F.col("__f")[k]).alias(f"{name}{k}") for name, edge in (("low", F.min), ("high", F.max)) for k in range(dims)]).toPandas()
+    spread = np.ptp(drawn, axis=0) if len(drawn) else np.zeros(dims)
+    widest = np.argsort(-spread)[:EDGE_FEATURES].tolist()
+    boxes = r.groupBy("__cell").agg(
+        *[edge(F.col("__f")[k]).alias(f"{name}{k}") for name, edge in (("low", F.min), ("high", F.max)) for k in range(dims)],
+        *[edge("__f", F.col("__f")[k]).alias(f"{name}{k}") for name, edge in (("lowest", F.min_by), ("highest", F.max_by))
+          for k in widest]).toPandas()
     cells = boxes["__cell"].to_numpy()
     low, high = (boxes[[f"{name}{k}" for k in range(dims)]].to_numpy() for name in ("low", "high"))
+    edges = [_points(boxes[f"{name}{k}"], dims) for name in ("lowest", "highest") for k in widest]
+    landmarks = Landmarks(np.vstack([drawn, *edges]), tree)
+
+    @F.pandas_udf("__cell int, __limit double")
+    def start(f: pd.Series) -> pd.DataFrame:
+        cell, limit = landmarks.start(_points(f, dims)) if len(f) else ([], [])
+        return pd.DataFrame({"__cell": cell, "__limit": limit})
 
     @F.pandas_udf("array<int>")
     def others(f: pd.Series, home: pd.Series, limit: pd.Series) -> pd.Series:
@@ -260,8 +296,9 @@ def _nearest_two(queries: DataFrame, references: DataFrame, features, id_col: st
             return pd.Series([], dtype=object)
         return pd.Series(cells_in_reach(_points(f, dims), home.to_numpy(), limit.to_numpy(), cells, low, high))
 
-    first = materialize(_compare(q.withColumn("__cell", cell_of("__f")), r, dims, rows_per_block), "first-distances")
-    # A cell with a single row gives no second distance, and so no bound.
+    q = materialize(q.withColumn("__start", start("__f")).select("__row", "__qid", "__f", "__start.*"), "queries")
+    first = materialize(_compare(q, r, dims, rows_per_block), "first-distances")
+    # Without a second distance there is no bound.
     limit = F.col("__d2") if exact_second else F.when(finite(F.col("__d2")).isNull(), F.col("__d2")).otherwise(F.col("__d1"))
     visits = first.select("__row", "__qid", "__f", F.col("__d2").alias("__limit"), F.explode(others("__f", "__cell", limit)).alias("__cell"))
     second = _compare(materialize(visits, "visits"), r, dims, rows_per_block)

@@ -82,6 +82,34 @@ def test_few_cells_are_in_reach():
     assert np.mean([len(x) for x in reached]) < 1.5
 
 
+def test_far_query_rows_visit_few_cells(spark, monkeypatch):
+    """Made-up rows: the reference rows nearest to the query rows are the few with a great value."""
+    rng = np.random.default_rng(17)
+    r = np.column_stack([rng.normal(60, 17, 6400), rng.normal(8, 3, 6400), rng.lognormal(0, 1, 6400)])
+    q = np.column_stack([rng.normal(60, 17, 400), rng.normal(8, 3, 400), rng.uniform(50, 500, 400)])
+    dist = np.sort(np.sqrt(((q[:, None] - r[None]) ** 2).sum(axis=2)), axis=1)[:, :2]
+    visits = []
+    materialize = neighbours.materialize
+
+    def counted(df, name):
+        table = materialize(df, name)
+        if name == "visits":
+            visits.append(table.count())
+        return table
+
+    monkeypatch.setattr(neighbours, "materialize", counted)
+    names = ["a", "b", "c"]
+    qs = spark.createDataFrame(pd.DataFrame(q, columns=names).assign(id=range(len(q))))
+    rs = spark.createDataFrame(pd.DataFrame(r, columns=names))
+    for search in (neighbours.knn_distances, neighbours.knn_distances_approx):
+        found = {x["id"]: (x["d1"], x["d2"]) for x in search(qs, rs, names, "id", 100).collect()}
+        assert len(found) == len(q)
+        for i, (d1, d2) in enumerate(dist):
+            assert found[i][0] == pytest.approx(d1, rel=1e-12)
+            assert found[i][1] == pytest.approx(d2, rel=1e-12) or search is neighbours.knn_distances_approx and found[i][1] > d2
+    assert len(visits) == 2 and max(visits) < 4 * len(q)
+
+
 def _indicator_points(rng, n):
     """Made-up rows with two numbers and three categories, as standardised 0/1 features."""
     shares = [0.6, 0.2, 0.1, 0.05, 0.03, 0.01, 0.01]
