@@ -205,7 +205,7 @@ def cells_in_reach(points: np.ndarray, home: np.ndarray, limit: np.ndarray, cell
     """For each point, the ``cells`` other than its ``home`` whose box, from ``low`` to
     ``high``, is nearer than ``limit``."""
     out: list[np.ndarray] = []
-    step = max(1, 4_000_000 // max(1, len(cells)))
+    step = max(1, DIFFERENCES // max(1, len(cells)))
     for s in range(0, len(points), step):
         part = points[s:s + step]
         near = np.zeros((len(part), len(cells)))

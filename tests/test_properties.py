@@ -154,6 +154,16 @@ def test_near_rows_need_little_memory():
     assert peak < 40e6
 
 
+def test_finding_cells_in_reach_needs_little_memory():
+    rng = np.random.default_rng(18)
+    points, low = rng.random((2000, 3)), rng.random((neighbours.MOST_CELLS, 3))
+    tracemalloc.start()
+    reached = neighbours.cells_in_reach(points, np.full(2000, -1), np.full(2000, 0.05), np.arange(len(low)), low, low + 0.05)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(reached) == 2000 and peak < 60e6
+
+
 def test_knn_approx_bounds(spark, sf_small):
     truth = _knn_truth(spark, sf_small)
     got = {r["hadm_id"]: (r["d1"], r["d2"]) for r in quality_jobs.knn_distances_approx(spark, sf_small).collect()}
