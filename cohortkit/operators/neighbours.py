@@ -1,14 +1,15 @@
 """Two-nearest-neighbour distances between tables.
 
 Reference rows are cut into cells, boxes that hold about equally many different rows, by a
-tree of cuts along the widest feature. A few reference rows of each cell, some drawn and some
-at the edges of its box, are landmarks known to every task. Each query row is first compared
-with the rows of the cell that holds its nearest landmark. The distances found there are
-bounds: only cells whose box is nearer can still hold a nearer row, and only those are visited
-in a second pass. The landmarks keep these few for query rows far from all reference rows too,
-whose nearest rows lie at the edges. Within a cell a finer tree leads each query row to the few
-rows near it, so the work for a query row hardly grows with the number of reference rows. Only
-the two smallest distances leave the task.
+tree of cuts along the widest feature. Each query row is first compared with the rows of the
+cell it lies in. The distances found there are bounds: only cells whose box is nearer can
+still hold a nearer row, and only those are visited in a second pass. Within a cell a finer
+tree leads each query row to the few rows near it, so the work for a query row hardly grows
+with the number of reference rows. Only the two smallest distances leave the task.
+
+The nearest rows of a query row far from all reference rows lie at the edges of cells, often not
+of its own. So a few rows at these edges are landmarks, known to every task: such a query row
+starts in the cell of its nearest landmark.
 
 Equal reference rows are one row with a count, so they neither crowd a cell nor cost more
 than one comparison.
@@ -33,7 +34,7 @@ from cohortkit.session import materialize
 # the features at whose edges landmarks are taken.
 MOST_CELLS = 4096
 SAMPLED_PER_CELL = 20
-EDGE_FEATURES = 10
+EDGE_FEATURES = 3
 # Within a task: rows compared at once with a point, the differences held at a time, and the
 # widening rings in which further rows are visited, as shares of the first bound.
 ROWS_PER_LEAF = 24
@@ -188,16 +189,22 @@ class NearRows:
 
 
 class Landmarks:
-    """Different reference rows from all cells of ``tree``, from which the search starts."""
+    """Reference rows at the edges of the cells of ``tree``, whose boxes reach from ``low`` to ``high``."""
 
-    def __init__(self, rows: np.ndarray, tree: CellTree):
+    def __init__(self, rows: np.ndarray, tree: CellTree, low: np.ndarray, high: np.ndarray):
         rows = np.unique(rows, axis=0)
+        self.tree, self.low, self.high = tree, low, high
         self.cell, self.rows = tree.cells(rows), NearRows(rows, np.zeros(len(rows), bool))
 
     def start(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per point, the cell of the nearest landmark and the distance to the second-nearest."""
+        """Per point, the cell to search first and the distance to the second-nearest landmark.
+
+        That is the cell the point lies in, or the one of the nearest landmark if the box of
+        the former is more than half as far away as this landmark."""
         found = self.rows.search(points, np.full(len(points), np.inf))
-        return self.cell[found[:, 2].astype(int)], found[:, 1]
+        own = self.tree.cells(points)
+        away = np.sqrt((_outside(points, self.low[own], self.high[own]) ** 2).sum(axis=1))
+        return np.where(2 * away > found[:, 0], self.cell[found[:, 2].astype(int)], own), found[:, 1]
 
 
 def cells_in_reach(points: np.ndarray, home: np.ndarray, limit: np.ndarray, cells: np.ndarray, low: np.ndarray,
@@ -279,11 +286,11 @@ def _nearest_two(queries: DataFrame, references: DataFrame, features, id_col: st
     boxes = r.groupBy("__cell").agg(
         *[edge(F.col("__f")[k]).alias(f"{name}{k}") for name, edge in (("low", F.min), ("high", F.max)) for k in range(dims)],
         *[edge("__f", F.col("__f")[k]).alias(f"{name}{k}") for name, edge in (("lowest", F.min_by), ("highest", F.max_by))
-          for k in widest]).toPandas()
+          for k in widest]).toPandas().sort_values("__cell")
     cells = boxes["__cell"].to_numpy()
     low, high = (boxes[[f"{name}{k}" for k in range(dims)]].to_numpy() for name in ("low", "high"))
     edges = [_points(boxes[f"{name}{k}"], dims) for name in ("lowest", "highest") for k in widest]
-    landmarks = Landmarks(np.vstack([drawn, *edges]), tree)
+    landmarks = Landmarks(np.vstack(edges), tree, low, high)
 
     @F.pandas_udf("__cell int, __limit double")
     def start(f: pd.Series) -> pd.DataFrame:

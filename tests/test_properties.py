@@ -123,6 +123,16 @@ def test_rare_categories_do_not_crowd_cells():
     assert len(sizes) == 64 and sizes.max() < 4 * sizes.mean()
 
 
+def test_near_query_rows_start_in_their_own_cell():
+    points, rows = np.split(_indicator_points(np.random.default_rng(19), 20_500), [500])
+    tree = neighbours.CellTree.grow(rows[::10], 4)
+    home = tree.cells(rows)
+    low, high = (np.array([edge(rows[home == c], axis=0) for c in range(16)]) for edge in (np.min, np.max))
+    cell, limit = neighbours.Landmarks(rows[::1000], tree, low, high).start(points)
+    assert np.mean(cell == tree.cells(points)) > 0.9
+    assert limit[0] == pytest.approx(np.sort(np.linalg.norm(rows[::1000] - points[0], axis=1))[1], rel=1e-12)
+
+
 @pytest.mark.parametrize("make", [_indicator_points, lambda rng, n: rng.exponential(size=(n, 3)) * [20, 3, 2]])
 def test_near_rows_are_found_with_few_comparisons(make, monkeypatch):
     rng = np.random.default_rng(15)
