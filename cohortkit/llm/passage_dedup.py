@@ -11,21 +11,16 @@ passages that start or end inside a line, or that are wrapped otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm import text_arrays
 from cohortkit.llm.bit_filter import split_by_keys, words_for
-from cohortkit.llm.columns import in_small_batches, named, private_prefix, text_or_empty, without
-from cohortkit.llm.process_memory import free_kept
+from cohortkit.llm.columns import named, private_prefix, text_or_empty, without
 from cohortkit.session import materialize
 
 LINES = 3
-REACH = 12  # from 9 to 16
+REACH = 12  # from 9 to 255
+SPACE = r"\x20\x09-\x0D"
 
 
 def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,68 +43,96 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return _later_ranges(windows, LINES)
 
 
-def short_lines(part: text_arrays.TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts into short lines that their words define: ``(words, opens, doc, byte)``, the
-    hashes of all words, and for each line its first word, its document and its first byte.
+def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with one more column, worked out once for each row however often it is used later."""
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
+
 
-    A line starts at each word whose hash is the smallest of some ``REACH`` words in a row, the
-    first of equal ones, so no line inside a text is longer than ``REACH`` words and equal
-    passages have equal lines inside.
+def short_line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, digest, start, second, third, end, key)``: all runs of three short lines, by the numbers
+    of the lines' first words and of the word after them, from 0, with a hash of their words.
+
+    A line starts at the first word, and at each word whose hash is the smallest of some
+    ``REACH`` words in a row, the first of equal ones. So no line is longer than ``REACH``
+    words in texts that have as many, and equal passages have equal lines inside.
     """
-    starts, ends, doc = text_arrays.words_of(part)
-    words = text_arrays.hash_words(part.data, starts, ends)
-    low = np.uint64(0xFFFFFFFF)
-    least = words & ~low | np.arange(len(words), dtype=np.uint64)
-    for step in (1, 2, 4, REACH - 8):  # the least of 2, 4, 8 and then 12 words, each from the one before
-        least = np.minimum(least[: max(0, len(least) - step)], least[step:])
-    opens = np.diff(doc, prepend=-1) > 0
-    opens[(least[doc[: len(least)] == doc[REACH - 1 :]] & low).astype(np.int64)] = True
-    at = np.flatnonzero(opens)
-    return words, at, doc[at], starts[at]
-
-
-def window_keys(texts: pa.Array) -> Iterator[pa.ListArray]:
-    """For each text, the hashes of all runs of three short lines, in order."""
-    for part in text_arrays.text_slices(texts):
-        words, at, doc, _ = short_lines(part)
-        after = np.append(at[1:], len(words))
-        whole = np.flatnonzero(doc[: max(0, len(at) - LINES + 1)] == doc[LINES - 1 :])
-        keys = text_arrays.hash_spans(words, at[whole], after[whole + LINES - 1]).view(np.int64)
-        ends = np.cumsum(np.bincount(doc[whole], minlength=len(part.starts)))
-        yield pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys))
+    n = F.size("words")
+    word = lambda at: F.get("words", at)
+
+    def least(at: Column) -> Column:
+        """Where the smallest of the ``REACH`` words from ``at`` on stands."""
+        run = F.slice("words", at + 1, REACH)
+        return at + F.array_position(run, F.array_min(run)).cast("int") - 1
+
+    def nearest(test, value, otherwise) -> Column:
+        """``value`` of the smallest distance below ``REACH`` that passes ``test``."""
+        found = F.when(test(1), value(1))
+        for k in range(2, REACH):
+            found = found.when(test(k), value(k))
+        return found.otherwise(otherwise)
+
+    def following(name: str) -> Column:
+        """The line start after the one in column ``name``, or the number of words."""
+        at = F.col(name)
+        rest = F.when(at + REACH < n, least(at + 1)).otherwise(n)
+        return nearest(lambda k: word(at + k) < word(at), lambda k: at + k, rest)
+
+    text = text_or_empty(text_col)
+    hashes = F.transform(F.array_remove(F.split(text, f"[{SPACE}]+"), ""), lambda w: F.xxhash64(w))
+    texts = docs.select(named(id_col).alias("id"), F.xxhash64(text).alias("digest"), hashes.alias("words"))
+    at, own = F.col("start"), F.col("own")
+    # How far a word is the smallest, to the left and to the right, itself included.
+    left = F.least(nearest(lambda k: word(at - k) <= own, F.lit, REACH), at + 1)
+    right = F.least(nearest(lambda k: word(at + k) < own, F.lit, REACH), n - at)
+    # Without "outer", Spark would split every text a second time, to see whether it has words.
+    lines = texts.select("*", F.posexplode_outer("words").alias("start", "own")).filter((at == 0) | (left + right > REACH))
+    # The first word starts a line even where it isn't the smallest of its run.
+    first = F.when(n < REACH, n).otherwise(least(F.lit(0)))
+    lines = _with(lines, "second", F.when((at == 0) & (first > 0), first).otherwise(following("start")))
+    lines = _with(lines, "third", following("second")).filter(F.col("third") < n)
+    lines = _with(lines, "end", following("third"))
+    key = F.xxhash64(F.slice("words", at + 1, F.col("end") - at))
+    return lines.select("id", "digest", "start", "second", "third", "end", key.alias("key"))
 
 
 def repeated_short_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Like ``repeated_ranges``, with the lines that ``short_lines`` finds."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_kept()
-        for batch in batches:
-            if batch.num_rows:
-                keys = pa.chunked_array(list(window_keys(batch.column(2)))).combine_chunks()
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), keys], ["id", "digest", "keys"])
-
-    texts = docs.select(named(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("digest"), text_or_empty(text_col).alias("text"))
-    schema = texts.select("id", "digest", F.array(F.lit(0).cast("long")).alias("keys")).schema
-    # One number for each window, read three times.
-    found = materialize(in_small_batches(texts).mapInArrow(run, schema).filter(F.size("keys") > 0), "windows")
-    counted = found.select(F.explode("keys").alias("key")).groupBy("key").count()
-    repeated = materialize(counted.filter("count > 1").select("key"), "repeated-windows")
-    windows = found.select("id", "digest", F.posexplode("keys").alias("at", "a"))
-    _, windows = split_by_keys(windows, F.col("a"), repeated, "key", words_for(repeated.count()))
-    return _later_ranges(windows.select(F.struct("id", "digest", "at").alias("place"), "a", F.lit(0).alias("b")), LINES)
+    """Like ``repeated_ranges``, with the lines of ``short_line_windows``. The ranges
+    ``(from, to, lines)`` hold the numbers of their first word and of the word after them."""
+    found = materialize(short_line_windows(docs, id_col, text_col), "windows")  # read twice
+    repeated = materialize(found.groupBy("key").count().filter("count > 1").select("key"), "repeated-windows")
+    _, windows = split_by_keys(found, F.col("key"), repeated, "key", words_for(repeated.count()))
+    # Four word numbers in one: the first, then the lengths of three lines.
+    size = lambda a, b: F.col(b) - F.col(a)
+    at = ((F.col("start").cast("long") * 256 + size("start", "second")) * 256 + size("second", "third")) * 256 + size("third", "end")
+    later = _later(windows.select(F.struct("id", "digest", at.alias("at")).alias("place"), F.col("key").alias("a"), F.lit(0).alias("b")))
+    part = lambda bits: F.shiftright("at", bits).bitwiseAND(F.lit(255))
+    later = later.withColumn("start", F.shiftright("at", 24)).withColumn("second", F.col("start") + part(16))
+    later = later.withColumn("third", F.col("second") + part(8)).withColumn("end", F.col("third") + part(0))
+    order = Window.partitionBy("id", "digest").orderBy("at")
+    before = later.withColumn("before", F.lag("end", 1, -1).over(order))
+    fresh = sum((F.col(c) >= F.col("before")).cast("int") for c in ("start", "second", "third"))
+    apart = before.withColumn("lines", fresh).withColumn("new", (F.col("start") > F.col("before")).cast("int"))
+    merged = apart.withColumn("range", F.sum("new").over(order)).groupBy("id", "digest", "range").agg(
+        F.min("start").cast("int").alias("from"), F.max("end").cast("int").alias("to"), F.sum("lines").cast("int").alias("lines"))
+    return merged.groupBy("id", "digest").agg(F.collect_list(F.struct("from", "to", "lines")).alias("ranges"))
 
 
-def _later_ranges(windows: DataFrame, width: int) -> DataFrame:
-    """The merged ranges of all windows ``(place, a, b)`` but the first of each key."""
+def _later(windows: DataFrame) -> DataFrame:
+    """The places ``(id, digest, at)`` of all windows ``(place, a, b)`` but the first of each key."""
     # A window within a repeated row has the same place, and is no later occurrence.
     first = windows.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
-    later = windows.join(first, ["a", "b"]).filter("place > first").select("place.*").distinct()
+    return windows.join(first, ["a", "b"]).filter("place > first").select("place.*")
+
+
+def _later_ranges(windows: DataFrame, width: int) -> DataFrame:
+    """The merged ranges of all windows ``(place, a, b)`` but the first of each key."""
+    later = _later(windows).distinct()
     order = Window.partitionBy("id", "digest").orderBy("at")
     apart = later.withColumn("new", (F.col("at") > F.lag("at", 1, -width - 1).over(order) + width).cast("int"))
     merged = apart.withColumn("range", F.sum("new").over(order)).groupBy("id", "digest", "range").agg(
         F.min("at").alias("from"), (F.max("at") + width - 1).alias("to"))
-    return merged.groupBy("id", "digest").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    lines = (F.col("to") - F.col("from") + 1).alias("lines")
+    return merged.groupBy("id", "digest").agg(F.collect_list(F.struct("from", "to", lines)).alias("ranges"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,22 +151,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return _cut(docs, repeated_ranges(docs, id_col, text_col), id_col, text_col, without_lines)
 
 
-def without_short_lines(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """``texts`` without the short lines in ``ranges``, lists of first and last line numbers."""
-    cuts, out = ranges.to_pylist(), []
-    for part in text_arrays.text_slices(texts):
-        _, _, doc, byte = short_lines(part)
-        firsts = np.searchsorted(doc, np.arange(len(part.starts) + 1))
-        for i, (start, end) in enumerate(zip(part.starts.tolist(), part.ends.tolist())):
-            # Spaces before the first word belong to the first line.
-            bounds, at, kept = [start, *byte[firsts[i] + 1 : firsts[i + 1]].tolist(), end], start, []
-            for cut in sorted(cuts[part.first + i] or [], key=lambda r: r["from"]):
-                kept.append(part.data[at : bounds[cut["from"]]].tobytes())
-                at = bounds[cut["to"] + 1]
-            out.append(b"".join([*kept, part.data[at:end].tobytes()]).decode())
-    return pa.array(out, pa.string())
-
-
 def drop_short_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from their text wherever these stand in their lines,
     and ``removed_lines``, the number of short lines cut.
@@ -153,12 +160,22 @@ def drop_short_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     its spaces and line breaks. Otherwise like ``drop_repeated_passages``.
     """
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return without_short_lines(texts, ranges)
+    def without_words(text: Column, ranges: Column) -> Column:
+        # Words with the spaces after them; spaces before the first word are a piece of their own.
+        pieces = F.split(text, f"(?<=[{SPACE}])(?=[^{SPACE}])")
+        lead = text.rlike(f"^[{SPACE}]").cast("int")
+        piece = lambda word: F.when(word == 0, 0).otherwise(word + lead)
+
+        def kept(pieces: Column) -> Column:
+            cuts = F.sort_array(ranges)
+            starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda r: piece(r["to"])))
+            stops = F.concat(F.transform(cuts, lambda r: piece(r["from"])), F.array(F.size(pieces)))
+            return F.array_join(F.flatten(F.zip_with(starts, stops, lambda a, b: F.slice(pieces, a + 1, b - a))), "")
+
+        return F.transform(F.array(pieces), kept)[0]  # splits the text once
 
     docs = without(docs, "removed_lines")
-    return _cut(docs, repeated_short_lines(docs, id_col, text_col), id_col, text_col, cut)
+    return _cut(docs, repeated_short_lines(docs, id_col, text_col), id_col, text_col, without_words)
 
 
 def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, without_lines) -> DataFrame:
@@ -172,7 +189,7 @@ def _cut(docs: DataFrame, ranges: DataFrame, id_col: str, text_col: str, without
     same = named(id_col).eqNullSafe(F.col(p + "id")) & (digest == F.col(p + "digest"))
     joined = hits.join(cut, same, "left")
     text = F.when(F.col(p + "ranges").isNull(), named(text_col)).otherwise(without_lines(named(text_col), F.col(p + "ranges")))
-    removed = F.aggregate(p + "ranges", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
+    removed = F.aggregate(p + "ranges", F.lit(0), lambda n, r: n + r["lines"])
     rows = joined.select(
         *[text.alias(c) if c == text_col else named(c) for c in docs.columns],
         F.coalesce(removed, F.lit(0)).alias("removed_lines"))

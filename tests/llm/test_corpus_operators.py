@@ -22,7 +22,6 @@ from cohortkit.llm import (
     quality_pu,
     rendezvous,
     source_mix,
-    text_arrays,
     token_encoder,
     token_records,
 )
@@ -383,15 +382,16 @@ def test_a_process_keeps_one_large_object():
     free_kept()
 
 
-def test_short_passages_equal_a_plain_search(docs, texts, empty):
+def test_short_passages_equal_a_plain_search(spark, docs, texts, empty):
     """Lines, windows and cuts of the short-line search, word by word in plain Python."""
     first, cut = set(), {}
+    words = {w.decode() for x in texts.values() for w in re.findall(rb"[^\x20\x09-\x0D]+", x.encode())}
+    hashed = spark.createDataFrame([(w,) for w in words], "w string").select("w", F.xxhash64("w").alias("h"))
+    hash_of = {r["w"].encode(): r["h"] for r in hashed.collect()}
     for i in sorted(texts):
         raw = texts[i].encode()
         spans = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", raw)]
-        part = next(text_arrays.text_slices(pa.array([texts[i]])))
-        starts, ends, _ = text_arrays.words_of(part)
-        hashes = (text_arrays.hash_words(part.data, starts, ends) >> np.uint64(32)).tolist()
+        hashes = [hash_of[raw[a:b]] for a, b in spans]
         reach = passage_dedup.REACH
         opens = {0} if spans else set()
         for at in range(len(spans) - reach + 1):
@@ -409,3 +409,15 @@ def test_short_passages_equal_a_plain_search(docs, texts, empty):
     found = {r["doc_id"]: (r["text"] or "", r["removed_lines"]) for r in passage_dedup.drop_short_passages(docs).collect()}
     assert found == cut and any(n for _, n in cut.values())
     assert passage_dedup.drop_short_passages(empty).count() == 0
+
+
+def test_short_passages_need_no_python_workers(spark):
+    """Passages are found and cut by DataFrame functions alone, also next to odd spaces."""
+    passage = " ".join(f"p{k}" for k in range(60))
+    rows = [(1, passage), (2, f" \n{passage}  "), (3, f"\t{passage}\nend  "), (4, " \n ")]
+    found = passage_dedup.drop_short_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    plans = [found, passage_dedup.short_line_windows(spark.range(1).selectExpr("id AS doc_id", "'a b' AS text"))]
+    assert not any(re.search("Python|Arrow|Pandas", df._jdf.queryExecution().executedPlan().toString()) for df in plans)
+    texts = {r["doc_id"]: r["text"] for r in found.collect()}
+    assert texts[1] == passage and texts[2] == "" and texts[4] == " \n "
+    assert texts[3].endswith("end  ") and len(texts[3].split()) <= passage_dedup.REACH + 1
